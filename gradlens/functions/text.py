@@ -70,7 +70,7 @@ def date_is_blank(c) -> Column:
 def clean_date(c) -> Column:
     """Parse date text in the accepted layouts; the first layout giving a real date wins."""
     s = F.regexp_replace(strip_ws(c), _WS_RUN, " ")
-    tries = [F.when(s.rlike(guard), F.try_to_date(s, F.lit(fmt))) for guard, fmt in DATE_LAYOUTS]
+    tries = [F.when(s.rlike(guard), F.try_to_date(s, fmt)) for guard, fmt in DATE_LAYOUTS]
     return F.coalesce(*tries)
 
 
