@@ -1,7 +1,8 @@
 """JSON values as VARIANT: strict element parsing, truthiness, and typed reads of loose values.
 
 Export elements are parsed once into VARIANT; key lookups, type tests and conversions then run
-as built-in expressions without re-parsing text.
+as built-in expressions without re-parsing text. Each helper refers to its input value once or
+twice only, so that the optimizer can push predicates through them without multiplying work.
 """
 
 from __future__ import annotations
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from .text import clean_date, clean_float, clean_text
 
-_NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+# VARIANT type names (leading word of schema_of_variant) and the JSON type they stand for.
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+               "BIGINT": "number", "INT": "number", "SMALLINT": "number", "TINYINT": "number",
+               "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number"}
+# Compact JSON text of the falsy values: null, "", false, [], {}; numeric zeros are matched below.
+_FALSY_JSON = ["null", '""', "false", "[]", "{}"]
+_ZERO_JSON = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
 
 def _c(c) -> Column:
@@ -22,25 +29,19 @@ def parse_element(body) -> Column:
     """The single JSON value of ``body`` as VARIANT; SQL null when the text is not exactly one
     valid JSON value (surrounding white space allowed, trailing data rejected).
 
-    Wrapping the text in brackets and requiring an array of exactly one element rejects inputs
-    that hold a value followed by more data.
+    The text is parsed once inside brackets; only an array of exactly one element is accepted,
+    which rejects a value followed by more data.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]")))
-    n = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    return F.when(n == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]"))), "$", "array<variant>")
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("variant").alias("v"))
+    return F.aggregate(arr, start, lambda acc, x: F.struct((acc["n"] + 1).alias("n"), x.alias("v")),
+                       lambda acc: F.when(acc["n"] == 1, acc["v"]))
 
 
 def variant_type(v: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null for SQL null."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s == "VOID", F.lit("null"))
-            .when(s.rlike(_NUMERIC_TYPE), F.lit("number"))
-            .otherwise(F.lower(s)))
+    names = F.create_map(*[F.lit(x) for kv in _JSON_TYPES.items() for x in kv])
+    return F.try_element_at(names, F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
 
 
 def get_key(obj: Column, key: str) -> Column:
@@ -55,10 +56,7 @@ def is_truthy(v: Column) -> Column:
     Strings such as '0' or '  ' are truthy.
     """
     j = F.to_json(v)
-    numeric_zero = F.schema_of_variant(v).rlike(_NUMERIC_TYPE) & (F.try_variant_get(v, "$", "double") == 0)
-    return F.coalesce(
-        ~(F.is_variant_null(v) | j.isin('""', "false", "[]", "{}") | numeric_zero),
-        F.lit(False))
+    return F.coalesce(~(j.isin(*_FALSY_JSON) | j.rlike(_ZERO_JSON)), F.lit(False))
 
 
 def truthy_coalesce(*values: Column) -> Column:
@@ -70,13 +68,9 @@ def truthy_coalesce(*values: Column) -> Column:
 
 
 def variant_text(v: Column) -> Column:
-    """Raw text of a JSON value: strings as they are, booleans as True/False, other values as
-    compact JSON; null for absent or JSON null."""
-    t = variant_type(v)
-    return (F.when(t.isNull() | (t == "null"), F.lit(None).cast("string"))
-            .when(t == "string", F.try_variant_get(v, "$", "string"))
-            .when(t == "boolean", F.initcap(F.to_json(v)))
-            .otherwise(F.to_json(v)))
+    """Text of a JSON value: strings as they are, other values as their JSON text; null for
+    absent or JSON null."""
+    return F.try_variant_get(v, "$", "string")
 
 
 def variant_clean_text(v: Column) -> Column:
@@ -86,17 +80,21 @@ def variant_clean_text(v: Column) -> Column:
 def variant_float(v: Column) -> Column:
     """Number of a JSON value: numeric text parsed strictly, numbers as they are, true 1.0 and
     false 0.0; lists, objects, null and junk give null."""
-    t = variant_type(v)
-    return (F.when(t == "string", clean_float(F.try_variant_get(v, "$", "string")))
-            .when(t == "number", F.try_variant_get(v, "$", "double"))
-            .when(t == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0))))
+    j = F.to_json(v)
+    return (F.when(j == "true", F.lit(1.0)).when(j == "false", F.lit(0.0))
+            .otherwise(clean_float(F.try_variant_get(v, "$", "string"))))
+
+
+def is_json_string(v: Column) -> Column:
+    return F.to_json(v).startswith('"')
 
 
 def variant_date(v: Column) -> Column:
-    """Date of a JSON string value in the accepted layouts; other values give null."""
-    return clean_date(F.when(variant_type(v) == "string", F.try_variant_get(v, "$", "string")))
+    """Date of a JSON string value in the accepted layouts; other values give null (their text
+    never matches a layout)."""
+    return clean_date(F.try_variant_get(v, "$", "string"))
 
 
 def compact_json(v: Column) -> Column:
     """Compact JSON text of a value; null for absent or JSON null."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
+    return F.nullif(F.to_json(v), F.lit("null"))
