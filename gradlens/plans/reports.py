@@ -11,13 +11,14 @@ from ..operators.sketches import approx_distinct, heavy_hitters
 from .duck import mean3, pct2
 from .questions import SCORES, applicants
 
-_ACCEPTED = F.coalesce(F.col("status") == "Accepted", F.lit(False))
+def _accepted() -> F.Column:
+    return F.coalesce(F.col("status") == "Accepted", F.lit(False))
 
 
 def acceptance_by_university(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per standardised university: rows, acceptances, acceptance rate and mean GPA."""
     return (applicants(spark, data_dir).groupBy(F.col("llm_generated_university").alias("university"))
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(_ACCEPTED).alias("accepted"),
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(_accepted()).alias("accepted"),
                  F.avg("gpa").alias("_g"))
             .select("university", "n", "accepted", percent(F.col("accepted"), F.col("n")).alias("pct_accepted"),
                     round_mean(F.col("_g")).alias("avg_gpa")))
@@ -41,7 +42,7 @@ def monthly_program_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count of results per standardised program, with the accepted share."""
     return (applicants(spark, data_dir).filter(F.col("date_added").isNotNull())
             .groupBy(F.trunc("date_added", "month").alias("month"), F.col("llm_generated_program").alias("program"))
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(_ACCEPTED).alias("accepted"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(_accepted()).alias("accepted"))
             .select("month", "program", "n", "accepted", percent(F.col("accepted"), F.col("n")).alias("pct_accepted")))
 
 
@@ -100,6 +101,6 @@ SELECT p_id, url, problems FROM (
     CASE WHEN NOT isnan(gpa) AND (gpa < 0 OR gpa > 4) THEN 'gpa_range' END,
     CASE WHEN NOT isnan(gre) AND (gre < 260 OR gre > 340) THEN 'gre_range' END,
     CASE WHEN NOT isnan(gre_v) AND (gre_v < 130 OR gre_v > 170) THEN 'gre_v_range' END,
-    CASE WHEN NOT isnan(gre_aw) AND (gre_aw < 0 OR gre_aw > 6) THEN 'gre_aw_range' END], x -> x IS NOT NULL) AS problems
+    CASE WHEN NOT isnan(gre_aw) AND (gre_aw < 0 OR gre_aw > 6) THEN 'gre_aw_range' END], lambda x: x IS NOT NULL) AS problems
   FROM applicants) WHERE len(problems) > 0
 """

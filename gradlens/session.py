@@ -31,6 +31,7 @@ def build_session(app_name: str = "gradlens", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         **REQUIRED_CONF,
     }
     if shuffle_partitions:
