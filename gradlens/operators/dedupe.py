@@ -63,9 +63,13 @@ class AppendTable:
         schema = T.StructType(self.schema.fields + [T.StructField("load", T.StringType())])
         return self.spark.read.schema(schema).option("basePath", self.parts).parquet(self.parts)
 
-    def read(self) -> DataFrame:
+    def read(self, exclude_load: str | None = None) -> DataFrame:
+        """The whole table; ``exclude_load`` leaves out one load (used when a load is redone)."""
         self.create_if_missing()
-        parts = self._read_parts().drop("load")
+        parts = self._read_parts()
+        if exclude_load is not None:
+            parts = parts.filter(F.col("load") != exclude_load)
+        parts = parts.drop("load")
         if not self.base:
             return parts
         return self.spark.read.schema(self.schema).parquet(*self.base).unionByName(parts)
