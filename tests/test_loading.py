@@ -136,3 +136,24 @@ def test_json_round_trip(spark, case, tmp_path):
                 assert have in ("NaN",) or (isinstance(have, float) and math.isnan(have))
             else:
                 assert have == want, (c, have, want)
+
+
+def test_record_stream_load_equals_batch_load(spark, tmp_path):
+    from gradlens.streaming.records import load_batch, record_stream_load
+    d = data_dir("sf0.01")
+    batch = {r["url"]: r for r in L.batch_load(spark, d, str(tmp_path / "batch")).collect()}
+    streamed = record_stream_load(spark, d, str(tmp_path / "stream")).collect()
+    assert len(streamed) == len(batch) == len({r["url"] for r in streamed})
+    cols = [c for c in pyref.ORDER if c not in ("gpa", "gre", "gre_v", "gre_aw")]
+    for r in streamed:
+        assert all(r[c] == batch[r["url"]][c] for c in cols)
+    # Later file first: the element with the smaller (file, pos) still wins.
+    raw = spark.read.parquet(f"{d}/applicant_json.parquet")
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    root = str(tmp_path / "reordered")
+    load_batch(spark, d, root, raw.filter(raw.source_file == files[-1]), 0)
+    load_batch(spark, d, root, raw.filter(raw.source_file != files[-1]), 1)
+    reordered = {r["url"]: r for r in L.applicants_table(spark, d, f"{root}/applicants").read().collect()}
+    assert set(reordered) == set(batch)
+    for u, r in reordered.items():
+        assert all(r[c] == batch[u][c] for c in cols)
