@@ -2,9 +2,9 @@
 the labelled text report.
 
 Every single question filters first (the predicate reaches the Parquet scan) and aggregates
-partially per partition. The dashboard answers all questions from one scan: one grouped pass by
-``program`` computes every partial count and sum, and the final answers (including the top
-programs) are reduced from that small grouped result.
+partially per partition. The dashboard answers every scalar question from one aggregate pass
+(conditional counts and sums side by side), ranks the top programs in one narrow pass, and
+merges both in one final aggregate instead of eleven separate scans.
 """
 
 from __future__ import annotations
@@ -213,17 +213,21 @@ def _mean(prefix: str) -> Column:
 
 
 def dashboard_frame(a: DataFrame, report_extras: bool = False) -> DataFrame:
-    """All catalogue answers in one row, from one scan of ``a``.
+    """All catalogue answers in one row: one aggregate pass for every scalar answer and one
+    narrow pass for the top programs.
 
     With ``report_extras`` the row also carries the unformatted percentages and the
     three-pattern Johns Hopkins count that the text report prints.
     """
-    by_program = a.groupBy("program").agg(*_partials())
-    top = (by_program.filter(F.col("q1") > 0)
-           .orderBy(F.col("q1").desc(), F.col("program").asc_nulls_last()).limit(5)
-           .select(F.struct(F.col("program"), F.col("q1").alias("n")).alias("top")))
-    part_cols = [c for c in by_program.columns if c != "program"]
-    stacked = (by_program.select(*part_cols, F.lit(None).cast("struct<program:string,n:bigint>").alias("top"))
+    # All scalar answers come from one global aggregate (one row per task before the final
+    # merge). The top programs come from a narrow second scan: two columns, term filter pushed to
+    # the Parquet reader, per-partition top-k. Both are merged by one final aggregate.
+    scalars = a.agg(*_partials())
+    part_cols = scalars.columns
+    top = (a.filter(is_fall_2026()).groupBy("program").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col("program").asc_nulls_last()).limit(5)
+           .select(F.struct(F.col("program"), F.col("n")).alias("top")))
+    stacked = (scalars.select(*part_cols, F.lit(None).cast("struct<program:string,n:bigint>").alias("top"))
                .unionByName(top, allowMissingColumns=True))
     ordered_top = F.array_sort(
         F.collect_list("top"),
