@@ -183,33 +183,51 @@ def q10b_avg_gpa_international(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fused dashboard
 
-def _cnt(cond: Column) -> Column:
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
-def _partials() -> list[Column]:
-    """Per-group partial counts and sums from which every answer is reduced."""
-    parts = [
-        _cnt(is_fall_2026()).alias("q1"),
-        _cnt(F.col("us_or_international").isNotNull()).alias("q2_base"),
-        _cnt(F.col("us_or_international") == "International").alias("q2_hit"),
-        _cnt(F.col("term") == "Fall 2025").alias("q5_base"),
-        _cnt((F.col("term") == "Fall 2025") & (F.col("status") == "Accepted")).alias("q5_hit"),
-        _cnt(q7_cond(JHU_PATTERNS_WEB)).alias("q7"),
-        _cnt(q8_cond()).alias("q8"),
-        _cnt(q9_cond()).alias("q9"),
-        _cnt(q7_cond(JHU_PATTERNS)).alias("q7_cli"),
-    ]
-    for c in SCORES:
-        parts += [F.sum(c).alias(f"q3_{c}_s"), F.count(c).alias(f"q3_{c}_n")]
-    for name, cond in (("q4", q4_cond()), ("q6", q6_cond()), ("q10b", q10b_cond())):
-        g = F.when(cond, F.col("gpa"))
-        parts += [F.sum(g).alias(f"{name}_s"), F.count(g).alias(f"{name}_n")]
-    return parts
-
-
-def _mean(prefix: str) -> Column:
-    return round_mean(F.sum(f"{prefix}_s") / F.nullif(F.sum(f"{prefix}_n"), F.lit(0)))
+def _like_any(col: str, patterns) -> str:
+    return "(" + " OR ".join(f"{col} LIKE '{p}'" for p in patterns) + ")"
+
+
+# Row flags of the catalogue, as SQL over lower-cased copies of the matched text columns.
+_FLAGS = {
+    "f26": "term = 'Fall 2026'",
+    "q2b": "us_or_international IS NOT NULL",
+    "q2h": "us_or_international = 'International'",
+    "f25": "term = 'Fall 2025'",
+    "q5h": "term = 'Fall 2025' AND status = 'Accepted'",
+    "q4": "term = 'Fall 2026' AND us_or_international = 'American' AND gpa IS NOT NULL",
+    "q6": "term = 'Fall 2026' AND status = 'Accepted' AND gpa IS NOT NULL",
+    "q10b": "us_or_international = 'International' AND gpa IS NOT NULL",
+    "q7": f"ld LIKE 'master%' AND lp LIKE '{CS_PATTERN}' AND {_like_any('lu', JHU_PATTERNS_WEB)}",
+    "q7_cli": f"ld LIKE 'master%' AND lp LIKE '{CS_PATTERN}' AND {_like_any('lu', JHU_PATTERNS)}",
+    "q8": (f"term LIKE '%2026%' AND status = 'Accepted' AND ld LIKE 'phd%' AND lp LIKE '{CS_PATTERN}' "
+           f"AND {_like_any('lu', TOP_SCHOOL_PATTERNS)}"),
+    "q9": (f"term LIKE '%2026%' AND status = 'Accepted' AND ld LIKE 'phd%' AND lr LIKE '{CS_PATTERN}' "
+           f"AND {_like_any('lr', TOP_SCHOOL_PATTERNS)}"),
+}
+_COUNTS = ["f26", "q2b", "q2h", "f25", "q5h", "q7", "q7_cli", "q8", "q9"]
+_GPA_MEANS = ["q4", "q6", "q10b"]
+
+
+def _mean_sql(s: str, n: str) -> str:
+    """SQL of :func:`round_mean` over a sum and a count."""
+    m = f"({s} / nullif({n}, 0))"
+    t = f"format_string('%.15g', {m})"
+    return (f"CASE WHEN {m} IS NULL THEN NULL WHEN isnan({m}) OR abs({m}) = double('inf') THEN {m} "
+            f"WHEN abs({m}) >= 1e15 THEN try_cast({t} AS double) "
+            f"ELSE CAST(round(try_cast({t} AS decimal(38,18)), 3) AS double) END")
+
+
+def _pct_sql(num: str, den: str) -> str:
+    """SQL of :func:`percent`."""
+    return (f"CAST(round(CAST(100 AS decimal(3,0)) * CAST({num} AS decimal(20,0)) / "
+            f"CAST(nullif({den}, 0) AS decimal(20,0)), 2) AS double)")
+
+
+def _pct_text_sql(x: str) -> str:
+    """SQL of :func:`format_pct`."""
+    return (f"CASE WHEN {x} IS NULL THEN '0.00%' WHEN isnan({x}) THEN 'nan%' "
+            f"WHEN {x} = double('inf') THEN 'inf%' WHEN {x} = double('-inf') THEN '-inf%' "
+            f"ELSE format_string('%.2f%%', {x}) END")
 
 
 def dashboard_frame(a: DataFrame, report_extras: bool = False) -> DataFrame:
@@ -219,40 +237,52 @@ def dashboard_frame(a: DataFrame, report_extras: bool = False) -> DataFrame:
     With ``report_extras`` the row also carries the unformatted percentages and the
     three-pattern Johns Hopkins count that the text report prints.
     """
-    # All scalar answers come from one global aggregate (one row per task before the final
-    # merge). The top programs come from a narrow second scan: two columns, term filter pushed to
-    # the Parquet reader, per-partition top-k. Both are merged by one final aggregate.
-    scalars = a.agg(*_partials())
-    part_cols = scalars.columns
+    # Lower-cased text once per row, then one boolean per question; the aggregate only counts and
+    # sums, which keeps its generated code small.
+    lowered = a.selectExpr("term", "status", "us_or_international", "gpa", "gre", "gre_v", "gre_aw",
+                           "lower(degree) AS ld", "lower(llm_generated_program) AS lp",
+                           "lower(llm_generated_university) AS lu", "lower(program) AS lr")
+    flags = lowered.selectExpr(*[f"coalesce({cond}, false) AS {name}" for name, cond in _FLAGS.items()],
+                               "gpa", "gre", "gre_v", "gre_aw")
+    partials = ([f"count_if({c}) AS {c}" for c in _COUNTS]
+                + [f"sum({c}) AS s_{c}" for c in SCORES] + [f"count({c}) AS n_{c}" for c in SCORES]
+                + [f"sum(CASE WHEN {c} THEN gpa END) AS s_{c}" for c in _GPA_MEANS]
+                + [f"count_if({c}) AS n_{c}" for c in _GPA_MEANS])
+    scalars = flags.agg(*[F.expr(p) for p in partials])
+    # The top programs come from a narrow second scan: two columns, the term filter pushed to the
+    # Parquet reader, and a per-partition top-k.
     top = (a.filter(is_fall_2026()).groupBy("program").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("program").asc_nulls_last()).limit(5)
-           .select(F.struct(F.col("program"), F.col("n")).alias("top")))
-    stacked = (scalars.select(*part_cols, F.lit(None).cast("struct<program:string,n:bigint>").alias("top"))
+           .selectExpr("named_struct('program', program, 'n', n) AS top"))
+    part_cols = scalars.columns
+    stacked = (scalars.selectExpr(*part_cols, "CAST(NULL AS struct<program:string,n:bigint>) AS top")
                .unionByName(top, allowMissingColumns=True))
-    ordered_top = F.array_sort(
-        F.collect_list("top"),
-        lambda x, y: F.when(x["n"] > y["n"], -1).when(x["n"] < y["n"], 1)
-        .when(x["program"].isNull() & y["program"].isNull(), 0)
-        .when(x["program"].isNull(), 1).when(y["program"].isNull(), -1)
-        .when(x["program"] < y["program"], -1).when(x["program"] > y["program"], 1).otherwise(0))
-    z = F.lit(0)
-    return stacked.agg(
-        F.coalesce(F.sum("q1"), z).cast("bigint").alias("q1_fall_2026_count"),
-        pct_display(percent(F.coalesce(F.sum("q2_hit"), z), F.coalesce(F.sum("q2_base"), z))).alias("q2_pct_international"),
-        *[_mean(f"q3_{c}").alias(f"q3_avg_{c}") for c in SCORES],
-        _mean("q4").alias("q4_avg_gpa_american_fall_2026"),
-        pct_display(percent(F.coalesce(F.sum("q5_hit"), z), F.coalesce(F.sum("q5_base"), z))).alias("q5_pct_accepted_fall_2025"),
-        _mean("q6").alias("q6_avg_gpa_accepted_fall_2026"),
-        F.coalesce(F.sum("q7"), z).cast("bigint").alias("q7_jhu_ms_cs"),
-        F.coalesce(F.sum("q8"), z).cast("bigint").alias("q8_top_univ_phd_cs_accepted_2026"),
-        F.coalesce(F.sum("q9"), z).cast("bigint").alias("q9_top_univ_phd_cs_accepted_2026_raw"),
-        ordered_top.alias("q10a_top_programs"),
-        _mean("q10b").alias("q10b_avg_gpa_international"),
-        *([F.coalesce(F.sum("q7_cli"), z).cast("bigint").alias("q7_cli"),
-           percent(F.coalesce(F.sum("q2_hit"), z), F.coalesce(F.sum("q2_base"), z)).alias("q2_num"),
-           percent(F.coalesce(F.sum("q5_hit"), z), F.coalesce(F.sum("q5_base"), z)).alias("q5_num")]
-          if report_extras else []),
-    )
+
+    def tot(c):
+        return f"coalesce(sum({c}), 0)"
+
+    order = ("(x, y) -> CASE WHEN x.n > y.n THEN -1 WHEN x.n < y.n THEN 1 "
+             "WHEN x.program IS NULL AND y.program IS NULL THEN 0 WHEN x.program IS NULL THEN 1 "
+             "WHEN y.program IS NULL THEN -1 WHEN x.program < y.program THEN -1 "
+             "WHEN x.program > y.program THEN 1 ELSE 0 END")
+    out = [
+        f"CAST({tot('f26')} AS bigint) AS q1_fall_2026_count",
+        f"{_pct_text_sql(_pct_sql(tot('q2h'), tot('q2b')))} AS q2_pct_international",
+        *[f"{_mean_sql(f'sum(s_{c})', f'sum(n_{c})')} AS q3_avg_{c}" for c in SCORES],
+        f"{_mean_sql('sum(s_q4)', 'sum(n_q4)')} AS q4_avg_gpa_american_fall_2026",
+        f"{_pct_text_sql(_pct_sql(tot('q5h'), tot('f25')))} AS q5_pct_accepted_fall_2025",
+        f"{_mean_sql('sum(s_q6)', 'sum(n_q6)')} AS q6_avg_gpa_accepted_fall_2026",
+        f"CAST({tot('q7')} AS bigint) AS q7_jhu_ms_cs",
+        f"CAST({tot('q8')} AS bigint) AS q8_top_univ_phd_cs_accepted_2026",
+        f"CAST({tot('q9')} AS bigint) AS q9_top_univ_phd_cs_accepted_2026_raw",
+        f"array_sort(collect_list(top), {order}) AS q10a_top_programs",
+        f"{_mean_sql('sum(s_q10b)', 'sum(n_q10b)')} AS q10b_avg_gpa_international",
+    ]
+    if report_extras:
+        out += [f"CAST({tot('q7_cli')} AS bigint) AS q7_cli",
+                f"{_pct_sql(tot('q2h'), tot('q2b'))} AS q2_num",
+                f"{_pct_sql(tot('q5h'), tot('f25'))} AS q5_num"]
+    return stacked.agg(*[F.expr(e) for e in out])
 
 
 def analysis_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
