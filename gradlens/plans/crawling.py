@@ -104,14 +104,16 @@ def kept_records(records: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def crawl_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The crawl job. Stage 1 writes the records kept after each crawl's cut; stage 2 writes the
-    first-seen record set. A rerun with the same ``out_dir`` resumes after the last finished
-    stage and yields the same set."""
+    """The crawl job. Stage 1 parses every page once and writes the page summaries and the
+    records kept before each crawl's cut; stage 2 writes the first-seen record set. A rerun with
+    the same ``out_dir`` resumes after the last finished stage and yields the same set."""
     out = out_dir or scratch_dir(spark, "crawl-records")
-    kept_path, final_path = f"{out}/kept", f"{out}/records"
+    summary_path, kept_path, final_path = f"{out}/summaries", f"{out}/kept", f"{out}/records"
     if not path_exists(spark, f"{final_path}/_SUCCESS"):
         if not path_exists(spark, f"{kept_path}/_SUCCESS"):
-            cuts = cut_pages(summaries(spark, data_dir))
+            if not path_exists(spark, f"{summary_path}/_SUCCESS"):
+                summaries(spark, data_dir).write.mode("overwrite").parquet(summary_path)
+            cuts = cut_pages(spark.read.parquet(summary_path))
             kept = kept_records(page_records(spark, data_dir), cuts)
             kept.withColumn("record_key", record_key()).write.mode("overwrite").parquet(kept_path)
         kept = spark.read.parquet(kept_path)
@@ -128,16 +130,14 @@ def crawl_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def crawl_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One health line per crawl: pages, failed, empty, records, cuts, and records kept first-seen."""
-    pages = result_pages(spark, data_dir).select("crawl_id", "page_no", F.col("html").isNull().alias("failed"))
-    page_counts = _once(pages, ["crawl_id", "page_no"]).groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if("failed").alias("failed"))
-    summ = summaries(spark, data_dir)
-    rec_counts = summ.filter("fetched").groupBy("crawl_id").agg(
-        F.count_if(F.col("n_records") == 0).alias("empty"), F.sum("n_records").cast("bigint").alias("records"))
-    cuts = cut_pages(summ)
-    kept = crawl_records(spark, data_dir, out_dir).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("kept"))
-    return (page_counts.join(rec_counts, "crawl_id", "left").join(cuts, "crawl_id", "left")
-            .join(kept, "crawl_id", "left")
+    out = out_dir or scratch_dir(spark, "crawl-records")
+    kept = crawl_records(spark, data_dir, out).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("kept"))
+    summ = spark.read.parquet(f"{out}/summaries")
+    page_counts = summ.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(~F.col("fetched")).alias("failed"),
+        F.count_if(F.col("fetched") & (F.col("n_records") == 0)).alias("empty"),
+        F.sum(F.when(F.col("fetched"), F.col("n_records"))).cast("bigint").alias("records"))
+    return (page_counts.join(cut_pages(summ), "crawl_id", "left").join(kept, "crawl_id", "left")
             .select("crawl_id", "pages", "failed", F.coalesce("empty", F.lit(0)).cast("bigint").alias("empty"),
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "stall_page", "empty_page",
                     "cut_page", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))

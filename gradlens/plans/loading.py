@@ -70,25 +70,35 @@ def insert_if_absent(spark: SparkSession, data_dir: str, root: str | None = None
             .unionByName(staged.select("url", F.lit("new").alias("origin"), *ORDER)))
 
 
+def typed_elements(elements: DataFrame) -> DataFrame:
+    """Every distinct element with its type and, for objects, the fourteen mapped columns."""
+    objs = elements.withColumn("rec", F.when(F.col("element_type") == "object", F.col("elem")))
+    keep = [*ORDER, "element_type"]
+    return JR.typed_columns(JR.pick_values(objs, JR.KEY_CHAINS, keep), keep)
+
+
 def run_batch_load(spark: SparkSession, data_dir: str, table: AppendTable) -> dict:
     """Load the exports of ``data_dir`` into ``table``; returns the load's counts.
 
     Invalid and non-object elements are not loaded; records without a url are skipped and
-    counted; the first record per url wins; urls already stored are never changed.
+    counted; the first record per url wins; urls already stored are never changed. The parsed
+    and mapped elements are written once and every later step reads them from there.
     """
-    elements = JR.export_elements(spark, data_dir)
-    mapped = JR.map_records(JR.records(elements))
-    stats = elements.agg(F.count(F.lit(1)).alias("elements"),
-                         F.count_if(F.col("element_type") == "invalid").alias("invalid"),
-                         F.count_if(~F.col("element_type").isin("invalid", "object")).alias("non_object")).first()
-    url_stats = mapped.agg(F.count_if(F.col("url").isNull()).alias("skipped"),
-                           F.count_if(F.col("url").isNotNull()).alias("submitted")).first()
-    winners = first_wins(mapped, "url", ORDER, keep=RECORD_NAMES)
+    staged_path = f"{table.root}/elements-{uuid.uuid4().hex[:8]}"
+    typed_elements(JR.export_elements(spark, data_dir)).write.parquet(staged_path)
+    typed = spark.read.parquet(staged_path)
+    is_rec = F.col("element_type") == "object"
+    stats = typed.agg(F.count(F.lit(1)).alias("elements"),
+                      F.count_if(F.col("element_type") == "invalid").alias("invalid"),
+                      F.count_if(~F.col("element_type").isin("invalid", "object")).alias("non_object"),
+                      F.count_if(is_rec & F.col("url").isNull()).alias("skipped"),
+                      F.count_if(is_rec & F.col("url").isNotNull()).alias("submitted")).first()
+    winners = first_wins(typed.filter(is_rec), "url", ORDER, keep=RECORD_NAMES)
     new = absent_keys(winners, table.read(), "url").drop(*ORDER)
     written = table.append(new, uuid.uuid4().hex[:12], key="p_id")
     inserted = written.count()
     return {"elements": stats["elements"], "invalid": stats["invalid"], "non_object": stats["non_object"],
-            "skipped_missing_url": url_stats["skipped"], "submitted": url_stats["submitted"],
+            "skipped_missing_url": stats["skipped"], "submitted": stats["submitted"],
             "inserted": inserted, "total": table.read().count()}
 
 
@@ -156,13 +166,14 @@ def element_problems(elements: DataFrame) -> DataFrame:
 def quarantine_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per export file: elements, and how many were invalid, non-objects, url-less, or carried an
     unreadable date or number. The failing elements are written with file, position and reason."""
-    flags = element_problems(JR.export_elements(spark, data_dir))
     path = out_dir or scratch_dir(spark, "quarantine")
     reasons = F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in
                                  ("invalid", "non_object", "no_url", "bad_date", "bad_number")]),
                        lambda x: x.isNotNull())
-    flagged = flags.withColumn("reasons", reasons)
-    flagged.filter(F.size("reasons") > 0).select(*ORDER, "reasons").write.mode("overwrite").parquet(path)
+    element_problems(JR.export_elements(spark, data_dir)).withColumn("reasons", reasons) \
+        .write.mode("overwrite").parquet(f"{path}/flags")
+    flagged = spark.read.parquet(f"{path}/flags")
+    flagged.filter(F.size("reasons") > 0).select(*ORDER, "reasons").write.mode("overwrite").parquet(f"{path}/failing")
     return flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("elements"),
         *[F.count_if(F.col(c)).alias(c) for c in ("invalid", "non_object", "no_url", "bad_date", "bad_number")])

@@ -62,3 +62,16 @@ def test_dedupe_crawl(spark, case):
             first.setdefault(k, (c, p, i))
             n[k] = n.get(k, 0) + 1
     assert_same(C.dedupe_crawl(spark, data_dir(folder)), [(k, *first[k], n[k]) for k in first])
+
+
+def test_crawl_quality_report(spark, case, tmp_path):
+    folder, pages, parsed = case
+    stall, empty_at, empties, kept = pyhtml.run_crawls(pages)
+    exp = []
+    for c in stall:
+        mine = {p: v for (cc, p), v in parsed.items() if cc == c}
+        cuts = [x for x in (stall[c], empty_at[c]) if x is not None]
+        exp.append((c, len(mine), sum(v is None for v in mine.values()), empties[c],
+                    sum(len(v) for v in mine.values() if v), stall[c], empty_at[c], min(cuts) if cuts else None,
+                    sum(1 for k in kept if k[1] == c)))
+    assert_same(C.crawl_quality_report(spark, data_dir(folder), str(tmp_path / "q")), exp)
