@@ -14,13 +14,15 @@ from ..schema import PAGE_RECORD_FIELDS, PAGE_RECORD_V1_KEYS
 from ..session import scratch_dir
 from ..sources import pages as P
 from ..sources.fs import path_exists
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 ROW_KEY = ["crawl_id", "page_no", "row_no"]
 
 
 def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "result_pages")
+    """Fetched pages spread over the task slots; copies are dropped after parsing."""
+    raw = read_table(spark, data_dir, "result_pages")
+    return spread(raw, scan=raw)
 
 
 def _once(df: DataFrame, keys=ROW_KEY) -> DataFrame:

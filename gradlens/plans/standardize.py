@@ -15,7 +15,7 @@ from ..operators.similarity import connected_components, similar_pairs, snap_to_
 from ..schema import RECORD_NAMES
 from ..session import apply_required_conf, scratch_dir
 from ..sources import json_records as JR
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from .crawling import crawl_records
 from .loading import applicants_table
 
@@ -47,7 +47,7 @@ def reply_fields(replies: DataFrame) -> DataFrame:
 def extract_json_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """First JSON object of each model reply and its two standardised fields."""
     apply_required_conf(spark)
-    replies = read_table(spark, data_dir, "model_replies")
+    replies = spread(read_table(spark, data_dir, "model_replies"))
     return reply_fields(replies).select("reply_id", "ok", "std_program", "std_university")
 
 

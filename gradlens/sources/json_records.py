@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json_values as J
 from ..session import apply_required_conf
-from .tables import read_distinct
+from .tables import read_for_parsing
 
 # Source keys per target column, in priority order: the first truthy value wins, else the last.
 KEY_CHAINS = {
@@ -56,7 +56,7 @@ def parse_elements(raw: DataFrame, body: str = "body") -> DataFrame:
 def export_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct export elements (source_file, pos, body) parsed, copies counted once."""
     apply_required_conf(spark)
-    return parse_elements(read_distinct(spark, data_dir, "applicant_json"))
+    return parse_elements(read_for_parsing(spark, data_dir, "applicant_json"))
 
 
 def classify(elements: DataFrame) -> DataFrame:

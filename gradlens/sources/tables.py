@@ -23,6 +23,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy parsing when the scan yields fewer
+    partitions than the session's parallelism (a single small file has one row group). Large
+    inputs already scan as many partitions and are returned unchanged, without a shuffle."""
+    sc = df.sparkSession.sparkContext
+    slots = sc.defaultParallelism
+    if (scan if scan is not None else df).rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows feed CPU-heavy parsing: copies dropped where the table has them, and
+    spread over the task slots (see :func:`spread`)."""
+    raw = read_table(spark, data_dir, name)
+    keys = COPY_KEYS.get(name)
+    return spread(raw.dropDuplicates(keys) if keys else raw, scan=raw)
+
+
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose repeated physical rows must count once."""
     df = read_table(spark, data_dir, name)
