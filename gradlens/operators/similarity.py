@@ -43,7 +43,10 @@ def snap_to_list(inputs: DataFrame, column: str, reference: DataFrame, ref_colum
             res = S.best_match_frame(pdf[column], names, threshold)
             yield pd.DataFrame({column: pdf[column], "canonical": res["canonical"], "score": res["score"]})
 
-    distinct = inputs.select(column).filter(F.col(column).isNotNull()).distinct()
+    # Scoring is CPU-bound Python: spread the distinct names over every task slot (a shuffle of
+    # names only), since AQE would otherwise pack a small distinct set into one partition.
+    slots = spark.sparkContext.defaultParallelism
+    distinct = inputs.select(column).filter(F.col(column).isNotNull()).distinct().repartition(slots)
     scored = distinct.mapInPandas(score, f"{column} string, canonical string, score double")
     return scored.withColumn("snapped", F.col("score") >= threshold)
 
@@ -97,23 +100,39 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
     def score(x: pd.Series, y: pd.Series) -> pd.Series:
         return S.pair_ratios(x, y)
 
-    scored = cands.select("a", "b", score("a", "b").alias("score"))
+    slots = names.sparkSession.sparkContext.defaultParallelism
+    scored = cands.repartition(slots).select("a", "b", score("a", "b").alias("score"))
     return scored.filter(F.col("score") >= t)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """name, component (smallest name reachable through ``edges`` (a, b))."""
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str,
+                         max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+    """name, component (smallest name reachable through ``edges`` (a, b)).
+
+    Each round takes the smallest label among a node's neighbours, then jumps to the label of
+    that label, so long chains collapse in about log2(length) rounds. Every round's labels are
+    written as a table under ``work_dir``, which cuts the lineage; the loop ends when a round
+    changes no label.
+    """
+    spark = nodes.sparkSession
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("name", F.col("name").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    both.write.mode("overwrite").parquet(f"{work_dir}/edges")
+    both = spark.read.parquet(f"{work_dir}/edges")
+    nodes.select("name", F.col("name").alias("label")).distinct().write.mode("overwrite").parquet(f"{work_dir}/r0")
+    labels = spark.read.parquet(f"{work_dir}/r0")
+    for r in range(1, max_rounds + 1):
         proposals = (both.join(labels.withColumnRenamed("name", "a"), "a")
                      .groupBy(F.col("b").alias("name")).agg(F.min("label").alias("cand")))
-        updated = (labels.join(proposals, "name", "left")
-                   .select("name", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.coalesce(F.col("cand") < F.col("label"), F.lit(False))).alias("moved"))).checkpoint()
-        moved = updated.filter("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if not moved:
+        stepped = (labels.join(proposals, "name", "left")
+                   .select("name", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("cand", "label")).alias("label")))
+        hop = stepped.select(F.col("name").alias("via"), F.col("label").alias("label2"))
+        jumped = (stepped.join(hop, stepped["label"] == hop["via"], "left")
+                  .select("name", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"))
+        jumped.select("name", "label", (F.col("label") != F.col("old")).alias("moved")) \
+            .write.mode("overwrite").parquet(f"{work_dir}/r{r}")
+        written = spark.read.parquet(f"{work_dir}/r{r}")
+        labels = written.select("name", "label")
+        if not written.filter("moved").limit(1).count():
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -108,9 +108,12 @@ def university_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = read_table(spark, data_dir, "applicants")
     counts = (apps.filter(F.col("llm_generated_university").isNotNull())
               .groupBy(F.col("llm_generated_university").alias("name")).agg(F.count(F.lit(1)).alias("rows")))
-    counts = counts.checkpoint()
+    work = scratch_dir(spark, "name-clusters")
+    counts.write.parquet(f"{work}/names")
+    counts = spark.read.parquet(f"{work}/names")
     pairs = similar_pairs(counts.select("name"), SNAP_THRESHOLD)
-    comp = connected_components(counts.select("name"), pairs)
+    pairs.write.parquet(f"{work}/pairs")
+    comp = connected_components(counts.select("name"), spark.read.parquet(f"{work}/pairs"), f"{work}/labels")
     sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comp.join(sized, "component").join(counts, "name")
             .select("name", F.col("component").alias("cluster"), "cluster_size", "rows"))

@@ -126,3 +126,15 @@ def test_standardize_records(spark, folder, tmp_path):
         uni = pyref.clean_text(uni) if uni is not None else None
         exp.append((u, prog, brute_snap(uni, canon)[0] if uni is not None else None, rid))
     assert_same(S.standardize_records(spark, data_dir(folder), str(tmp_path / "std")), exp)
+
+
+def test_components_collapse_long_chain(spark, tmp_path):
+    from gradlens.operators.similarity import connected_components
+    # Made-up graph: a 200-node chain and a separate pair.
+    n = 200
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)] + [("x",), ("y",), ("z",)], "name string")
+    edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(n - 1)] + [("y", "x")],
+                                  "a string, b string")
+    res = {r[0]: r[1] for r in connected_components(nodes, edges, str(tmp_path)).collect()}
+    assert all(res[f"n{i:04d}"] == "n0000" for i in range(n))
+    assert res["y"] == "x" and res["x"] == "x" and res["z"] == "z"
