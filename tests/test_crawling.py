@@ -75,3 +75,35 @@ def test_crawl_quality_report(spark, case, tmp_path):
                     sum(len(v) for v in mine.values() if v), stall[c], empty_at[c], min(cuts) if cuts else None,
                     sum(1 for k in kept if k[1] == c)))
     assert_same(C.crawl_quality_report(spark, data_dir(folder), str(tmp_path / "q")), exp)
+
+
+def test_pick_cells_and_status(spark, case):
+    folder, pages, parsed = case
+    d = data_dir(folder)
+    got = {(r[0], r[1], r[2]): r for r in C.pick_cells(spark, d).collect()}
+    status = {(r[0], r[1], r[2]): (r[3], r[4]) for r in C.extract_status(spark, d).collect()}
+    n = 0
+    for (c, p), recs in parsed.items():
+        for i, r in enumerate(recs or [], 1):
+            g = got[(c, p, i)]
+            assert (g["date_cell"], g["status_cell"], g["comments_cell"]) == (r["date_added"], r["status_cell"], r["comments"])
+            assert status[(c, p, i)] == (r["applicant_status"], r["status_date"])
+            n += 1
+    assert n == len(got)
+
+
+def test_crawl_v1_json_text(spark, case, tmp_path):
+    import json
+    folder, pages, _ = case
+    rows = C.crawl_v1_to_json(spark, data_dir(folder), str(tmp_path / "v1")).collect()
+    exp = {(c, p, i): r for (c, p), h in pages.items() if h is not None
+           for i, r in enumerate(pyhtml.page_records_v1(h), 1)}
+    assert len(rows) == len(exp)
+    for r in rows:
+        text = r["record_json"]
+        assert all(ord(ch) < 128 for ch in text)
+        obj = json.loads(text)
+        assert list(obj) == ["program", "comments", "date_added", "url", "status", "term", "US/International",
+                             "GPA", "Degree"]
+        want = exp[(r["crawl_id"], r["page_no"], r["row_no"])]
+        assert all(obj[k] == want[k] for k in obj)

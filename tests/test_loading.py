@@ -157,3 +157,26 @@ def test_record_stream_load_equals_batch_load(spark, tmp_path):
     assert set(reordered) == set(batch)
     for u, r in reordered.items():
         assert all(r[c] == batch[u][c] for c in cols)
+
+
+def test_quarantine_report(spark, case, tmp_path):
+    folder, el = case
+    acc = {}
+    for (f, _), v in el.items():
+        row = acc.setdefault(f, [0, 0, 0, 0, 0, 0])
+        row[0] += 1
+        t = pyref.element_type(v)
+        if t == "invalid":
+            row[1] += 1
+            continue
+        if t != "object":
+            row[2] += 1
+            continue
+        m = pyref.map_record(v)
+        row[3] += m[pyref.ORDER.index("url")] is None
+        dv = pyref.chosen(v, pyref.CHAINS["date_added"])
+        row[4] += isinstance(dv, str) and pyref.strip(dv) != "" and pyref.clean_date(dv) is None
+        row[5] += any(pyref.truthy(x) and pyref.as_float(x) is None
+                      for x in (pyref.chosen(v, pyref.CHAINS[c]) for c in ("gpa", "gre", "gre_v", "gre_aw")))
+    assert_same(L.quarantine_report(spark, data_dir(folder), str(tmp_path / "q")),
+                [(f, *r) for f, r in acc.items()])

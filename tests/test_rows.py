@@ -75,3 +75,19 @@ def test_number_and_pct_text(spark):
     got = [r[0] for r in df.select(T.format_pct(F.col("x"))).collect()]
     assert got[:4] == ["3.90%", "50.00%", "12.00%", "10000000.00%"]
     assert got[10:12] == ["nan%", "0.00%"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalize_rows(spark, folder):
+    d = data_dir(folder)
+    src = _table(folder, "scraped_rows", "pull_id, pos, date_added, url, gpa")
+    got = {(r["pull_id"], r["pos"]): r for r in R.normalize_rows(spark, d).collect()}
+    assert len(got) == len(src)
+    for p, pos, da, url, gpa in src:
+        g = got[(p, pos)]
+        assert g["date_added"] == pyref.clean_date(da)
+        assert g["date_ok"] == (da is None or pyref.strip(da) == "" or pyref.clean_date(da) is not None)
+        assert g["sort_key"] == (da if da else (url if url else ""))
+        assert g["url"] == url
+        e = pyref.clean_float(gpa)
+        assert (g["gpa"] is None and e is None) or g["gpa"] == e or (math.isnan(g["gpa"]) and math.isnan(e))

@@ -161,3 +161,15 @@ def test_incremental_rows_matches_normalised_keys(spark):
     keys = {(r["pull_id"], r["pos"]): r["sort_key"] for r in R.normalize_rows(spark, d).collect()}
     for r in R.incremental_rows(spark, d).collect():
         assert keys[(r["pull_id"], r["pos"])] == r["sort_key"]
+
+
+def test_task_envelope(spark, tmp_path):
+    d = data_dir("sf0.01")
+    pulls = {p for (p,) in _q("sf0.01", "SELECT DISTINCT pull_id FROM T(scraped_rows)T")}
+    rows = T.task_envelope(spark, d, str(tmp_path / "tasks")).collect()
+    assert {r["pull_id"] for r in rows} == pulls and len(rows) == len(pulls)
+    for r in rows:
+        body = json.loads(r["body"])
+        assert set(body) == {"kind", "ts", "payload"}
+        assert body["kind"] == "scrape_new_data" and body["payload"] == {"pull_id": r["pull_id"]}
+        assert datetime.fromisoformat(body["ts"]).utcoffset() is not None
