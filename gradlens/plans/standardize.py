@@ -161,3 +161,53 @@ def pull_and_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     new = absent_keys(winners, table.read(), "url").drop("crawl_id", "page_no", "row_no")
     table.append(new, uuid.uuid4().hex[:12], key="p_id")
     return table.read()
+
+
+# Common abbreviations in raw program text, expanded before matching (lower case, whole words).
+PROGRAM_ABBREVIATIONS = {"cs": "computer science", "comp sci": "computer science", "ee": "electrical engineering",
+                         "ece": "electrical and computer engineering", "me": "mechanical engineering",
+                         "stats": "statistics"}
+UNIVERSITY_ABBREVIATIONS = {"cmu": "carnegie mellon university", "jhu": "johns hopkins university",
+                            "mit": "massachusetts institute of technology", "m.i.t.": "massachusetts institute of technology",
+                            "univ": "university", "univ.": "university"}
+
+
+def _expand(text: Column, table: dict[str, str]) -> Column:
+    out = F.lower(F.regexp_replace(strip_ws(text), r"(?U)\s+", " "))
+    for short, full in table.items():
+        out = F.regexp_replace(out, rf"(?U)(^|\s){short.replace('.', chr(92) + '.')}(?=\s|$)", f"$1{full}")
+    return out
+
+
+def _snap_case_insensitive(keys: DataFrame, key: str, names: DataFrame, name: str) -> DataFrame:
+    """key -> canonical name, comparing lower-cased text; keys without a close name keep null."""
+    # One spelling per lower-cased name: the smallest in binary order (title case before lower case).
+    ref = names.groupBy(F.lower(F.col(name)).alias("_ref")).agg(F.min(name).alias("_name"))
+    snapped = snap_to_list(keys, key, ref, "_ref", SNAP_THRESHOLD)
+    return (snapped.join(ref, snapped["canonical"] == ref["_ref"], "left")
+            .select(key, F.when(F.col("snapped"), F.col("_name")).alias("name"), "score"))
+
+
+def model_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard program and university names for each applicant's raw program text.
+
+    Stands in for the language model the survey pipeline used: the text is split at its last
+    comma into program and university, abbreviations are expanded, and each part is snapped
+    case-insensitively at similarity 0.9 — universities to the canonical list, programs to the
+    standard program names already present in the table. Parts without a close name stay null.
+    """
+    apply_required_conf(spark)
+    apps = read_table(spark, data_dir, "applicants")
+    raw = apps.select("p_id", "program")
+    uni_text = F.nullif(strip_ws(F.regexp_extract(F.col("program"), r",([^,]*)$", 1)), F.lit(""))
+    prog_text = F.nullif(strip_ws(F.regexp_replace(F.col("program"), r",[^,]*$", "")), F.lit(""))
+    parts = raw.select("p_id", "program", _expand(prog_text, PROGRAM_ABBREVIATIONS).alias("prog_key"),
+                       _expand(uni_text, UNIVERSITY_ABBREVIATIONS).alias("uni_key"))
+    programs = apps.select(F.col("llm_generated_program").alias("n")).filter(F.col("n").isNotNull())
+    p = _snap_case_insensitive(parts.select("prog_key"), "prog_key", programs, "n")
+    u = _snap_case_insensitive(parts.select("uni_key"), "uni_key", canon_list(spark, data_dir), "university")
+    return (parts.join(p.withColumnRenamed("name", "std_program").withColumnRenamed("score", "program_score"),
+                       "prog_key", "left")
+            .join(u.withColumnRenamed("name", "std_university").withColumnRenamed("score", "university_score"),
+                  "uni_key", "left")
+            .select("p_id", "program", "std_program", "std_university", "program_score", "university_score"))

@@ -138,3 +138,16 @@ def test_components_collapse_long_chain(spark, tmp_path):
     res = {r[0]: r[1] for r in connected_components(nodes, edges, str(tmp_path)).collect()}
     assert all(res[f"n{i:04d}"] == "n0000" for i in range(n))
     assert res["y"] == "x" and res["x"] == "x" and res["z"] == "z"
+
+
+def test_model_standardize_held_out_accuracy(spark):
+    """The rule-based standardiser agrees with the stored standardised names on most rows
+    (the stored names themselves keep variants such as 'CMU' or lower case)."""
+    d = data_dir("sf0.01")
+    out = {r["p_id"]: r for r in S.model_standardize(spark, d).collect()}
+    rows = _q("sf0.01", "SELECT p_id, llm_generated_program, llm_generated_university FROM T(applicants)T")
+    assert len(out) == len(rows)
+    prog = [(out[p]["std_program"] or "").lower() == g.lower() for p, g, _ in rows if g is not None]
+    uni = [(out[p]["std_university"] or "").lower() == g.lower() for p, _, g in rows if g is not None]
+    assert sum(prog) / len(prog) >= 0.85
+    assert sum(uni) / len(uni) >= 0.85
