@@ -39,3 +39,30 @@ def test_question_matches_sql(spark, fn, sql, folder):
     from .conftest import data_dir
     d = data_dir(folder)
     assert_same(fn(spark, d), duck_rows(d, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cli_report_lines(spark, folder):
+    from .conftest import data_dir
+    d = data_dir(folder)
+
+    def one(sql):
+        return duck_rows(d, sql)[0]
+
+    q3 = one(q.MEAN_SCORES_SQL)
+    lines = [
+        f"Applicant count: {one(q.FALL_2026_COUNT_SQL)[0]}",
+        f"Percent International: {one(q.PCT_INTERNATIONAL_SQL)[0]}",
+        f"Average GPA: {q3[0]}, Average GRE: {q3[1]}, Average GRE V: {q3[2]}, Average GRE AW: {q3[3]}",
+        f"Average GPA American: {one(q.MEAN_GPA_AMERICAN_FALL_2026_SQL)[0]}",
+        f"Acceptance percent: {one(q.PCT_ACCEPTED_FALL_2025_SQL)[0]}",
+        f"Average GPA Acceptance: {one(q.MEAN_GPA_ACCEPTED_FALL_2026_SQL)[0]}",
+        f"JHU Masters Computer Science count: {one(q.JHU_CS_MASTERS_SQL)[0]}",
+        f"Accepted PhD CS count: {one(q.TOP_SCHOOLS_PHD_CS_STD_SQL)[0]}",
+        f"Raw field accepted count: {one(q.TOP_SCHOOLS_PHD_CS_RAW_SQL)[0]}",
+        *[f"{p} {n}" for _, p, n in sorted(duck_rows(d, q.TOP_FALL_2026_PROGRAMS_SQL))],
+        f"Average GPA International: {one(q.MEAN_GPA_INTERNATIONAL_SQL)[0]}",
+    ]
+    got = q.cli_report(spark, d).orderBy("line_no").collect()
+    assert [r["line"] for r in got] == lines
+    assert [r["line_no"] for r in got] == list(range(1, len(lines) + 1))
