@@ -1,7 +1,7 @@
 """Similarity joins on names without comparing all pairs, and connected components.
 
-``snap_to_list`` compares each distinct input with a small reference list broadcast to the
-tasks (its size is checked first). ``similar_pairs`` finds every pair of names with similarity
+``snap_to_list`` compares each distinct input with a small name list broadcast to the tasks
+(its size is checked first). ``similar_pairs`` finds every pair of names with similarity
 at least ``t`` among a set that grows with the data: names are cut into character bigrams
 (numbered per occurrence, so repeats count), each name keeps only its rarest bigrams (a prefix
 whose length follows from the overlap any partner above ``t`` must have), and only names sharing
@@ -25,15 +25,16 @@ MAX_BROADCAST_NAMES = 200_000
 MAX_COMPONENT_ROUNDS = 10_000
 
 
-def snap_to_list(inputs: DataFrame, column: str, reference: DataFrame, ref_column: str,
+def snap_to_list(inputs: DataFrame, column: str, names: DataFrame, name_column: str,
                  threshold: float) -> DataFrame:
-    """Per distinct input: canonical (best reference name at or above ``threshold``, else the
+    """Per distinct input: canonical (best listed name at or above ``threshold``, else the
     input), score (best similarity over the whole list) and snapped."""
-    n = reference.count()
+    n = names.count()
     if n > MAX_BROADCAST_NAMES:
-        raise ValueError(f"reference list has {n} names; more than {MAX_BROADCAST_NAMES} cannot be broadcast "
+        raise ValueError(f"name list has {n} names; more than {MAX_BROADCAST_NAMES} cannot be broadcast "
                          "for exact best scores; use similar_pairs for threshold matches")
-    canon = sorted({r[0] for r in reference.select(ref_column).distinct().collect() if r[0] is not None})
+    # The list is small and its size was checked above; it travels to the tasks as a broadcast.
+    canon = sorted({r[0] for r in names.select(name_column).distinct().collect() if r[0] is not None})
     spark = inputs.sparkSession
     bc = spark.sparkContext.broadcast(canon)
 
