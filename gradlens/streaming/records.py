@@ -3,8 +3,10 @@
 Elements arrive as a file stream in any batching. Each micro-batch quarantines invalid and
 non-object elements, maps the records, and merges its first-wins candidates with the winners
 kept so far, so the record with the smallest (source_file, pos) wins even when a later file
-arrives first. The stream's rows of the applicants table are then rewritten from the merged
-winners; rows that were already in applicants are never touched.
+arrives first. Winners are stored partitioned by a hash bucket of the url and written with
+dynamic partition overwrite: a batch rewrites only the buckets its urls fall into. The merge is
+a minimum, so replaying a batch after a failure gives the same table. Rows whose url was already
+in applicants are marked and never shown twice; stored applicants rows are never touched.
 """
 
 from __future__ import annotations
@@ -12,16 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dedupe import absent_keys, first_wins
-from ..plans.loading import applicants_table
-from ..schema import RECORD_NAMES
+from ..operators.dedupe import first_wins
+from ..schema import APPLICANT_NAMES, RECORD_NAMES
 from ..session import apply_required_conf, scratch_dir
 from ..sources import json_records as JR
 from ..sources.fs import is_directory, path_exists
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
 
 ORDER = ["source_file", "pos"]
-STREAM_LOAD = "stream"
+BUCKETS = 64
 
 
 def element_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -33,34 +34,70 @@ def element_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _winners(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    path = f"{root}/winners"
-    if not path_exists(spark, path):
-        return None
-    versions = spark.read.parquet(path).filter(F.col("v") < before)
-    top = versions.agg(F.max("v")).first()[0]
-    return None if top is None else versions.filter(F.col("v") == top).drop("v")
+def url_bucket(buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
 
 
-def load_batch(spark: SparkSession, data_dir: str, root: str, raw: DataFrame, batch: int) -> None:
+def _max_key(spark: SparkSession, data_dir: str, root: str) -> int:
+    if path_exists(spark, f"{root}/meta"):
+        return int(spark.read.json(f"{root}/meta").first()["max_key"])
+    top = read_table(spark, data_dir, "applicants").agg(F.max("p_id")).first()[0]
+    return int(top) if top is not None else 0
+
+
+def load_batch(spark: SparkSession, data_dir: str, root: str, raw: DataFrame, batch: int,
+               buckets: int = BUCKETS) -> None:
     apply_required_conf(spark)
     elements = JR.parse_elements(raw.dropDuplicates(ORDER))
     bad = elements.filter(F.col("element_type") != "object").select(
         *ORDER, F.when(F.col("element_type") == "invalid", F.lit("invalid")).otherwise(F.lit("non_object"))
         .alias("reason"), "body")
     bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
-    mapped = JR.map_records(JR.records(elements)).filter(F.col("url").isNotNull())
+
     keep = [c for c in RECORD_NAMES if c != "url"]
-    merged = mapped.select("url", *ORDER, *keep)
-    prev = _winners(spark, root, batch)
-    if prev is not None:
-        merged = merged.unionByName(prev)
-    winners = first_wins(merged, "url", ORDER, keep=keep)
-    winners.write.mode("overwrite").parquet(f"{root}/winners/v={batch}")
-    current = spark.read.parquet(f"{root}/winners/v={batch}")
-    table = applicants_table(spark, data_dir, f"{root}/applicants")
-    new = absent_keys(current, table.read(exclude_load=STREAM_LOAD), "url").drop(*ORDER)
-    table.append(new, STREAM_LOAD, key="p_id")
+    mapped = JR.map_records(JR.records(elements)).filter(F.col("url").isNotNull())
+    candidates = first_wins(mapped.select("url", *ORDER, *keep), "url", ORDER, keep=keep)
+    cand_path = f"{root}/candidates/batch={batch}"
+    candidates.withColumn("bucket", url_bucket(buckets)).write.mode("overwrite").parquet(cand_path)
+    cands = spark.read.parquet(cand_path)
+    # At most ``buckets`` small integers: the buckets this batch touches.
+    touched = [r[0] for r in cands.select("bucket").distinct().collect()]
+    if not touched:
+        return
+
+    base_urls = read_table(spark, data_dir, "applicants").select("url")
+    in_base = base_urls.join(cands.select("url"), "url", "left_semi").distinct().withColumn("in_base", F.lit(True))
+    fresh = (cands.join(in_base, "url", "left").withColumn("in_base", F.coalesce("in_base", F.lit(False)))
+             .withColumn("p_id", F.lit(None).cast("bigint")))
+    winners_dir = f"{root}/winners"
+    merged = fresh
+    if path_exists(spark, winners_dir):
+        prev = spark.read.parquet(winners_dir).filter(F.col("bucket").isin(touched))
+        merged = prev.select(*fresh.columns).unionByName(fresh)
+    # Smallest (source_file, pos) wins; a url keeps the key it was first given.
+    best = first_wins(merged, "url", ORDER, keep=[*keep, "bucket", "in_base"])
+    kept_key = merged.groupBy("url").agg(F.min("p_id").alias("p_id"))
+    start = _max_key(spark, data_dir, root) + 1
+    out = best.join(kept_key, "url").withColumn(
+        "p_id", F.coalesce("p_id", F.monotonically_increasing_id() + F.lit(start)))
+    staged = f"{root}/staged/batch={batch}"
+    out.write.mode("overwrite").parquet(staged)
+    staged_df = spark.read.parquet(staged)
+    (staged_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(winners_dir))
+    top = staged_df.agg(F.max("p_id")).first()[0]
+    top = max(start - 1, int(top)) if top is not None else start - 1
+    spark.createDataFrame([(top,)], "max_key long").coalesce(1).write.mode("overwrite").json(f"{root}/meta")
+
+
+def stream_applicants(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """applicants as loaded: the stored rows plus the stream's winners whose url was new."""
+    base = read_table(spark, data_dir, "applicants").select(*APPLICANT_NAMES)
+    winners_dir = f"{root}/winners"
+    if not path_exists(spark, winners_dir):
+        return base
+    added = spark.read.parquet(winners_dir).filter(~F.col("in_base")).select(*APPLICANT_NAMES)
+    return base.unionByName(added)
 
 
 def record_stream_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -72,4 +109,4 @@ def record_stream_load(spark: SparkSession, data_dir: str, root: str | None = No
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return applicants_table(spark, data_dir, f"{out}/applicants").read()
+    return stream_applicants(spark, data_dir, out)

@@ -139,7 +139,7 @@ def test_json_round_trip(spark, case, tmp_path):
 
 
 def test_record_stream_load_equals_batch_load(spark, tmp_path):
-    from gradlens.streaming.records import load_batch, record_stream_load
+    from gradlens.streaming.records import load_batch, record_stream_load, stream_applicants
     d = data_dir("sf0.01")
     batch = {r["url"]: r for r in L.batch_load(spark, d, str(tmp_path / "batch")).collect()}
     streamed = record_stream_load(spark, d, str(tmp_path / "stream")).collect()
@@ -152,9 +152,14 @@ def test_record_stream_load_equals_batch_load(spark, tmp_path):
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
     root = str(tmp_path / "reordered")
     load_batch(spark, d, root, raw.filter(raw.source_file == files[-1]), 0)
+    first_keys = {r["url"]: r["p_id"] for r in stream_applicants(spark, d, root).collect()}
     load_batch(spark, d, root, raw.filter(raw.source_file != files[-1]), 1)
-    reordered = {r["url"]: r for r in L.applicants_table(spark, d, f"{root}/applicants").read().collect()}
+    # Replaying a batch changes nothing.
+    load_batch(spark, d, root, raw.filter(raw.source_file != files[-1]), 1)
+    reordered = {r["url"]: r for r in stream_applicants(spark, d, root).collect()}
     assert set(reordered) == set(batch)
+    assert len({r["p_id"] for r in reordered.values()}) == len(reordered)
+    assert all(reordered[u]["p_id"] == k for u, k in first_keys.items())
     for u, r in reordered.items():
         assert all(r[c] == batch[u][c] for c in cols)
 
