@@ -64,16 +64,20 @@ def pull_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pull_id").agg(F.max("sort_key").alias("max_key"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def apply_scrape_tasks(state: WorkerState, tasks: DataFrame, batch: int, load_id: str) -> DataFrame:
+def apply_scrape_tasks(state: WorkerState, tasks: DataFrame, batch: int, load_id: str,
+                       rows: DataFrame | None = None) -> DataFrame:
     """Apply scrape tasks (msg_id, source, since_p, pull_id) in msg_id order.
 
+    ``rows`` is the pluggable row source (loose worker rows with pull_id and pos); by default the
+    ``scraped_rows`` table of the state's data folder.
+
     Appends inserted rows to the applicants target (as load ``load_id``), writes dead-lettered
     rows, writes watermark version ``batch`` and returns the per-task report:
     msg_id, pull_id, source, since, fetched, inserted, dead_lettered, watermark_after, changed.
     Re-running the same ``batch``/``load_id`` reproduces the same result.
     """
     spark = state.spark
-    rows = normalize_frame(read_table(spark, state.data_dir, "scraped_rows"))
+    rows = normalize_frame(rows if rows is not None else read_table(spark, state.data_dir, "scraped_rows"))
     marks = state.watermarks(before_version=batch)
     scan = watermark_scan(tasks, pull_keys(rows), marks.select("source", "last_seen"))
     scan_path = f"{state.root}/scan/batch={batch}"

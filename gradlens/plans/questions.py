@@ -323,6 +323,12 @@ def report_frame(a: DataFrame) -> DataFrame:
                     F.col("l.line").alias("line")))
 
 
+def print_report(report: DataFrame) -> None:
+    """Print the text report's lines in order (the report is a handful of rows)."""
+    for row in report.orderBy("line_no").select("line").toLocalIterator():
+        print(row["line"])
+
+
 def cli_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue question as labelled text lines, in catalogue order."""
     return report_frame(applicants(spark, data_dir))

@@ -8,11 +8,12 @@ that it can be quarantined instead of silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_values as J
 from ..session import apply_required_conf
+from .fs import path_exists
 from .tables import read_for_parsing
 
 # Source keys per target column, in priority order: the first truthy value wins, else the last.
@@ -119,3 +120,42 @@ def map_records(recs: DataFrame, fixed: bool = False) -> DataFrame:
     chains = {c: [k] for c, k in FIXED_KEYS.items()} if fixed else KEY_CHAINS
     keep = ["source_file", "pos"]
     return typed_columns(pick_values(recs, chains, keep), keep)
+
+
+def read_export_files(spark: SparkSession, paths: list[str], layout: str = "lines",
+                      tolerant: bool = False) -> DataFrame:
+    """Export files to element rows (source_file, pos, body), the shape the loader consumes.
+
+    ``layout="lines"``: one JSON value per line (the scalable layout; files split across tasks).
+    ``layout="array"``: each file holds one JSON array; its elements become rows. A file whose
+    root is not an array raises, or yields no rows when ``tolerant``; missing paths raise, or are
+    skipped when ``tolerant``. Element text is re-serialised compact JSON for array files.
+    """
+    apply_required_conf(spark)
+    existing = [p for p in paths if path_exists(spark, p)]
+    if len(existing) < len(paths) and not tolerant:
+        raise FileNotFoundError(f"missing export files: {sorted(set(paths) - set(existing))}")
+    if not existing:
+        return spark.createDataFrame([], "source_file string, pos bigint, body string")
+    fname = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    if layout == "lines":
+        lines = spark.read.text(existing).select(fname.alias("source_file"), "value")
+        # Line numbers within a file: a window per file over the lines in read order (ids grow
+        # with the split offset, so a file split over several tasks keeps its line order).
+        w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
+        return (lines.filter(F.trim("value") != "")
+                .select("source_file", (F.row_number().over(w) - 1).cast("bigint").alias("pos"),
+                        F.col("value").alias("body")))
+    if layout != "array":
+        raise ValueError("layout must be 'lines' or 'array'")
+    files = spark.read.text(existing, wholetext=True).select(fname.alias("source_file"), F.col("value").alias("text"))
+    parsed = files.select("source_file", F.try_parse_json("text").alias("doc"))
+    is_array = F.coalesce(F.schema_of_variant("doc").startswith("ARRAY"), F.lit(False))
+    if not tolerant:
+        bad = parsed.filter(~is_array).select("source_file").limit(1).collect()
+        if bad:
+            raise ValueError(f"export file {bad[0][0]} is not a JSON array")
+    elements = parsed.filter(is_array).select(
+        "source_file", F.posexplode(F.try_variant_get("doc", "$", "array<variant>")).alias("pos", "v"))
+    return elements.select("source_file", F.col("pos").cast("bigint"),
+                           F.coalesce(F.to_json("v"), F.lit("null")).alias("body"))

@@ -185,3 +185,28 @@ def test_quarantine_report(spark, case, tmp_path):
                       for x in (pyref.chosen(v, pyref.CHAINS[c]) for c in ("gpa", "gre", "gre_v", "gre_aw")))
     assert_same(L.quarantine_report(spark, data_dir(folder), str(tmp_path / "q")),
                 [(f, *r) for f, r in acc.items()])
+
+
+def test_read_export_files(spark, tmp_path):
+    from gradlens.sources.json_records import read_export_files
+    # Made-up export files: an array file with a non-object element, a JSON Lines file, a file
+    # whose root is an object, and an invalid file.
+    arr = tmp_path / "a.json"
+    arr.write_text(json.dumps([{"url": "u1", "gpa": 3.5}, 7, {"url": "ü2"}]), encoding="utf-8")
+    lines = tmp_path / "b.jsonl"
+    lines.write_text('{"url": "u3"}\n\n[1]\n{bad\n', encoding="utf-8")
+    obj = tmp_path / "c.json"
+    obj.write_text('{"url": "x"}', encoding="utf-8")
+    bad = tmp_path / "d.json"
+    bad.write_text("{not json", encoding="utf-8")
+    got = sorted(tuple(r) for r in read_export_files(spark, [str(arr)], layout="array").collect())
+    assert [(f, p, json.loads(b)) for f, p, b in got] == [("a.json", 0, {"url": "u1", "gpa": 3.5}),
+                                                          ("a.json", 1, 7), ("a.json", 2, {"url": "ü2"})]
+    got = sorted(tuple(r) for r in read_export_files(spark, [str(lines)]).collect())
+    assert got == [("b.jsonl", 0, '{"url": "u3"}'), ("b.jsonl", 1, "[1]"), ("b.jsonl", 2, "{bad")]
+    with pytest.raises(ValueError):
+        read_export_files(spark, [str(obj)], layout="array")
+    assert read_export_files(spark, [str(obj), str(bad)], layout="array", tolerant=True).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_export_files(spark, [str(tmp_path / "missing.json")])
+    assert read_export_files(spark, [str(tmp_path / "missing.json")], tolerant=True).count() == 0
