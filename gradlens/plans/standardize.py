@@ -119,29 +119,28 @@ def university_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("name", F.col("component").alias("cluster"), "cluster_size", "rows"))
 
 
-def crawl_to_applicant_rows(records: DataFrame, snapped: DataFrame) -> DataFrame:
-    """Crawl records (fourteen text fields) in the typed applicant shape, with the university
-    snapped to the canonical list as the standardised university."""
+def crawl_to_applicant_rows(records: DataFrame) -> DataFrame:
+    """Crawl records (fourteen text fields plus prog_key/uni_key and the snapped std_program /
+    std_university) in the typed applicant shape."""
     def blank(c):
         return F.nullif(strip_ws(F.col(c)), F.lit(""))
 
-    return (records.join(snapped.select(F.col("uni_key"), "canonical"), records["university"] == F.col("uni_key"), "left")
-            .select(
-                F.concat_ws(", ", blank("program"), blank("university")).alias("program"),
-                blank("comments").alias("comments"),
-                clean_date(F.col("date_added")).alias("date_added"),
-                blank("overview_url").alias("url"),
-                blank("applicant_status").alias("status"),
-                blank("start_term").alias("term"),
-                blank("citizenship").alias("us_or_international"),
-                clean_float(F.col("gpa")).alias("gpa"),
-                clean_float(F.col("gre_general")).alias("gre"),
-                clean_float(F.col("gre_verbal")).alias("gre_v"),
-                clean_float(F.col("gre_aw")).alias("gre_aw"),
-                blank("degree_level").alias("degree"),
-                F.trim(F.regexp_replace(F.col("program"), r"\s*\([^)]*\)\s*$", "")).alias("llm_generated_program"),
-                F.col("canonical").alias("llm_generated_university"),
-                F.col("crawl_id"), F.col("page_no"), F.col("row_no")))
+    return records.select(
+        F.concat_ws(", ", blank("program"), blank("university")).alias("program"),
+        blank("comments").alias("comments"),
+        clean_date(F.col("date_added")).alias("date_added"),
+        blank("overview_url").alias("url"),
+        blank("applicant_status").alias("status"),
+        blank("start_term").alias("term"),
+        blank("citizenship").alias("us_or_international"),
+        clean_float(F.col("gpa")).alias("gpa"),
+        clean_float(F.col("gre_general")).alias("gre"),
+        clean_float(F.col("gre_verbal")).alias("gre_v"),
+        clean_float(F.col("gre_aw")).alias("gre_aw"),
+        blank("degree_level").alias("degree"),
+        F.coalesce("std_program", blank("program_name")).alias("llm_generated_program"),
+        F.coalesce("std_university", blank("university")).alias("llm_generated_university"),
+        "crawl_id", "page_no", "row_no")
 
 
 def pull_and_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -151,9 +150,19 @@ def pull_and_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     apply_required_conf(spark)
     out = root or scratch_dir(spark, "pull")
     records = crawl_records(spark, data_dir, f"{out}/crawl")
-    snapped = snap_to_list(records.select(F.col("university").alias("uni_key")), "uni_key",
-                           canon_list(spark, data_dir), "university", SNAP_THRESHOLD)
-    rows = crawl_to_applicant_rows(records, snapped)
+    # Standardise names: the program cell without its parenthesised degree and the university,
+    # abbreviations expanded, snapped case-insensitively to the standard names.
+    name = F.nullif(strip_ws(F.regexp_replace(F.col("program"), r"\s*\([^)]*\)\s*$", "")), F.lit(""))
+    keyed = records.select("*", name.alias("program_name"),
+                           _expand(name, PROGRAM_ABBREVIATIONS).alias("prog_key"),
+                           _expand(F.col("university"), UNIVERSITY_ABBREVIATIONS).alias("uni_key"))
+    programs = read_table(spark, data_dir, "applicants").select(F.col("llm_generated_program").alias("n")) \
+        .filter(F.col("n").isNotNull())
+    p = _snap_case_insensitive(keyed.select("prog_key"), "prog_key", programs, "n")
+    u = _snap_case_insensitive(keyed.select("uni_key"), "uni_key", canon_list(spark, data_dir), "university")
+    named = (keyed.join(p.select("prog_key", F.col("name").alias("std_program")), "prog_key", "left")
+             .join(u.select("uni_key", F.col("name").alias("std_university")), "uni_key", "left"))
+    rows = crawl_to_applicant_rows(named)
     rows.write.mode("overwrite").parquet(f"{out}/mapped")
     mapped = spark.read.parquet(f"{out}/mapped").filter(F.col("url").isNotNull())
     winners = first_wins(mapped, "url", ["crawl_id", "page_no", "row_no"], keep=[c for c in RECORD_NAMES if c != "url"])

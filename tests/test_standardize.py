@@ -151,3 +151,26 @@ def test_model_standardize_held_out_accuracy(spark):
     uni = [(out[p]["std_university"] or "").lower() == g.lower() for p, _, g in rows if g is not None]
     assert sum(prog) / len(prog) >= 0.85
     assert sum(uni) / len(uni) >= 0.85
+
+
+def test_pull_and_load_invariants(spark, tmp_path):
+    """Stored rows are unchanged, urls stay unique, and every crawled result url ends up loaded."""
+    from gradlens.plans import crawling as C
+    d = data_dir("sf0.01")
+    out = S.pull_and_load(spark, d, str(tmp_path / "pull"))
+    rows = out.collect()
+    base = {r[0]: r for r in _q("sf0.01", "SELECT url, p_id, program, status FROM T(applicants)T")}
+    urls = [r["url"] for r in rows]
+    assert len(urls) == len(set(urls)) and len({r["p_id"] for r in rows}) == len(rows)
+    by_url = {r["url"]: r for r in rows}
+    for u, (_, p_id, program, status) in base.items():
+        assert (by_url[u]["p_id"], by_url[u]["program"], by_url[u]["status"]) == (p_id, program, status)
+    crawled = {r["overview_url"].strip() for r in C.crawl_pages_to_records(spark, d, str(tmp_path / "c")).collect()
+               if r["overview_url"].strip()}
+    assert crawled <= set(urls)
+    assert set(urls) == set(base) | crawled
+    canon = {u for (u,) in _q("sf0.01", "SELECT university FROM T(canon_universities)T")}
+    added = [r for r in rows if r["url"] not in base]
+    assert added
+    snapped = [r["llm_generated_university"] in canon for r in added if r["llm_generated_university"] is not None]
+    assert sum(snapped) / len(snapped) >= 0.9
