@@ -118,31 +118,34 @@ def format_pct_text(t: Column) -> Column:
             .otherwise(F.concat(t, F.lit("%"))))
 
 
-def py_number_text(x: Column) -> Column:
-    """Print a double the way Python prints a float (3.9, 50.0, 1e+16, nan); null gives 'None'.
+def py_number_sql(x: str) -> str:
+    """SQL printing a double the way Python prints a float (3.9, 50.0, 1e+16, nan); null gives
+    'None'.
 
     Spark prints the same shortest digits but switches to exponent notation at other magnitudes
     (1.0E7 where Python prints 10000000.0), so the digits are re-placed around the point.
     """
-    plain = x.cast("string")
-    pat = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign, lead, frac = (F.regexp_extract(plain, pat, i) for i in (1, 2, 3))
-    e = F.regexp_extract(plain, pat, 4).try_cast("int")
-    digits = F.concat(lead, F.when(frac == "0", F.lit("")).otherwise(frac))
-    n = F.length(digits)
-    int_part = F.when(n <= e + 1, F.rpad(digits, e + 1, "0")).otherwise(F.substring(digits, 1, e + 1))
-    frac_part = F.when(n > e + 1, F.overlay(digits, F.lit(""), F.lit(1), e + 1)).otherwise(F.lit("0"))
-    positional = F.concat(sign, int_part, F.lit("."), frac_part)
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
-    mant = F.concat(lead, F.when(frac == "0", F.lit("")).otherwise(F.concat(F.lit("."), frac)))
-    sci = F.concat(sign, mant, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(e).cast("string"), 2, "0"))
-    ax = F.abs(x)
-    return (F.when(x.isNull(), F.lit("None"))
-            .when(F.isnan(x), F.lit("nan"))
-            .when(x == float("inf"), F.lit("inf"))
-            .when(x == float("-inf"), F.lit("-inf"))
-            .when(~plain.contains("E"), plain)
-            .when((ax >= 1e16) | (ax < 1e-4), sci)
-            .when(e >= 0, positional)
-            .otherwise(small))
+    plain = f"CAST({x} AS STRING)"
+    pat = "'^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$'"
+    sign, lead, frac = (f"regexp_extract({plain}, {pat}, {i})" for i in (1, 2, 3))
+    e = f"CAST(regexp_extract({plain}, {pat}, 4) AS INT)"
+    digits = f"concat({lead}, CASE WHEN {frac} = '0' THEN '' ELSE {frac} END)"
+    n = f"length({digits})"
+    int_part = f"CASE WHEN {n} <= {e} + 1 THEN rpad({digits}, {e} + 1, '0') ELSE substring({digits}, 1, {e} + 1) END"
+    frac_part = f"CASE WHEN {n} > {e} + 1 THEN substring({digits}, {e} + 2) ELSE '0' END"
+    positional = f"concat({sign}, {int_part}, '.', {frac_part})"
+    small = f"concat({sign}, '0.', repeat('0', -{e} - 1), {digits})"
+    mant = f"concat({lead}, CASE WHEN {frac} = '0' THEN '' ELSE concat('.', {frac}) END)"
+    sci = (f"concat({sign}, {mant}, 'e', CASE WHEN {e} < 0 THEN '-' ELSE '+' END, "
+           f"lpad(CAST(abs({e}) AS STRING), 2, '0'))")
+    return (f"CASE WHEN {x} IS NULL THEN 'None' WHEN isnan({x}) THEN 'nan' "
+            f"WHEN {x} = double('inf') THEN 'inf' WHEN {x} = double('-inf') THEN '-inf' "
+            f"WHEN NOT contains({plain}, 'E') THEN {plain} "
+            f"WHEN abs({x}) >= 1e16 OR abs({x}) < 1e-4 THEN {sci} "
+            f"WHEN {e} >= 0 THEN {positional} ELSE {small} END")
+
+
+def py_number_text(column: str) -> Column:
+    """Column printing the double column ``column`` as Python prints a float (see
+    :func:`py_number_sql`)."""
+    return F.expr(py_number_sql(f"`{column}`"))

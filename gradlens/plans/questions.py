@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import format_pct as pct_display, percent, py_number_text, round_mean
+from ..functions.text import format_pct as pct_display, percent, py_number_sql
 from ..operators.aggregates import (count_where, ilike_any, list_rows as _list_rows, rounded_means,
                                     share_pct as _share_pct, top_k_groups as _top_k_groups)
 from ..sources.tables import read_table
@@ -296,29 +296,30 @@ def report_frame(a: DataFrame) -> DataFrame:
     """Catalogue answers as labelled text lines (line_no, question, line), from the same single
     pass as the dashboard."""
     one = dashboard_frame(a, report_extras=True)
-    num = py_number_text
-    lines = [
-        ("q1", F.concat(F.lit("Applicant count: "), F.col("q1_fall_2026_count").cast("string"))),
-        ("q2", F.concat(F.lit("Percent International: "), num(F.col("q2_num")))),
-        ("q3", F.concat(F.lit("Average GPA: "), num(F.col("q3_avg_gpa")), F.lit(", Average GRE: "),
-                        num(F.col("q3_avg_gre")), F.lit(", Average GRE V: "), num(F.col("q3_avg_gre_v")),
-                        F.lit(", Average GRE AW: "), num(F.col("q3_avg_gre_aw")))),
-        ("q4", F.concat(F.lit("Average GPA American: "), num(F.col("q4_avg_gpa_american_fall_2026")))),
-        ("q5", F.concat(F.lit("Acceptance percent: "), num(F.col("q5_num")))),
-        ("q6", F.concat(F.lit("Average GPA Acceptance: "), num(F.col("q6_avg_gpa_accepted_fall_2026")))),
-        ("q7", F.concat(F.lit("JHU Masters Computer Science count: "), F.col("q7_cli").cast("string"))),
-        ("q8", F.concat(F.lit("Accepted PhD CS count: "), F.col("q8_top_univ_phd_cs_accepted_2026").cast("string"))),
-        ("q9", F.concat(F.lit("Raw field accepted count: "),
-                        F.col("q9_top_univ_phd_cs_accepted_2026_raw").cast("string"))),
+
+    def num(c):
+        return py_number_sql(c)
+
+    def line(q, *parts):
+        return f"named_struct('question', '{q}', 'line', concat({', '.join(parts)}))"
+
+    scalar_lines = [
+        line("q1", "'Applicant count: '", "CAST(q1_fall_2026_count AS STRING)"),
+        line("q2", "'Percent International: '", num("q2_num")),
+        line("q3", "'Average GPA: '", num("q3_avg_gpa"), "', Average GRE: '", num("q3_avg_gre"),
+             "', Average GRE V: '", num("q3_avg_gre_v"), "', Average GRE AW: '", num("q3_avg_gre_aw")),
+        line("q4", "'Average GPA American: '", num("q4_avg_gpa_american_fall_2026")),
+        line("q5", "'Acceptance percent: '", num("q5_num")),
+        line("q6", "'Average GPA Acceptance: '", num("q6_avg_gpa_accepted_fall_2026")),
+        line("q7", "'JHU Masters Computer Science count: '", "CAST(q7_cli AS STRING)"),
+        line("q8", "'Accepted PhD CS count: '", "CAST(q8_top_univ_phd_cs_accepted_2026 AS STRING)"),
+        line("q9", "'Raw field accepted count: '", "CAST(q9_top_univ_phd_cs_accepted_2026_raw AS STRING)"),
     ]
-    top_lines = F.transform(F.col("q10a_top_programs"), lambda t: F.struct(
-        F.lit("q10a").alias("question"),
-        F.concat(F.coalesce(t["program"], F.lit("None")), F.lit(" "), t["n"].cast("string")).alias("line")))
-    last = F.struct(F.lit("q10b").alias("question"),
-                    F.concat(F.lit("Average GPA International: "), num(F.col("q10b_avg_gpa_international"))).alias("line"))
-    first = F.array(*[F.struct(F.lit(q).alias("question"), expr.alias("line")) for q, expr in lines])
-    all_lines = F.concat(first, top_lines, F.array(last))
-    return (one.select(F.posexplode(all_lines).alias("pos", "l"))
+    top_lines = ("transform(q10a_top_programs, t -> named_struct('question', 'q10a', 'line', "
+                 "concat(coalesce(t.program, 'None'), ' ', CAST(t.n AS STRING))))")
+    last = line("q10b", "'Average GPA International: '", num("q10b_avg_gpa_international"))
+    all_lines = f"concat(array({', '.join(scalar_lines)}), {top_lines}, array({last}))"
+    return (one.select(F.posexplode(F.expr(all_lines)).alias("pos", "l"))
             .select((F.col("pos") + 1).cast("int").alias("line_no"), F.col("l.question").alias("question"),
                     F.col("l.line").alias("line")))
 

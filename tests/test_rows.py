@@ -70,7 +70,7 @@ def test_cleaning_edges(spark):
 def test_number_and_pct_text(spark):
     vals = [3.9, 50.0, 12.0, 1e7, 12345678.9, 1e16, 1.5e-5, 0.0001, 0.00012, -2.5, float("nan"), None, 317.5]
     df = spark.createDataFrame([(x,) for x in vals], "x double")
-    got = [r[0] for r in df.select(T.py_number_text(F.col("x"))).collect()]
+    got = [r[0] for r in df.select(T.py_number_text("x")).collect()]
     assert got == [("None" if x is None else repr(x)) for x in vals]
     got = [r[0] for r in df.select(T.format_pct(F.col("x"))).collect()]
     assert got[:4] == ["3.90%", "50.00%", "12.00%", "10000000.00%"]

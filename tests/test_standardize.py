@@ -1,7 +1,6 @@
 """Name standardisation against brute force: every input scored against every canonical name,
 and clusters from all pairs with a union-find."""
 
-import json
 import re
 from difflib import SequenceMatcher
 
