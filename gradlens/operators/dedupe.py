@@ -46,13 +46,33 @@ class AppendTable:
 
     Each load writes its rows into its own folder ``root/parts/load=<id>``; rows already stored
     are never rewritten. ``root/meta`` keeps the largest surrogate key handed out so that new
-    keys stay unique without scanning the table.
+    keys stay unique without scanning the table. ``root/key_index`` holds (bucket, key, load) of
+    every stored row, partitioned by a hash bucket of the key: a load checks only the buckets its
+    candidates fall into, so its cost follows the size of the load, not of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: Sequence[str] = (),
+                 key: str = "url", buckets: int | None = None):
         self.spark, self.root, self.schema, self.base = spark, root, schema, list(base)
+        self.key, self._buckets = key, buckets
         self.parts = f"{root.rstrip('/')}/parts"
         self.meta = f"{root.rstrip('/')}/meta"
+        self.index = f"{root.rstrip('/')}/key_index"
+        self.index_meta = f"{root.rstrip('/')}/key_index_meta"
+
+    @property
+    def buckets(self) -> int:
+        """Bucket count of the key index: fixed when the index is built and kept with the table;
+        by default twice the session's task slots, between 16 and 4096."""
+        if self._buckets is None:
+            if path_exists(self.spark, self.index_meta):
+                self._buckets = int(self.spark.read.json(self.index_meta).first()["buckets"])
+            else:
+                self._buckets = min(4096, max(16, 2 * self.spark.sparkContext.defaultParallelism))
+        return self._buckets
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
 
     def create_if_missing(self) -> None:
         if not path_exists(self.spark, self.parts):
@@ -74,6 +94,33 @@ class AppendTable:
             return parts
         return self.spark.read.schema(self.schema).parquet(*self.base).unionByName(parts)
 
+    def _ensure_index(self) -> None:
+        if path_exists(self.spark, f"{self.index}/_SUCCESS"):
+            return
+        self.create_if_missing()
+        stored = self._read_parts().select(self.key, "load")
+        if self.base:
+            stored = (self.spark.read.schema(self.schema).parquet(*self.base)
+                      .select(self.key, F.lit("base").alias("load")).unionByName(stored))
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite") \
+            .json(self.index_meta)
+        (stored.filter(F.col(self.key).isNotNull()).select(self.bucket(), self.key, "load")
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.index))
+
+    def existing_keys(self, candidates: DataFrame, exclude_load: str | None = None) -> DataFrame:
+        """Distinct keys of ``candidates`` that are already stored (outside ``exclude_load``)."""
+        self._ensure_index()
+        # At most ``buckets`` small integers: the buckets the candidates fall into.
+        touched = [r[0] for r in candidates.select(self.bucket()).distinct().collect()]
+        idx = self.spark.read.parquet(self.index).filter(F.col("bucket").isin(touched))
+        if exclude_load is not None:
+            idx = idx.filter(F.col("load") != exclude_load)
+        return idx.select(self.key).join(candidates.select(self.key), self.key, "left_semi").distinct()
+
+    def absent(self, candidates: DataFrame, exclude_load: str | None = None) -> DataFrame:
+        """Candidates whose key is not stored yet."""
+        return candidates.join(self.existing_keys(candidates, exclude_load), self.key, "left_anti")
+
     def _max_key(self, key: str) -> int:
         if path_exists(self.spark, self.meta):
             return int(self.spark.read.json(self.meta).first()["max_key"])
@@ -84,6 +131,7 @@ class AppendTable:
         """Append ``rows`` as load ``load_id`` (surrogate ``key`` assigned when given) and return
         the rows of that load as stored."""
         self.create_if_missing()
+        self._ensure_index()
         start = self._max_key(key) + 1 if key else 0
         if key:
             rows = rows.withColumn(key, F.monotonically_increasing_id() + F.lit(start))
@@ -91,6 +139,8 @@ class AppendTable:
         target = f"{self.parts}/load={load_id}"
         out.write.mode("overwrite").parquet(target)
         written = self.spark.read.schema(self.schema).parquet(target)
+        (written.filter(F.col(self.key).isNotNull()).select(self.bucket(), self.key, F.lit(load_id).alias("load"))
+         .write.mode("append").partitionBy("bucket").parquet(self.index))
         if key:
             top = written.agg(F.max(key)).first()[0]
             top = max(start - 1, int(top)) if top is not None else start - 1

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dedupe import AppendTable, absent_keys, first_wins
+from ..operators.dedupe import AppendTable, first_wins
 from ..operators.watermark import watermark_scan
 from ..schema import APPLICANTS, DEFAULT_SOURCE, RECORD_NAMES, WATERMARKS
 from ..session import apply_required_conf, scratch_dir
@@ -94,8 +94,7 @@ def apply_scrape_tasks(state: WorkerState, tasks: DataFrame, batch: int, load_id
     candidates = fetched.filter(has_url & F.col("date_ok"))
     winners = first_wins(candidates, "url", ["msg_id", "sort_key", "pos"], keep=[c for c in RECORD_NAMES if c != "url"])
     target = state.applicants
-    existing = target.read(exclude_load=load_id)
-    new = absent_keys(winners, existing, "url")
+    new = target.absent(winners, exclude_load=load_id)
     staged_path = f"{state.root}/staged/batch={batch}"
     new.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

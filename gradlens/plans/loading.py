@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json_values as J
 from ..functions.text import clean_date, date_is_blank
-from ..operators.dedupe import AppendTable, absent_keys, first_wins
+from ..operators.dedupe import AppendTable, first_wins
 from ..schema import APPLICANTS, RECORD_NAMES
 from ..session import scratch_dir
 from ..sources import json_records as JR
@@ -62,7 +62,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, root: str | None = None
     table = applicants_table(spark, data_dir, root)
     existing = table.read()
     staged_path = f"{table.root}/staged-{uuid.uuid4().hex[:8]}"
-    absent_keys(winners, existing, "url").write.parquet(staged_path)
+    table.absent(winners).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     table.append(staged.drop(*ORDER), uuid.uuid4().hex[:12], key="p_id")
     return (existing.select("url", F.lit("existing").alias("origin"),
@@ -94,7 +94,7 @@ def run_batch_load(spark: SparkSession, data_dir: str, table: AppendTable) -> di
                       F.count_if(is_rec & F.col("url").isNull()).alias("skipped"),
                       F.count_if(is_rec & F.col("url").isNotNull()).alias("submitted")).first()
     winners = first_wins(typed.filter(is_rec), "url", ORDER, keep=RECORD_NAMES)
-    new = absent_keys(winners, table.read(), "url").drop(*ORDER)
+    new = table.absent(winners).drop(*ORDER)
     written = table.append(new, uuid.uuid4().hex[:12], key="p_id")
     inserted = written.count()
     return {"elements": stats["elements"], "invalid": stats["invalid"], "non_object": stats["non_object"],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json_values as J
 from ..functions.text import clean_date, clean_float, strip_ws
-from ..operators.dedupe import absent_keys, first_wins
+from ..operators.dedupe import first_wins
 from ..operators.similarity import connected_components, similar_pairs, snap_to_list
 from ..schema import RECORD_NAMES
 from ..session import apply_required_conf, scratch_dir
@@ -167,7 +167,7 @@ def pull_and_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     mapped = spark.read.parquet(f"{out}/mapped").filter(F.col("url").isNotNull())
     winners = first_wins(mapped, "url", ["crawl_id", "page_no", "row_no"], keep=[c for c in RECORD_NAMES if c != "url"])
     table = applicants_table(spark, data_dir, f"{out}/applicants")
-    new = absent_keys(winners, table.read(), "url").drop("crawl_id", "page_no", "row_no")
+    new = table.absent(winners).drop("crawl_id", "page_no", "row_no")
     table.append(new, uuid.uuid4().hex[:12], key="p_id")
     return table.read()
 

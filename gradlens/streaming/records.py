@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import first_wins
+from ..plans.loading import applicants_table
 from ..schema import APPLICANT_NAMES, RECORD_NAMES
 from ..session import apply_required_conf, scratch_dir
 from ..sources import json_records as JR
@@ -65,8 +66,9 @@ def load_batch(spark: SparkSession, data_dir: str, root: str, raw: DataFrame, ba
     if not touched:
         return
 
-    base_urls = read_table(spark, data_dir, "applicants").select("url")
-    in_base = base_urls.join(cands.select("url"), "url", "left_semi").distinct().withColumn("in_base", F.lit(True))
+    # Urls already in applicants, looked up in the touched buckets of the stored table's key index.
+    stored = applicants_table(spark, data_dir, f"{root}/applicants")
+    in_base = stored.existing_keys(cands).withColumn("in_base", F.lit(True))
     fresh = (cands.join(in_base, "url", "left").withColumn("in_base", F.coalesce("in_base", F.lit(False)))
              .withColumn("p_id", F.lit(None).cast("bigint")))
     winners_dir = f"{root}/winners"
