@@ -104,3 +104,20 @@ SELECT p_id, url, problems FROM (
     CASE WHEN NOT isnan(gre_aw) AND (gre_aw < 0 OR gre_aw > 6) THEN 'gre_aw_range' END], lambda x: x IS NOT NULL) AS problems
   FROM applicants) WHERE len(problems) > 0
 """
+
+
+PERCENTILE_ACCURACY = 10_000
+
+
+def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles (25th, 50th, 75th percentile) of GPA and GRE total per degree value,
+    NaN left out, for comparing score distributions beyond the means. Rank error is at most
+    1 / 10,000 of each group's size."""
+    a = applicants(spark, data_dir)
+    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    cols = []
+    for c in ("gpa", "gre"):
+        clean = F.when(~F.isnan(c), F.col(c))
+        cols += [F.count(clean).alias(f"n_{c}"),
+                 F.percentile_approx(clean, qs, PERCENTILE_ACCURACY).alias(f"{c}_quartiles")]
+    return a.groupBy("degree").agg(*cols)

@@ -42,3 +42,21 @@ def test_sketches_within_promised_error(spark, folder):
             assert p not in est
     for p, e in est.items():
         assert abs(e - exact[p]) <= 0.001 * n
+
+
+def test_score_percentiles_within_rank_error(spark):
+    import numpy as np
+    d = data_dir("sf0.01")
+    rows = duckdb.connect().execute(
+        f"SELECT degree, gpa, gre FROM read_parquet('{d}/applicants.parquet')").fetchall()
+    got = {r["degree"]: r for r in R.score_percentiles(spark, d).collect()}
+    for deg in {r[0] for r in rows}:
+        for i, c in ((1, "gpa"), (2, "gre")):
+            vals = np.sort([r[i] for r in rows if r[0] == deg and r[i] is not None and not np.isnan(r[i])])
+            assert got[deg][f"n_{c}"] == len(vals)
+            if len(vals) == 0:
+                assert got[deg][f"{c}_quartiles"] is None
+                continue
+            for q, v in zip((0.25, 0.5, 0.75), got[deg][f"{c}_quartiles"]):
+                rank = np.searchsorted(vals, v, side="right")
+                assert abs(rank - q * len(vals)) <= max(2, len(vals) / 10_000 + 1)
