@@ -57,6 +57,7 @@ def test_score_percentiles_within_rank_error(spark):
             if len(vals) == 0:
                 assert got[deg][f"{c}_quartiles"] is None
                 continue
+            err = max(2, len(vals) / 10_000 + 1)
             for q, v in zip((0.25, 0.5, 0.75), got[deg][f"{c}_quartiles"]):
-                rank = np.searchsorted(vals, v, side="right")
-                assert abs(rank - q * len(vals)) <= max(2, len(vals) / 10_000 + 1)
+                below, upto = np.searchsorted(vals, v, side="left"), np.searchsorted(vals, v, side="right")
+                assert below - err <= q * len(vals) <= upto + err
