@@ -2,7 +2,8 @@
 
 First-wins is a grouped minimum over an ordering struct, not a window: the aggregation combines
 partially on the map side, so a key holding a large share of the rows never lands whole in one
-task. Insert-if-absent is an anti-join on the key; the target table only ever gets new files.
+task. Insert-if-absent is an anti-join against the keys found in the target's bucketed key
+index; the target table only ever gets new files.
 """
 
 from __future__ import annotations
@@ -30,17 +31,6 @@ def first_wins(df: DataFrame, key: str, order: Sequence[str], keep: Sequence[str
                       *([count_name] if count_name else []))
 
 
-def absent_keys(candidates: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Candidates whose key does not occur in ``target``.
-
-    The target's keys are first narrowed to those that occur among the candidates (a semi-join
-    that AQE turns into a broadcast probe when the candidate keys are small), so the large target
-    is scanned once for one column and never shuffled whole when a load is small.
-    """
-    existing = target.select(key).join(candidates.select(key), key, "left_semi").distinct()
-    return candidates.join(existing, key, "left_anti")
-
-
 class AppendTable:
     """A Parquet table made of a read-only base and appended loads under ``root``.
 

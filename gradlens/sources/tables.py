@@ -40,10 +40,3 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     raw = read_table(spark, data_dir, name)
     keys = COPY_KEYS.get(name)
     return spread(raw.dropDuplicates(keys) if keys else raw, scan=raw)
-
-
-def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose repeated physical rows must count once."""
-    df = read_table(spark, data_dir, name)
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df

@@ -91,3 +91,15 @@ def test_normalize_rows(spark, folder):
         assert g["url"] == url
         e = pyref.clean_float(gpa)
         assert (g["gpa"] is None and e is None) or g["gpa"] == e or (math.isnan(g["gpa"]) and math.isnan(e))
+
+
+def test_pct_text_rule_and_report_printer(spark, capsys):
+    from gradlens.plans import questions as Q
+    # Made-up percentage texts covering each display rule.
+    vals = ["12.5%", "12.5", "7", "abc", None, "nan"]
+    df = spark.createDataFrame([(v,) for v in vals], "t string")
+    got = [r[0] for r in df.select(T.format_pct_text(F.col("t"))).collect()]
+    assert got == ["12.5%", "12.50%", "7.00%", "abc%", "0.00%", "nan%"]
+    report = spark.createDataFrame([(2, "q2", "second"), (1, "q1", "first")], "line_no int, question string, line string")
+    Q.print_report(report)
+    assert capsys.readouterr().out == "first\nsecond\n"
