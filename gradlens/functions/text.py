@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (tabs, newlines, no-break and other space separators; not zero-width).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters (tabs, newlines, no-break and other space separators; not
+# zero-width characters), in code point order.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+               "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _WS_RUN = r"(?U)\s+"
 
 # A decimal number as a general-purpose float parser reads it: optional sign, digits with single
 # underscores between them, optional fraction and exponent.
 _DIGITS = r"[0-9](?:_?[0-9])*"
 FLOAT_PATTERN = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
-_NAN_PATTERN = r"(?i)^[+-]?nan$"
-_INF_PATTERN = r"(?i)^([+-]?)inf(inity)?$"
+# Non-finite spellings a float parser accepts, lower-cased.
+_NAN_WORDS = ["nan", "+nan", "-nan"]
+_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
+_NEG_INF_WORDS = ["-inf", "-infinity"]
 
 # Accepted date-added layouts, in the order they are tried: full month name, abbreviated month
 # name, ISO date, US date. A guard regex per layout keeps the parser from accepting extra digits.
@@ -35,8 +39,9 @@ def _c(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_c(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space; null stays null (no regular expression:
+    a character-set trim)."""
+    return F.btrim(_c(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c) -> Column:
@@ -56,11 +61,11 @@ def clean_float(c) -> Column:
     nan / inf / infinity in any case. Rejects hex, type suffixes and blanks.
     """
     s = strip_ws(c)
-    inf = F.regexp_extract(s, _INF_PATTERN, 1)
-    return (F.when(s.rlike(FLOAT_PATTERN), F.regexp_replace(s, "_", "").try_cast("double"))
-            .when(s.rlike(_NAN_PATTERN), F.lit(float("nan")))
-            .when(s.rlike(_INF_PATTERN),
-                  F.when(inf == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf")))))
+    low = F.lower(s)
+    return (F.when(s.rlike(FLOAT_PATTERN), F.replace(s, F.lit("_"), F.lit("")).try_cast("double"))
+            .when(low.isin(*_NAN_WORDS), F.lit(float("nan")))
+            .when(low.isin(*_INF_WORDS), F.lit(float("inf")))
+            .when(low.isin(*_NEG_INF_WORDS), F.lit(float("-inf"))))
 
 
 def date_is_blank(c) -> Column:
