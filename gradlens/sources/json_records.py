@@ -139,13 +139,7 @@ def read_export_files(spark: SparkSession, paths: list[str], layout: str = "line
         return spark.createDataFrame([], "source_file string, pos bigint, body string")
     fname = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
     if layout == "lines":
-        lines = spark.read.text(existing).select(fname.alias("source_file"), "value")
-        # Line numbers within a file: a window per file over the lines in read order (ids grow
-        # with the split offset, so a file split over several tasks keeps its line order).
-        w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
-        return (lines.filter(F.trim("value") != "")
-                .select("source_file", (F.row_number().over(w) - 1).cast("bigint").alias("pos"),
-                        F.col("value").alias("body")))
+        return _numbered_lines(spark, existing)
     if layout != "array":
         raise ValueError("layout must be 'lines' or 'array'")
     files = spark.read.text(existing, wholetext=True).select(fname.alias("source_file"), F.col("value").alias("text"))
@@ -159,3 +153,24 @@ def read_export_files(spark: SparkSession, paths: list[str], layout: str = "line
         "source_file", F.posexplode(F.try_variant_get("doc", "$", "array<variant>")).alias("pos", "v"))
     return elements.select("source_file", F.col("pos").cast("bigint"),
                            F.coalesce(F.to_json("v"), F.lit("null")).alias("body"))
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Non-blank lines of text files with their 0-based position among the file's non-blank lines.
+
+    A file may be split over many tasks. Each split's rows are numbered inside the split
+    (monotonically increasing ids are consecutive within a task); the per-split counts, one small
+    row per split ordered by the split's start offset, give each split's starting position.
+    """
+    lines = (spark.read.text(paths)
+             .select(F.col("_metadata.file_name").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("block"), "value")
+             .filter(F.trim("value") != "")
+             .withColumn("_id", F.monotonically_increasing_id()))
+    splits = lines.groupBy("source_file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first_id"))
+    before = F.sum("n").over(Window.partitionBy("source_file").orderBy("block")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("source_file", "block", "first_id", F.coalesce(before, F.lit(0)).alias("offset"))
+    return (lines.join(offsets, ["source_file", "block"])
+            .select("source_file", (F.col("offset") + F.col("_id") - F.col("first_id")).cast("bigint").alias("pos"),
+                    F.col("value").alias("body")))

@@ -209,3 +209,24 @@ def test_read_export_files(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_export_files(spark, [str(tmp_path / "missing.json")])
     assert read_export_files(spark, [str(tmp_path / "missing.json")], tolerant=True).count() == 0
+
+
+def test_json_lines_positions_across_splits(spark, tmp_path):
+    from gradlens.sources.json_records import read_export_files
+    # Made-up JSON Lines files with blank lines, split into many small tasks.
+    paths = []
+    for f in range(2):
+        p = tmp_path / f"x{f}.jsonl"
+        p.write_text("".join(f'{{"i": {i}}}\n' if i % 7 else "\n" for i in range(3000)), encoding="utf-8")
+        paths.append(str(p))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_export_files(spark, paths).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = [i for i in range(3000) if i % 7]
+    for f in ("x0.jsonl", "x1.jsonl"):
+        mine = sorted((r["pos"], json.loads(r["body"])["i"]) for r in rows if r["source_file"] == f)
+        assert [p for p, _ in mine] == list(range(len(expected)))
+        assert [i for _, i in mine] == expected
