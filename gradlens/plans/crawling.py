@@ -77,12 +77,12 @@ def split_program_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_stall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl, the page at which pagination stopped advancing (null if never)."""
-    return stall_pages(summaries(spark, data_dir))
+    return stall_pages(summaries(spark, data_dir), scratch_dir(spark, "crawl-stall"))
 
 
 def crawl_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl, the page completing 25 consecutive empty pages, and the number of empty pages."""
-    return empty_runs(summaries(spark, data_dir))
+    return empty_runs(summaries(spark, data_dir), scratch_dir(spark, "crawl-empty"))
 
 
 def record_key() -> Column:
@@ -115,7 +115,7 @@ def crawl_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
         if not path_exists(spark, f"{kept_path}/_SUCCESS"):
             if not path_exists(spark, f"{summary_path}/_SUCCESS"):
                 summaries(spark, data_dir).write.mode("overwrite").parquet(summary_path)
-            cuts = cut_pages(spark.read.parquet(summary_path))
+            cuts = cut_pages(spark.read.parquet(summary_path), f"{out}/cuts")
             kept = kept_records(page_records(spark, data_dir), cuts)
             kept.withColumn("record_key", record_key()).write.mode("overwrite").parquet(kept_path)
         kept = spark.read.parquet(kept_path)
@@ -139,7 +139,8 @@ def crawl_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
         F.count(F.lit(1)).alias("pages"), F.count_if(~F.col("fetched")).alias("failed"),
         F.count_if(F.col("fetched") & (F.col("n_records") == 0)).alias("empty"),
         F.sum(F.when(F.col("fetched"), F.col("n_records"))).cast("bigint").alias("records"))
-    return (page_counts.join(cut_pages(summ), "crawl_id", "left").join(kept, "crawl_id", "left")
+    return (page_counts.join(cut_pages(summ, scratch_dir(spark, "crawl-cuts")), "crawl_id", "left")
+            .join(kept, "crawl_id", "left")
             .select("crawl_id", "pages", "failed", F.coalesce("empty", F.lit(0)).cast("bigint").alias("empty"),
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "stall_page", "empty_page",
                     "cut_page", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))

@@ -107,3 +107,16 @@ def test_crawl_v1_json_text(spark, case, tmp_path):
                              "GPA", "Degree"]
         want = exp[(r["crawl_id"], r["page_no"], r["row_no"])]
         assert all(obj[k] == want[k] for k in obj)
+
+
+def test_ordinal_spreads_a_dominant_group(spark, tmp_path):
+    from gradlens.operators.crawl import ordinal
+    # Made-up pages: one crawl with most of the rows and gaps in its page numbers, two small ones.
+    rows = [(1, p) for p in range(0, 6000, 3)] + [(2, p) for p in range(5)] + [(3, 7)]
+    df = spark.createDataFrame(rows, "crawl_id bigint, page_no int")
+    got = ordinal(df, "crawl_id", "page_no", "o", str(tmp_path / "o"))
+    assert spark.read.parquet(str(tmp_path / "o")).select("_part").distinct().count() > 1
+    out = {(r["crawl_id"], r["page_no"]): r["o"] for r in got.collect()}
+    for c in (1, 2, 3):
+        pages = sorted(p for cc, p in rows if cc == c)
+        assert [out[(c, p)] for p in pages] == list(range(len(pages)))
