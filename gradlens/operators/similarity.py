@@ -7,7 +7,8 @@ at least ``t`` among a set that grows with the data: names are cut into characte
 whose length follows from the overlap any partner above ``t`` must have), and only names sharing
 a prefix bigram are scored. Very short names, for which no overlap is guaranteed, are paired by
 length instead. ``connected_components`` labels each name with the smallest name reachable
-through links, by iterated min-label propagation with checkpointed lineage.
+through links, by min-label propagation with pointer jumping; every round is written as a table,
+which keeps lineage short.
 """
 
 from __future__ import annotations
