@@ -27,11 +27,13 @@ def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread rows over all task slots before CPU-heavy parsing when the scan yields fewer
     partitions than the session's parallelism (a single small file has one row group). Large
     inputs already scan as many partitions and are returned unchanged, without a shuffle."""
-    sc = df.sparkSession.sparkContext
-    slots = sc.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = (scan if scan is not None else df).rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own partitioning.
+        return df
+    return df.repartition(slots) if parts < slots else df
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
