@@ -23,8 +23,12 @@ from pyspark.sql.types import StructType
 from gradlens.llm.tables import documents, stored, text_or_empty, written
 from gradlens.session import scratch_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small state partitions: don't reserve disk for each of them ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def ascii_lower(text: Column) -> Column:
@@ -57,8 +61,9 @@ def _streamed_groups(spark: SparkSession, prints: str, schema: StructType, files
     """Run the digests written at ``prints`` through the keyed state and return what the state holds
     in the end: text_digest, group_size, keep."""
     checkpoint = scratch_dir(spark, "exact-dedup-state")
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
     try:
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(prints)
         query = (_grouped(stream, "text_digest").writeStream.format("noop").outputMode("update")
@@ -69,7 +74,8 @@ def _streamed_groups(spark: SparkSession, prints: str, schema: StructType, files
         return stored(state.select(F.col("key")[key].alias("text_digest"), F.col("value")[size].alias("group_size"),
                                    F.col("value")[keep].alias("keep")), "exact-dedup-groups")
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
