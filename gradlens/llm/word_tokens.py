@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_WORDS = 3_000_000  # words a task remembers; beyond that it starts afresh
+MAX_WORDS = 1_000_000  # words a task remembers (about 200 MB); beyond that it starts afresh
 
 
 class WordTokens:
@@ -117,7 +117,7 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``max_bytes`` of text, but one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // max_bytes
