@@ -15,9 +15,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from gradlens.llm.tables import documents, stored, text_or_empty
+from gradlens.llm.tables import documents, small_table, stored, text_or_empty
 
 ROWS_PER_BLOCK = 1_000_000  # rows that one task orders inside a shard
 
@@ -65,31 +65,29 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17,
     """
     spark = rows.sparkSession
     # Random order inside each partition; the row's place there is the low part of the generated id.
-    # Written once, since every later step must see the same partitions.
-    dealt = stored(rows.withColumn("_dice", F.rand(seed)).sortWithinPartitions("_dice").drop("_dice")
-                   .withColumn("_place", F.monotonically_increasing_id()), "shard-rows")
+    # Written once, since every later step must see the same partitions and the same dice.
+    dealt = stored(rows.withColumn("_dice", F.rand(seed)).sortWithinPartitions("_dice")
+                   .withColumn("_place", F.monotonically_increasing_id()).withColumn("_dice", F.rand(seed + 1)),
+                   "shard-rows")
     part, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
     counts = sorted((r[0], r[1]) for r in dealt.groupBy(part.alias("part")).count().collect())
     total = sum(n for _, n in counts)
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = communication_matrix([n for _, n in counts], sizes, seed)
-    ends = spark.createDataFrame([(p, np.cumsum(row).tolist()) for (p, _), row in zip(counts, matrix)],
-                                 "_part long, _ends array<long>")
+    ends = small_table(spark, [(p, np.cumsum(row).tolist()) for (p, _), row in zip(counts, matrix)],
+                       "_part long, _ends array<long>", "shard-matrix")
     blocks = max(1, -(-max(sizes) // rows_per_block))
     sent = (dealt.withColumn("_part", part).join(ends, "_part")
             .withColumn("_shard", F.size(F.filter("_ends", lambda end: end <= place)))
-            .withColumn("_dice", F.rand(seed + 1))
             .withColumn("_block", F.floor(F.col("_dice") * blocks).cast("int")).drop("_part", "_ends"))
-    sent = stored(sent.repartition("_shard", "_block").sortWithinPartitions("_shard", "_block", "_dice", "_place")
-                  .withColumn("_place", F.monotonically_increasing_id()), "shard-exchanged")
-    # A block lies in one partition in its random order, so its first place gives every row's rank.
-    firsts = sorted(sent.groupBy("_shard", "_block").agg(F.min("_place"), F.count(F.lit(1))).collect())
     start, bases = {}, []
-    for shard, block, first, n in firsts:
-        bases.append((shard, block, start.get(shard, 0) - first))
+    for shard, block, n in sorted(sent.groupBy("_shard", "_block").count().collect()):
+        bases.append((shard, block, start.get(shard, 0)))
         start[shard] = start.get(shard, 0) + n
-    base = spark.createDataFrame(bases, "_shard int, _block int, _base long")
-    return (sent.join(base, ["_shard", "_block"]).withColumn("_slot", F.col("_place") + F.col("_base"))
+    base = small_table(spark, bases, "_shard int, _block int, _base long", "shard-blocks")
+    order = Window.partitionBy("_shard", "_block").orderBy("_dice", "_place")
+    return (sent.join(base, ["_shard", "_block"])
+            .withColumn("_slot", F.row_number().over(order) - 1 + F.col("_base"))
             .drop("_block", "_dice", "_place", "_base"))
 
 

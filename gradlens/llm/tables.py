@@ -29,3 +29,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def text_or_empty(name: str = "text"):
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str, name: str) -> DataFrame:
+    """A table of a few numbers that the driver has made. It is written, so that the planner knows its
+    size and broadcasts it as long as it is small."""
+    return stored(spark.createDataFrame(rows, schema).coalesce(1), name)
