@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from gradlens.llm.tables import documents, stored
+from gradlens.llm.tables import documents, small_table, stored
 from gradlens.llm.word_tokens import slices, tokenizer_definition, with_end, word_tokens
 
 SEQUENCE = 4096       # tokens
@@ -86,7 +86,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", queue_
     # One number per block: tokens of the stream before it.
     sizes = sent.groupBy("block").agg(F.sum("n_tokens")).sort("block").collect()
     before = np.cumsum([0] + [n for _, n in sizes]).tolist()
-    blocks = docs.sparkSession.createDataFrame([(b, n) for (b, _), n in zip(sizes, before)], "block long, first long")
+    blocks = small_table(docs.sparkSession, [(b, n) for (b, _), n in zip(sizes, before)], "block long, first long",
+                         "packing-blocks")
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, at = None, 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000  # words a task remembers (about 200 MB); beyond that it starts afresh
+MAX_WORDS = 800_000  # words a task remembers (about 350 MB); beyond that it starts afresh
 
 
 class WordTokens:
@@ -38,39 +38,63 @@ class WordTokens:
         self.start, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
         self.ids, self.used = np.zeros(1 << 20, self.dtype), 0
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at once where that keeps them apart."""
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        first = len(self.known)
+        while first + len(words) > len(self.start):
+            self.start, self.size = np.resize(self.start, 2 * len(self.start)), np.resize(self.size, 2 * len(self.size))
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * len(self.ids))
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.size[first:first + len(words)] = sizes
+        self.start[first:first + len(words)] = self.used + np.cumsum(sizes) - sizes
+        self.used += len(ids)
+        self.known.update(zip(words, range(first, first + len(words))))
+
+    def _ids_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these word numbers in one array, and each word's end in it."""
+        sizes = self.size[words]
+        stops = np.cumsum(sizes, dtype=np.int64)
+        places = np.repeat(self.start[words] - (stops - sizes), sizes)
+        places += np.arange(len(places))
+        return self.ids[places], stops
+
+    def _encode_new(self, words: list[str]) -> None:
+        """Encode words, many at once where that keeps them apart."""
         # A run of plain Latin letters is one word to the tokenizer, so in a line of such words each
         # ends with a token that closes a word. If the count of those differs, all go one by one.
-        plain = [w for w in words if w.isalpha() and w < "ɐ" and max(w) < "ɐ"]
-        parts: list[tuple[list[str], np.ndarray, np.ndarray]] = []
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.int64)
+        plain = [w for w in words if w.isalpha() and max(w) < "\u0250"]
+        apart = set(words).difference(plain)
+        for i in range(0, len(plain), 20_000):
+            line = plain[i:i + 20_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(line)], add_special_tokens=False)[0].ids, np.int64)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(plain):
-                parts.append((plain, ids, np.diff(ends, prepend=0)))
+            if len(ends) == len(line):
+                self._add(line, ids, np.diff(ends, prepend=0))
             else:
-                plain = []
-        taken = set(plain)
-        rest = [w for w in words if w not in taken]
-        if rest:
-            each = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+                apart.update(line)
+        if apart:
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(list(apart), add_special_tokens=False)]
             sizes = np.fromiter(map(len, each), np.int64, len(each))
-            parts.append((rest, np.fromiter((i for ids in each for i in ids), np.int64, sizes.sum()), sizes))
-        for names, ids, sizes in parts:
-            first = len(self.known)
-            while first + len(names) > len(self.start):
-                self.start, self.size = np.resize(self.start, 2 * len(self.start)), np.resize(self.size, 2 * len(self.size))
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.size[first:first + len(names)] = sizes
-            self.start[first:first + len(names)] = self.used + np.cumsum(sizes) - sizes
-            self.used += len(ids)
-            self.known.update(zip(names, range(first, first + len(names))))
-
-    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The word number of every piece of the texts, and each text's end in that list."""
+            self._add(list(apart), np.fromiter((i for ids in each for i in ids), np.int64, sizes.sum()), sizes)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. "word." is "word" and ".": marks after a letter are words of their own."""
+        marked = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
+        bare = [w[:-1] for w in marked]
+        new = dict.fromkeys(bare)
+        new.update(dict.fromkeys(words if not marked else set(words).difference(marked)))
+        new.update({".": None, ",": None})
+        if new := [w for w in new if w not in self.known]:
+            self._encode_new(new)
+        if marked:
+            pairs = np.empty(2 * len(marked), np.int64)
+            pairs[0::2] = [self.known[w] for w in bare]
+            pairs[1::2] = [self.known[w[-1]] for w in marked]
+            ids, stops = self._ids_of(pairs)
+            self._add(marked, ids, np.diff(stops[1::2], prepend=0))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in one array, and each text's end in it."""
         texts = pc.fill_null(texts, "")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # strings of special tokens keep their case
             texts = pc.ascii_lower(texts)
@@ -79,29 +103,11 @@ class WordTokens:
         names = coded.dictionary.to_pylist()
         if len(self.known) + len(names) > MAX_WORDS:
             self._forget()
-        # "word." is "word" and ".": full stops and commas after a letter are words of their own.
-        bare = [w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w for w in names]
-        new = list(dict.fromkeys(w for w in bare if w not in self.known))
-        new += [mark for mark in (".", ",") if mark not in self.known and mark not in new]
-        if new:
+        if new := [w for w in names if w not in self.known]:
             self._learn(new)
-        main = np.fromiter(map(self.known.__getitem__, bare), np.int64, len(bare))
-        mark = np.fromiter((self.known[w[-1]] if len(b) < len(w) else 0 for w, b in zip(names, bare)), np.int64, len(bare))
-        at = coded.indices.to_numpy()
-        both = np.empty(2 * len(at), np.int64)
-        both[0::2], both[1::2] = main[at], mark[at]
-        return both, 2 * pieces.offsets.to_numpy()[1:]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in one array, and each text's end in it."""
-        words, ends = self.words(texts)
-        sizes = self.size[words]
-        keep = sizes > 0
-        ends = np.concatenate([[0], np.cumsum(keep)])[ends]
-        words, sizes = words[keep], sizes[keep]
-        stops = np.cumsum(sizes, dtype=np.int64)
-        places = np.arange(stops[-1] if len(stops) else 0) + np.repeat(self.start[words] - (stops - sizes), sizes)
-        return self.ids[places], np.concatenate([[0], stops])[ends]
+        words = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        ids, stops = self._ids_of(words)
+        return ids, np.concatenate([[0], stops])[pieces.offsets.to_numpy()[1:]]
 
 
 @lru_cache(maxsize=2)
