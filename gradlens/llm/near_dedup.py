@@ -35,7 +35,7 @@ from gradlens.session import scratch_dir
 SIMILARITY = 0.8
 RUN = 5             # words
 BANDS, ROWS = 48, 8  # a band is 8 coordinates of one byte
-LIKELY = 0.7        # share of equal coordinates from which a pair is checked: 5 deviations below 0.8
+LIKELY = 0.72       # share of equal coordinates from which a pair is checked: 4 deviations below 0.8
 BLOCK = 2048        # texts of a bucket that are compared at once
 
 
@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def checked(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs, by their whole texts."""
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("words")).distinct()
+        needed = pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("words")
         ids = distinct.join(needed, "words").select("words", "id")
         own = signed.select("id", "words").join(ids, ["id", "words"], "left_semi").dropDuplicates(["words"])
         held = stored(texts.join(own, "id").select("words", "text"), "near-texts")
@@ -165,12 +165,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     likely = stars.join(signature_of("a"), "a").join(signature_of("b"), "b").mapInArrow(_alike, "a binary, b binary")
     links = checked(stored(likely, "near-stars"))
-    return _finish(spark, signed, distinct, members, links, checked)
 
-
-def _finish(spark, signed, distinct, members, links, checked) -> DataFrame:
     def components(found: DataFrame) -> DataFrame:
-        nodes = found.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+        nodes = found.select("a").distinct().union(found.select("b").distinct()).distinct().toDF("name")
         return connected_components(nodes, found, scratch_dir(spark, "near-components")).select(
             F.col("name").alias("words"), "component")
 
