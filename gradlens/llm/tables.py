@@ -8,6 +8,9 @@ from gradlens.session import scratch_dir
 from gradlens.sources.tables import read_table
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, data_dir, "documents")
@@ -15,8 +18,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written(df: DataFrame, name: str) -> str:
     """Write ``df`` as Parquet to a new folder below the shared checkpoint folder; gives its path."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, name)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")  # texts can be long: hand few of them to Python at once
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return path
 
 
