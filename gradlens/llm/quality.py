@@ -30,7 +30,7 @@ from gradlens.llm.tables import documents, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
-MIN_COUNT = 100            # occurrences in trusted text that give a word an entry of its own
+MIN_COUNT = 500            # occurrences in trusted text that give a word an entry of its own
 SHARD_ENTRIES = 4_000_000  # entries of the model that a task holds, about 50 MB
 QUANTILE = 0.995           # of the trusted texts' perplexities, per language
 SHAPES = [xxhash.xxh3_64_intdigest(f"<{s}>") for s in ("small", "capital", "capitals", "digits", "signs", "start")]
@@ -207,7 +207,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = labels.filter("quality = 1").select(F.col(id_col).alias("id")).distinct().withColumn(
         "trains", F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
-    vocabulary, model = train(texts.join(trusted.filter("trains"), "id", "left_semi"))
+    vocabulary, model = train(stored(texts.join(trusted.filter("trains"), "id", "left_semi"), "quality-trusted"))
     judged = stored(perplexities(texts, vocabulary, model), "quality-perplexities")
     limits = judged.join(trusted.filter("not trains"), "id", "left_semi").groupBy("lang").agg(
         F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("limit"))
