@@ -93,21 +93,32 @@ class WordTokens:
             ids, stops = self._ids_of(pairs)
             self._add(marked, ids, np.diff(stops[1::2], prepend=0))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in one array, and each text's end in it."""
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The word numbers of the texts, each text's end in that list, and the words."""
         texts = pc.fill_null(texts, "")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # strings of special tokens keep their case
             texts = pc.ascii_lower(texts)
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = pieces.flatten().dictionary_encode()
+        words = pieces.flatten()
+        coded = words.dictionary_encode()
         names = coded.dictionary.to_pylist()
         if len(self.known) + len(names) > MAX_WORDS:
             self._forget()
         if new := [w for w in names if w not in self.known]:
             self._learn(new)
-        words = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        numbers = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        return numbers, pieces.offsets.to_numpy()[1:], words
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in one array, and each text's end in it."""
+        words, ends, _ = self._words(texts)
         ids, stops = self._ids_of(words)
-        return ids, np.concatenate([[0], stops])[pieces.offsets.to_numpy()[1:]]
+        return ids, np.concatenate([[0], stops])[ends]
+
+    def word_sizes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens and bytes of every word of the texts, and each text's end in these lists."""
+        words, ends, names = self._words(texts)
+        return self.size[words], pc.binary_length(names).to_numpy(), ends
 
 
 @lru_cache(maxsize=2)
