@@ -30,7 +30,7 @@ from gradlens.llm.tables import documents, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
-MIN_COUNT = 500            # occurrences in trusted text that give a word an entry of its own
+MIN_COUNT = 2000            # occurrences in trusted text that give a word an entry of its own
 SHARD_ENTRIES = 4_000_000  # entries of the model that a task holds, about 50 MB
 QUANTILE = 0.995           # of the trusted texts' perplexities, per language
 SHAPES = [xxhash.xxh3_64_intdigest(f"<{s}>") for s in ("small", "capital", "capitals", "digits", "signs", "start")]
@@ -103,7 +103,7 @@ def _smoothed(counts: DataFrame, shorter: DataFrame, name: str) -> tuple[DataFra
     contexts = stored(counts.groupBy("middle", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight")),
                       f"quality-contexts-{name}")
     grams = counts.join(contexts.drop("middle"), "context").join(shorter, "rest").select(
-        "lang", "middle", "gram", ((n - F.col("cut")) / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
+        "lang", "middle", "gram", "n", ((n - F.col("cut")) / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
     return stored(grams, f"quality-grams-{name}"), contexts
 
 
@@ -140,7 +140,8 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, DataFrame]:
     entry = lambda df, key, value: df.select("middle", F.col(key).alias("key"), F.log(value).cast("float").alias("value"))
     model = entry(one.withColumn("middle", F.lit(None).cast("long")).withColumn("key", F.xxhash64("c")), "key", "p")
     for grams, contexts in ((grams2, contexts2), (grams3, contexts3)):
-        model = model.union(entry(grams, "gram", "p")).union(entry(contexts, "context", "weight"))
+        # What was seen once is left to the shorter form, which says nearly the same in less space.
+        model = model.union(entry(grams.filter("n > 1"), "gram", "p")).union(entry(contexts, "context", "weight"))
     return vocabulary, stored(model, "quality-model")
 
 
