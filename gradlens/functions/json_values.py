@@ -29,13 +29,19 @@ def parse_element(body) -> Column:
     """The single JSON value of ``body`` as VARIANT; SQL null when the text is not exactly one
     valid JSON value (surrounding white space allowed, trailing data rejected).
 
-    The text is parsed once inside brackets; only an array of exactly one element is accepted,
-    which rejects a value followed by more data.
+    The text is parsed once inside brackets, followed by its own hash. Only an array of exactly two
+    elements that ends in that hash is accepted: a parser that stops after the first complete value
+    never gets to the hash, and no text can hold its own.
     """
-    arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]"))), "$", "array<variant>")
-    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("variant").alias("v"))
-    return F.aggregate(arr, start, lambda acc, x: F.struct((acc["n"] + 1).alias("n"), x.alias("v")),
-                       lambda acc: F.when(acc["n"] == 1, acc["v"]))
+    text = _c(body)
+    seal = F.sha2(text, 256)
+    arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))), "$", "array<variant>")
+    nothing = F.lit(None).cast("variant")
+    start = F.struct(F.lit(0).alias("n"), nothing.alias("v"), nothing.alias("last"))
+    return F.aggregate(
+        arr, start,
+        lambda acc, x: F.struct((acc["n"] + 1).alias("n"), F.when(acc["n"] == 0, x).otherwise(acc["v"]).alias("v"), x.alias("last")),
+        lambda acc: F.when((acc["n"] == 2) & (F.try_variant_get(acc["last"], "$", "string") == seal), acc["v"]))
 
 
 def variant_type(v: Column) -> Column:

@@ -15,10 +15,11 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u200
                "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _WS_RUN = r"(?U)\s+"
 
-# A decimal number as a general-purpose float parser reads it: optional sign, digits with single
-# underscores between them, optional fraction and exponent.
-_DIGITS = r"[0-9](?:_?[0-9])*"
-FLOAT_PATTERN = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
+# A decimal number as a general-purpose float parser reads it: optional sign, digits, optional
+# fraction and exponent. Digits may be parted by single underscores; those are checked and removed
+# first. Neither pattern repeats a group, so a text of any length is matched in constant stack.
+FLOAT_PATTERN = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?$"
+_STRAY_UNDERSCORE = r"(?:^|[^0-9])_|_(?:[^0-9]|$)"
 # Non-finite spellings a float parser accepts, lower-cased.
 _NAN_WORDS = ["nan", "+nan", "-nan"]
 _INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
@@ -62,7 +63,8 @@ def clean_float(c) -> Column:
     """
     s = strip_ws(c)
     low = F.lower(s)
-    return (F.when(s.rlike(FLOAT_PATTERN), F.replace(s, F.lit("_"), F.lit("")).try_cast("double"))
+    digits = F.replace(s, F.lit("_"), F.lit(""))
+    return (F.when(digits.rlike(FLOAT_PATTERN) & ~s.rlike(_STRAY_UNDERSCORE), digits.try_cast("double"))
             .when(low.isin(*_NAN_WORDS), F.lit(float("nan")))
             .when(low.isin(*_INF_WORDS), F.lit(float("inf")))
             .when(low.isin(*_NEG_INF_WORDS), F.lit(float("-inf"))))

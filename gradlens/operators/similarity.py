@@ -14,6 +14,7 @@ which keeps lineage short.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,8 +23,6 @@ from pyspark.sql import functions as F
 from ..functions import similarity as S
 
 MAX_BROADCAST_NAMES = 200_000
-# Labels only decrease, so propagation ends within the graph's diameter plus one round.
-MAX_COMPONENT_ROUNDS = 10_000
 
 
 def snap_to_list(inputs: DataFrame, column: str, names: DataFrame, name_column: str,
@@ -107,8 +106,7 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
     return scored.filter(F.col("score") >= t)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str,
-                         max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """name, component (smallest name reachable through ``edges`` (a, b)).
 
     Each round takes the smallest label among a node's neighbours, then jumps to the label of
@@ -122,7 +120,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str,
     both = spark.read.parquet(f"{work_dir}/edges")
     nodes.select("name", F.col("name").alias("label")).distinct().write.mode("overwrite").parquet(f"{work_dir}/r0")
     labels = spark.read.parquet(f"{work_dir}/r0")
-    for r in range(1, max_rounds + 1):
+    for r in count(1):  # labels only decrease, so this ends
         proposals = (both.join(labels.withColumnRenamed("name", "a"), "a")
                      .groupBy(F.col("b").alias("name")).agg(F.min("label").alias("cand")))
         stepped = (labels.join(proposals, "name", "left")
@@ -137,4 +135,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str,
         labels = written.select("name", "label")
         if not written.filter("moved").limit(1).count():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

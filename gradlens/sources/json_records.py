@@ -129,7 +129,8 @@ def read_export_files(spark: SparkSession, paths: list[str], layout: str = "line
     ``layout="lines"``: one JSON value per line (the scalable layout; files split across tasks).
     ``layout="array"``: each file holds one JSON array; its elements become rows. A file whose
     root is not an array raises, or yields no rows when ``tolerant``; missing paths raise, or are
-    skipped when ``tolerant``. Element text is re-serialised compact JSON for array files.
+    skipped when ``tolerant``. An array too large to parse in one piece always raises; write such
+    exports as lines. ``source_file`` is the full path. Element text is re-serialised compact JSON for array files.
     """
     apply_required_conf(spark)
     existing = [p for p in paths if path_exists(spark, p)]
@@ -137,13 +138,16 @@ def read_export_files(spark: SparkSession, paths: list[str], layout: str = "line
         raise FileNotFoundError(f"missing export files: {sorted(set(paths) - set(existing))}")
     if not existing:
         return spark.createDataFrame([], "source_file string, pos bigint, body string")
-    fname = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
     if layout == "lines":
         return _numbered_lines(spark, existing)
     if layout != "array":
         raise ValueError("layout must be 'lines' or 'array'")
-    files = spark.read.text(existing, wholetext=True).select(fname.alias("source_file"), F.col("value").alias("text"))
-    parsed = files.select("source_file", F.try_parse_json("text").alias("doc"))
+    files = spark.read.text(existing, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("text"))
+    # A valid array can still be too large for one VARIANT value. Such a file must not pass for an empty
+    # one: the built-in check of the text tells it from a broken file, and parsing it then raises.
+    doc = F.try_parse_json("text")
+    valid = F.json_array_length("text").isNotNull()
+    parsed = files.select("source_file", F.when(doc.isNull() & valid, F.parse_json("text")).otherwise(doc).alias("doc"))
     is_array = F.coalesce(F.schema_of_variant("doc").startswith("ARRAY"), F.lit(False))
     if not tolerant:
         bad = parsed.filter(~is_array).select("source_file").limit(1).collect()
@@ -163,7 +167,7 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     row per split ordered by the split's start offset, give each split's starting position.
     """
     lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_name").alias("source_file"),
+             .select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.file_block_start").alias("block"), "value")
              .filter(F.trim("value") != "")
              .withColumn("_id", F.monotonically_increasing_id()))

@@ -18,7 +18,7 @@ from ..schema import PAGE_RECORD_FIELDS, RESULT_SITE
 
 def _rows_with_cells(html: Column, min_cells: int) -> Column:
     """array<struct<html, cells>> of the page's rows that have at least ``min_cells`` cells."""
-    rows = F.transform(split_elements(html, "tr"), lambda r: F.struct(r.alias("html"),
+    rows = F.transform(split_elements(html, "tr", tables=1), lambda r: F.struct(r.alias("html"),
                                                                       split_elements(r, "td").alias("cells")))
     return F.filter(rows, lambda r: F.size(r["cells"]) >= min_cells)
 
@@ -102,7 +102,7 @@ def page_records_v1(pages: DataFrame) -> DataFrame:
     def cell(i):
         return fragment_text(F.col("cells")[i], "")
     split = X.split_program_degree(cell(1))
-    href = F.regexp_extract(F.col("cells")[4], r"""(?is)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)')""", 1)
+    href = first_href(F.col("cells")[4])
     has_link = F.col("cells")[4].rlike(r"(?i)<a\b")
     staged = exploded.select("crawl_id", "page_no", "row_no", cell(0).alias("c1"), split.alias("split"),
                              cell(2).alias("c3"), cell(3).alias("c4"), has_link.alias("has_link"), href.alias("href"))
