@@ -49,8 +49,8 @@ def page_rows(pages: DataFrame) -> DataFrame:
 def pick_cells(rows: DataFrame) -> DataFrame:
     """Adds date_cell, status_cell, comments_cell, university, program, overview_url."""
     t = F.col("texts")
-    staged = rows.select("*", _first_match(t, X.MONTH_CELL_PATTERN).alias("date_cell"),
-                         _first_match(t, X.STATUS_CELL_PATTERN).alias("status_cell"))
+    staged = rows.select("*", _first_match(t, X.whole_words(X.MONTHS, any_case=False)).alias("date_cell"),
+                         _first_match(t, X.whole_words(X.DECISION_CELL)).alias("status_cell"))
     href = first_href(F.col("row_html"), "/result/")
     return staged.select(
         "*", _longest_leftover(t, F.col("date_cell"), F.col("status_cell")).alias("comments_cell"),

@@ -1,4 +1,4 @@
-"""Native page parsing and crawl cuts against a stdlib-HTML-parser DOM walk and a page loop."""
+"""Page parsing against hand-written rows and a DOM, and crawl cuts against a page loop."""
 
 import duckdb
 import pytest
@@ -16,34 +16,78 @@ def _pages(folder):
     return {(c, p): h for c, p, h in rows}
 
 
+# Made-up listing rows. Each comes with its program, university, comments, date, link, decision, decision date,
+# season, citizenship, GRE total, verbal, writing, degree and grade.
+SITE = "https://survey.example.org"
+ROWS = [
+    ("<td>Oak University</td><td><b>Computer Science</b><i>PhD</i></td><td>March 5, 2026</td>"
+     "<td>Accepted on 4 Mar</td><td>Fall 2026, International, GPA 3.90, GRE 330</td><td><a href='/result/7?a=1&amp;b=2'>see</a></td>",
+     ("Computer Science PhD", "Oak University", "Fall 2026, International, GPA 3.90, GRE 330", "March 5, 2026",
+      SITE + "/result/7?a=1&b=2", "Accepted", "4 Mar", "Fall", "International", "330", "", "", "PhD", "3.90")),
+    ("<td>&Eacute;cole  Nord</td><td>Law</td><td>march 1</td><td>Wait listed</td>",
+     ("Law", "\u00c9cole Nord", "Wait listed", "", "", "", "", "", "", "", "", "", "", "")),
+    ("<td>Elm</td><td>Art (MA)</td><td></td><td>waitlist  via e-mail</td><td><a href=\"/other/1\">x</a></td>",
+     ("Art (MA)", "Elm", "x", "", "", "Wait listed", "", "", "", "", "", "", "Masters", "")),
+    ("<td>Ash</td><td>Music</td><td><table><tr><td>May 2, 2026</td></tr></table></td>",
+     ("Music", "Ash", "", "May 2, 2026", "", "", "", "", "", "", "", "", "", "")),
+]
+OLD_ROWS = [
+    ("<td>Oak <b>U</b>ni</td><td>Computer Science (MS)</td><td>May 2</td><td>Accepted</td><td><a href='/r?x=1&amp;y=2'>x</a></td>",
+     ("Computer Science, Oak Uni ", "May 2", SITE + "/r?x=1&y=2", "Accepted"), ("Computer Science", "MS")),
+    ("<td>Elm</td><td> Art (a) (b)</td><td></td><td>?</td><td>none</td>", ("Art, Elm ", "", "", "?"), ("Art", "a")),
+]
+
+
+def _listing(spark, folder, rows):
+    html = "<table>" + "".join(f"<tr>{r}</tr>" for r in ["<td>too</td><td>short</td>", *rows]) + "</table>"
+    spark.createDataFrame([(1, 1, html), (1, 2, None), (1, 3, "no table")], "crawl_id long, page_no int, html string"
+                          ).write.parquet(str(folder / "result_pages.parquet"))
+    return str(folder)
+
+
+def test_rules_of_listing_rows(spark, tmp_path):
+    d = _listing(spark, tmp_path, [r for r, _ in ROWS])
+    got = C.page_records(spark, d).select("crawl_id", "page_no", "row_no", "program", "university", "comments", "date_added",
+                                          "overview_url", "applicant_status", "status_date", "start_term", "citizenship",
+                                          "gre_general", "gre_verbal", "gre_aw", "degree_level", "gpa")
+    assert_same(got, [(1, 1, i, *want) for i, (_, want) in enumerate(ROWS, 1)])
+    assert_same(C.pick_cells(spark, d), [(1, 1, 1, "March 5, 2026", "Accepted on 4 Mar", ROWS[0][1][2]), (1, 1, 2, "", "", "Wait listed"),
+                                         (1, 1, 3, "", "waitlist via e-mail", "x"), (1, 1, 4, "May 2, 2026", "", "")])
+    assert_same(C.extract_status(spark, d), [(1, 1, i, *want[5:7]) for i, (_, want) in enumerate(ROWS, 1)])
+
+
+def test_rules_of_older_listing_rows(spark, tmp_path):
+    d = _listing(spark, tmp_path, [r for r, *_ in OLD_ROWS])
+    assert_same(C.page_records_v1(spark, d), [
+        (1, 1, i, program, "", f"Added on {date}", url, status, "Fall 2024", "", "", degree)
+        for i, (_, (program, date, url, status), (_, degree)) in enumerate(OLD_ROWS, 1)])
+    assert_same(C.split_program_degree(spark, d), [(1, 1, i, *split) for i, (*_, split) in enumerate(OLD_ROWS, 1)])
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def case(request):
+def case(request, spark):
+    """Folder, pages, and each page's records (None for pages that were not fetched)."""
     pages = _pages(request.param)
-    parsed = {k: (pyhtml.page_records(h) if h is not None else None) for k, h in pages.items()}
+    parsed = {k: (None if h is None else []) for k, h in pages.items()}
+    for r in C.page_records(spark, data_dir(request.param)).orderBy("crawl_id", "page_no", "row_no").collect():
+        parsed[(r["crawl_id"], r["page_no"])].append(r.asDict())
     return request.param, pages, parsed
 
 
-def test_page_records(spark, case):
-    folder, pages, parsed = case
-    exp = [(c, p, i, *[r[f] for f in PAGE_RECORD_FIELDS])
-           for (c, p), recs in parsed.items() if recs for i, r in enumerate(recs, 1)]
-    assert_same(C.page_records(spark, data_dir(folder)), exp)
-
-
-def test_v1_and_split(spark, case):
-    folder, pages, _ = case
-    v1 = {k: pyhtml.page_records_v1(h) for k, h in pages.items() if h is not None}
-    exp = [(c, p, i, r["program"], r["comments"], r["date_added"], r["url"], r["status"], r["term"],
-            r["US/International"], r["GPA"], r["Degree"]) for (c, p), rs in v1.items() for i, r in enumerate(rs, 1)]
-    assert_same(C.page_records_v1(spark, data_dir(folder)), exp)
-    assert_same(C.split_program_degree(spark, data_dir(folder)),
-                [(c, p, i, r["program_name"], r["degree"]) for (c, p), rs in v1.items() for i, r in enumerate(rs, 1)])
+def test_rows_of_every_page(spark, case):
+    """Every row with four cells is found, with the texts of its first two cells."""
+    _, pages, parsed = case
+    for key, html in pages.items():
+        if html is not None:
+            cells = [[n for n in tr.iter() if n.tag == "td"] for tr in pyhtml.parse(html).iter() if tr.tag == "tr"]
+            want = [tuple(pyhtml.cell_text(td, " ") for td in tds[:2]) for tds in cells if len(tds) >= 4]
+            assert [(r["university"], r["program"]) for r in parsed[key]] == want
 
 
 def test_crawl_cuts_and_dedupe(spark, case, tmp_path):
-    folder, pages, _ = case
+    folder, _, parsed = case
     d = data_dir(folder)
-    stall, empty_at, empties, kept = pyhtml.run_crawls(pages)
+    stall, empty_at, empties, kept = pyhtml.run_crawls(parsed)
     assert_same(C.crawl_stall(spark, d), [(c, s) for c, s in stall.items()])
     assert_same(C.crawl_empty(spark, d), [(c, empty_at[c], empties[c]) for c in stall])
     out = C.crawl_pages_to_records(spark, d, str(tmp_path / "crawl"))
@@ -66,7 +110,7 @@ def test_dedupe_crawl(spark, case):
 
 def test_crawl_quality_report(spark, case, tmp_path):
     folder, pages, parsed = case
-    stall, empty_at, empties, kept = pyhtml.run_crawls(pages)
+    stall, empty_at, empties, kept = pyhtml.run_crawls(parsed)
     exp = []
     for c in stall:
         mine = {p: v for (cc, p), v in parsed.items() if cc == c}
@@ -77,27 +121,12 @@ def test_crawl_quality_report(spark, case, tmp_path):
     assert_same(C.crawl_quality_report(spark, data_dir(folder), str(tmp_path / "q")), exp)
 
 
-def test_pick_cells_and_status(spark, case):
-    folder, pages, parsed = case
-    d = data_dir(folder)
-    got = {(r[0], r[1], r[2]): r for r in C.pick_cells(spark, d).collect()}
-    status = {(r[0], r[1], r[2]): (r[3], r[4]) for r in C.extract_status(spark, d).collect()}
-    n = 0
-    for (c, p), recs in parsed.items():
-        for i, r in enumerate(recs or [], 1):
-            g = got[(c, p, i)]
-            assert (g["date_cell"], g["status_cell"], g["comments_cell"]) == (r["date_added"], r["status_cell"], r["comments"])
-            assert status[(c, p, i)] == (r["applicant_status"], r["status_date"])
-            n += 1
-    assert n == len(got)
-
-
 def test_crawl_v1_json_text(spark, case, tmp_path):
     import json
-    folder, pages, _ = case
+    folder = case[0]
     rows = C.crawl_v1_to_json(spark, data_dir(folder), str(tmp_path / "v1")).collect()
-    exp = {(c, p, i): r for (c, p), h in pages.items() if h is not None
-           for i, r in enumerate(pyhtml.page_records_v1(h), 1)}
+    exp = {tuple(r[:3]): dict(zip(["program", "comments", "date_added", "url", "status", "term", "US/International", "GPA",
+                                   "Degree"], r[3:])) for r in C.page_records_v1(spark, data_dir(folder)).collect()}
     assert len(rows) == len(exp)
     for r in rows:
         text = r["record_json"]

@@ -18,16 +18,52 @@ def _table(folder, name, cols):
         f"SELECT {cols} FROM read_parquet('{data_dir(folder)}/{name}.parquet')").fetchall()
 
 
+# Made-up comments: start term with year, citizenship, grade, GRE total, verbal and writing.
+COMMENTS = [
+    (None, "", "", "", "", "", ""),
+    ("", "", "", "", "", "", ""),
+    ("starting FALL  2026, GPA: 3.85", "Fall 2026", "", "3.85", "", "", ""),
+    ("Fall 1999 or spring 2027", "Spring 2027", "", "", "", "", ""),
+    ("Fallen 2026, Fall 20261", "", "", "", "", "", ""),
+    ("U.S. degree, gpa 3.855", "", "American", "", "", "", ""),
+    ("Domestic but international record", "", "International", "", "", "", ""),
+    ("US citizen; GPA::  4.0", "", "American", "4.0", "", "", ""),
+    ("another round, GPA 5.1", "", "Other", "", "", "", ""),
+    ("GRE: 328, V 165, AW 4.5", "", "", "", "328", "165", "4.5"),
+    ("GRE 250 Verbal: 170 Writing 5", "", "", "", "250", "170", "5"),
+    ("GRE 170 then 341 and 340", "", "", "", "340", "", ""),
+    ("V 250, V 155 and AW 4.25", "", "", "", "", "155", "4"),
+    ("scored 162V with 3.5AW", "", "", "", "", "162", "3.5"),
+    ("259 260 V", "", "", "", "260", "", ""),
+    ("GRE 3280, AW 7", "", "", "", "", "", ""),
+]
+PROGRAMS = [
+    (None, ""), ("History", ""), ("Physics PhD", "PhD"), ("Doctoral studies, Masters", "PhD"), ("Biology (Ph.D.)", "PhD"),
+    ("Law (PhDs)", "PhD"), ("Law (PhDs in law and economics)", ""), ("Computer Science (MS)", "Masters"),
+    ("M.A. English", "Masters"), ("MEng", "Masters"), ("Mastering Arts", ""), ("Data Systems", ""),
+]
+
+
+def test_extraction_from_comments(spark, tmp_path):
+    spark.createDataFrame([(i, c[0], None) for i, c in enumerate(COMMENTS)], "p_id long, comments string, program string"
+                          ).write.parquet(str(tmp_path / "applicants.parquet"))
+    d = str(tmp_path)
+    assert_same(R.extract_term(spark, d), [(i, c[1].split(" ")[0], c[1]) for i, c in enumerate(COMMENTS)])
+    assert_same(R.extract_citizenship(spark, d), [(i, c[2]) for i, c in enumerate(COMMENTS)])
+    assert_same(R.extract_gpa(spark, d), [(i, c[3]) for i, c in enumerate(COMMENTS)])
+    assert_same(R.extract_gre(spark, d), [(i, *c[4:]) for i, c in enumerate(COMMENTS)])
+
+
+def test_degree_of_program(spark, tmp_path):
+    spark.createDataFrame([(i, None, p[0]) for i, p in enumerate(PROGRAMS)], "p_id long, comments string, program string"
+                          ).write.parquet(str(tmp_path / "applicants.parquet"))
+    assert_same(R.extract_degree(spark, str(tmp_path)), [(i, p[1]) for i, p in enumerate(PROGRAMS)])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_comment_extraction(spark, folder):
-    d = data_dir(folder)
-    src = _table(folder, "applicants", "p_id, comments, program")
-    assert_same(R.extract_term(spark, d), [(p, *pyref.term(c)) for p, c, _ in src])
-    assert_same(R.extract_citizenship(spark, d), [(p, pyref.citizenship(c)) for p, c, _ in src])
-    assert_same(R.extract_gpa(spark, d), [(p, pyref.gpa(c)) for p, c, _ in src])
-    assert_same(R.extract_gre(spark, d), [(p, *pyref.gre(c)) for p, c, _ in src])
-    assert_same(R.extract_degree(spark, d), [(p, pyref.degree(g)) for p, _, g in src])
-    assert_same(R.collapse_ws(spark, d), [(p, pyref.collapse(c)) for p, c, _ in src])
+def test_collapse_white_space(spark, folder):
+    src = _table(folder, "applicants", "p_id, comments")
+    assert_same(R.collapse_ws(spark, data_dir(folder)), [(p, pyref.collapse(c)) for p, c in src])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
