@@ -2,15 +2,15 @@
 
 First-wins is a grouped minimum over an ordering struct, not a window: the aggregation combines
 partially on the map side, so a key holding a large share of the rows never lands whole in one
-task. Insert-if-absent is an anti-join against the keys found in the target's bucketed key
-index; the target table only ever gets new files.
+task. Insert-if-absent is an anti-join against the target's keys; the target only ever gets new files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,107 +32,58 @@ def first_wins(df: DataFrame, key: str, order: Sequence[str], keep: Sequence[str
 
 
 class AppendTable:
-    """A Parquet table made of a read-only base and appended loads under ``root``.
+    """A Parquet table made of a read-only base and of loads appended under ``root``.
 
-    Each load writes its rows into its own folder ``root/parts/load=<id>``; rows already stored
-    are never rewritten. ``root/meta`` keeps the largest surrogate key handed out so that new
-    keys stay unique without scanning the table. ``root/key_index`` holds (bucket, key, load) of
-    every stored row, partitioned by a hash bucket of the key: a load checks only the buckets its
-    candidates fall into, so its cost follows the size of the load, not of the table.
+    A load writes its rows into a folder of its own and then one line into ``root/loads`` that names
+    the folder. Only folders named there belong to the table: a load that was cut off leaves no rows
+    behind and can run again, and stored rows are never rewritten. The line also holds the largest
+    surrogate key handed out so far, so new keys need no scan of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: Sequence[str] = (),
-                 key: str = "url", buckets: int | None = None):
-        self.spark, self.root, self.schema, self.base = spark, root, schema, list(base)
-        self.key, self._buckets = key, buckets
-        self.parts = f"{root.rstrip('/')}/parts"
-        self.meta = f"{root.rstrip('/')}/meta"
-        self.index = f"{root.rstrip('/')}/key_index"
-        self.index_meta = f"{root.rstrip('/')}/key_index_meta"
-
-    @property
-    def buckets(self) -> int:
-        """Bucket count of the key index: fixed when the index is built and kept with the table;
-        by default twice the session's task slots, between 16 and 4096."""
-        if self._buckets is None:
-            if path_exists(self.spark, self.index_meta):
-                self._buckets = int(self.spark.read.json(self.index_meta).first()["buckets"])
-            else:
-                self._buckets = min(4096, max(16, 2 * self.spark.sparkContext.defaultParallelism))
-        return self._buckets
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
-
-    def create_if_missing(self) -> None:
-        if not path_exists(self.spark, self.parts):
-            (self.spark.createDataFrame([], self.schema).withColumn("load", F.lit("0"))
-             .write.partitionBy("load").mode("overwrite").parquet(self.parts))
-
-    def _read_parts(self) -> DataFrame:
-        schema = T.StructType(self.schema.fields + [T.StructField("load", T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.parts).parquet(self.parts)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: Sequence[str] = (), key: str = "url"):
+        self.spark, self.root, self.schema, self.base, self.key = spark, root.rstrip("/"), schema, list(base), key
+        self.log = f"{self.root}/loads"
+
+    def _loads(self) -> dict[str, Row]:
+        """The finished loads by their names: one short line each."""
+        if not path_exists(self.spark, self.log):
+            return {}
+        lines = self.spark.read.schema("load string, folder string, max_key long").json(self.log)
+        return {line["load"]: line for line in lines.collect()}
 
     def read(self, exclude_load: str | None = None) -> DataFrame:
         """The whole table; ``exclude_load`` leaves out one load (used when a load is redone)."""
-        self.create_if_missing()
-        parts = self._read_parts()
-        if exclude_load is not None:
-            parts = parts.filter(F.col("load") != exclude_load)
-        parts = parts.drop("load")
-        if not self.base:
-            return parts
-        return self.spark.read.schema(self.schema).parquet(*self.base).unionByName(parts)
-
-    def _ensure_index(self) -> None:
-        if path_exists(self.spark, f"{self.index}/_SUCCESS"):
-            return
-        self.create_if_missing()
-        stored = self._read_parts().select(self.key, "load")
-        if self.base:
-            stored = (self.spark.read.schema(self.schema).parquet(*self.base)
-                      .select(self.key, F.lit("base").alias("load")).unionByName(stored))
-        self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite") \
-            .json(self.index_meta)
-        (stored.filter(F.col(self.key).isNotNull()).select(self.bucket(), self.key, "load")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.index))
+        folders = [line["folder"] for load, line in self._loads().items() if load != exclude_load]
+        if not self.base and not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self.base, *folders)
 
     def existing_keys(self, candidates: DataFrame, exclude_load: str | None = None) -> DataFrame:
-        """Distinct keys of ``candidates`` that are already stored (outside ``exclude_load``)."""
-        self._ensure_index()
-        # At most ``buckets`` small integers: the buckets the candidates fall into.
-        touched = [r[0] for r in candidates.select(self.bucket()).distinct().collect()]
-        idx = self.spark.read.parquet(self.index).filter(F.col("bucket").isin(touched))
-        if exclude_load is not None:
-            idx = idx.filter(F.col("load") != exclude_load)
-        return idx.select(self.key).join(candidates.select(self.key), self.key, "left_semi").distinct()
+        """Distinct keys of ``candidates`` that are stored already. Of the table only the key column is
+        read, and a small load needs no shuffle of it."""
+        stored = self.read(exclude_load).select(self.key)
+        return stored.join(candidates.select(self.key), self.key, "left_semi").distinct()
 
     def absent(self, candidates: DataFrame, exclude_load: str | None = None) -> DataFrame:
         """Candidates whose key is not stored yet."""
         return candidates.join(self.existing_keys(candidates, exclude_load), self.key, "left_anti")
 
-    def _max_key(self, key: str) -> int:
-        if path_exists(self.spark, self.meta):
-            return int(self.spark.read.json(self.meta).first()["max_key"])
-        row = self.read().agg(F.max(key)).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
     def append(self, rows: DataFrame, load_id: str, key: str | None = None) -> DataFrame:
-        """Append ``rows`` as load ``load_id`` (surrogate ``key`` assigned when given) and return
-        the rows of that load as stored."""
-        self.create_if_missing()
-        self._ensure_index()
-        start = self._max_key(key) + 1 if key else 0
-        if key:
-            rows = rows.withColumn(key, F.monotonically_increasing_id() + F.lit(start))
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        target = f"{self.parts}/load={load_id}"
-        out.write.mode("overwrite").parquet(target)
-        written = self.spark.read.schema(self.schema).parquet(target)
-        (written.filter(F.col(self.key).isNotNull()).select(self.bucket(), self.key, F.lit(load_id).alias("load"))
-         .write.mode("append").partitionBy("bucket").parquet(self.index))
-        if key:
-            top = written.agg(F.max(key)).first()[0]
-            top = max(start - 1, int(top)) if top is not None else start - 1
-            self.spark.createDataFrame([(top,)], "max_key long").coalesce(1).write.mode("overwrite").json(self.meta)
-        return written
+        """Append ``rows`` as load ``load_id`` (surrogate ``key`` assigned when given) and return the
+        rows of that load as stored. A load that is finished already stays as it is."""
+        loads = self._loads()
+        if load_id not in loads:
+            top = None
+            if key:
+                top = max((line["max_key"] for line in loads.values() if line["max_key"] is not None), default=None)
+                if top is None:
+                    top = self.read().agg(F.max(key)).first()[0] or 0
+                rows = rows.withColumn(key, F.monotonically_increasing_id() + F.lit(top + 1))
+            folder = f"{self.root}/parts/{load_id}-{uuid.uuid4().hex[:8]}"
+            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(folder)
+            if key:
+                top = max(top, self.spark.read.schema(self.schema).parquet(folder).agg(F.max(key)).first()[0] or 0)
+            line = self.spark.createDataFrame([(load_id, folder, top)], "load string, folder string, max_key long")
+            line.coalesce(1).write.mode("append").json(self.log)
+            loads = self._loads()
+        return self.spark.read.schema(self.schema).parquet(loads[load_id]["folder"])

@@ -8,6 +8,7 @@ first-wins by url (task order, then key, then position) when their url is not ye
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,13 @@ class WorkerState:
                 return versions.filter(F.col("v") == top).drop("v")
         return read_table(self.spark, self.data_dir, "ingestion_watermarks").select(*WATERMARKS.fieldNames())
 
+    def next_version(self) -> int:
+        """The version that follows the stored watermark tables, 0 if there is none."""
+        if not path_exists(self.spark, self.watermark_dir):
+            return 0
+        top = self.spark.read.schema("source string, v bigint").parquet(self.watermark_dir).agg(F.max("v")).first()[0]
+        return 0 if top is None else top + 1
+
     def write_watermarks(self, table: DataFrame, version: int) -> None:
         table.select(*WATERMARKS.fieldNames()).write.mode("overwrite").parquet(f"{self.watermark_dir}/v={version}")
 
@@ -129,11 +137,13 @@ def pull_tasks(rows: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest each worker pull in order behind the stored watermark; one report row per pull."""
+    """Ingest each worker pull in order behind the stored watermark; one report row per pull.
+
+    A later run with the same ``root`` goes on from the watermarks and rows that the last one stored."""
     apply_required_conf(spark)
     state = WorkerState(spark, data_dir, root or scratch_dir(spark, "ingest"))
     tasks = pull_tasks(read_table(spark, data_dir, "scraped_rows"))
-    report = apply_scrape_tasks(state, tasks, batch=0, load_id="ingest-0")
+    report = apply_scrape_tasks(state, tasks, batch=state.next_version(), load_id=f"ingest-{uuid.uuid4().hex[:12]}")
     return report.select("pull_id", "since", "fetched", "inserted", "dead_lettered", "watermark_after")
 
 

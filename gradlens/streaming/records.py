@@ -66,7 +66,7 @@ def load_batch(spark: SparkSession, data_dir: str, root: str, raw: DataFrame, ba
     if not touched:
         return
 
-    # Urls already in applicants, looked up in the touched buckets of the stored table's key index.
+    # Urls already in applicants.
     stored = applicants_table(spark, data_dir, f"{root}/applicants")
     in_base = stored.existing_keys(cands).withColumn("in_base", F.lit(True))
     fresh = (cands.join(in_base, "url", "left").withColumn("in_base", F.coalesce("in_base", F.lit(False)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json_values as J
 from ..session import apply_required_conf, scratch_dir
+from ..sources.fs import path_exists
 from ..sources.tables import read_table
 
 SCRAPE = "scrape_new_data"
@@ -28,25 +29,36 @@ def envelope(kind: Column, payload: Column, ts: Column | None = None) -> Column:
     return F.to_json(body)
 
 
-def publish_scrape_tasks(rows: DataFrame, task_dir: str | None = None) -> DataFrame:
-    """One scrape task per distinct pull_id: (pull_id, body). When ``task_dir`` is given the
-    envelopes are appended there as JSON lines for the worker to read."""
+def publish_scrape_tasks(rows: DataFrame, task_dir: str) -> None:
+    """Append a scrape task for every pull_id that has none yet to ``task_dir``, where the worker reads
+    them: msg_id (ascending with pull_id, after all earlier ones), enqueued_at, body."""
+    spark, last = rows.sparkSession, 0
     pulls = rows.select("pull_id").distinct()
-    payload = F.parse_json(F.to_json(F.struct(F.col("pull_id"))))
-    out = pulls.select("pull_id", envelope(F.lit(SCRAPE), payload).alias("body"))
-    if task_dir:
-        out.select(F.col("body").alias("value")).write.mode("append").text(task_dir)
-    return out
+    if path_exists(spark, task_dir):
+        earlier = published_tasks(spark, task_dir)
+        last = earlier.agg(F.max("msg_id")).first()[0] or 0
+        known = earlier.select(F.col("pull_id").alias("known"))
+        pulls = pulls.join(known, F.col("pull_id").eqNullSafe(F.col("known")), "left_anti")
+    payload = F.parse_json(F.to_json(F.struct("pull_id")))
+    (pulls.orderBy("pull_id")
+     .select((F.monotonically_increasing_id() + last + 1).alias("msg_id"),
+             F.current_timestamp().cast("timestamp_ntz").alias("enqueued_at"),
+             envelope(F.lit(SCRAPE), payload).alias("body"))
+     .write.mode("append").parquet(task_dir))
+
+
+def published_tasks(spark: SparkSession, task_dir: str) -> DataFrame:
+    """The tasks in ``task_dir`` with the pull that each asks for."""
+    tasks = spark.read.schema("msg_id bigint, enqueued_at timestamp_ntz, body string").parquet(task_dir)
+    return tasks.withColumn("pull_id", F.get_json_object("body", "$.payload.pull_id").cast("bigint"))
 
 
 def task_envelope(spark: SparkSession, data_dir: str, task_dir: str | None = None) -> DataFrame:
-    """Publish one scrape task envelope per worker pull; returns the bodies written."""
+    """Publish one scrape task per worker pull; returns the pulls with their task bodies."""
     apply_required_conf(spark)
     path = task_dir or scratch_dir(spark, "task-source")
     publish_scrape_tasks(read_table(spark, data_dir, "scraped_rows"), path)
-    back = spark.read.text(path)
-    return back.select(F.get_json_object("value", "$.payload.pull_id").cast("bigint").alias("pull_id"),
-                       F.col("value").alias("body"))
+    return published_tasks(spark, path).select("pull_id", "body")
 
 
 def validate(messages: DataFrame) -> DataFrame:

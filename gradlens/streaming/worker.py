@@ -28,13 +28,14 @@ SUMMARY_COLUMNS = ["q1_fall_2026_count", "q2_pct_international", "q3_avg_gpa", "
                    "q9_top_univ_phd_cs_accepted_2026_raw", "q10a_top_programs", "q10b_avg_gpa_international"]
 
 
-def message_stream(spark: SparkSession, messages_path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Task messages (msg_id, enqueued_at, body) as a file stream, one file per micro-batch.
+def message_stream(spark: SparkSession, messages_path: str) -> DataFrame:
+    """Task messages (msg_id, enqueued_at, body) as a file stream. All waiting files form one
+    micro-batch, so that their messages are applied in msg_id order however the files arrived.
 
     ``messages_path`` is a folder that message files arrive in, or a single Parquet file.
     """
     schema = spark.read.parquet(messages_path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
     if is_directory(spark, messages_path):
         return reader.parquet(messages_path)
     folder, name = messages_path.rstrip("/").rsplit("/", 1)

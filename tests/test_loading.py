@@ -230,3 +230,28 @@ def test_json_lines_positions_across_splits(spark, tmp_path):
         mine = sorted((r["pos"], json.loads(r["body"])["i"]) for r in rows if r["source_file"] == f)
         assert [p for p, _ in mine] == list(range(len(expected)))
         assert [i for _, i in mine] == expected
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_load_that_was_cut_off_runs_again(spark, tmp_path, monkeypatch, writes):
+    """Stop the load after each of its writes; the next run stores every url and p_id once."""
+    from pyspark.sql.readwriter import DataFrameWriter
+    d, root, done = data_dir("sf0.01"), str(tmp_path / "table"), []
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            write(*args, **kwargs)
+            done.append(1)
+            if len(done) == writes:
+                raise KeyboardInterrupt
+        return run
+
+    with monkeypatch.context() as m:
+        for name in ("parquet", "json"):
+            m.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
+        with pytest.raises(KeyboardInterrupt):
+            L.batch_load(spark, d, root)
+    table = L.batch_load(spark, d, root)
+    rows = table.select("p_id", "url").collect()
+    assert len({r["url"] for r in rows}) == len({r["p_id"] for r in rows}) == len(rows)
+    assert_same(table.select("url"), [tuple(r) for r in L.batch_load(spark, d, str(tmp_path / "whole")).select("url").collect()])

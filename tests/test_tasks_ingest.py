@@ -173,3 +173,43 @@ def test_task_envelope(spark, tmp_path):
         assert set(body) == {"kind", "ts", "payload"}
         assert body["kind"] == "scrape_new_data" and body["payload"] == {"pull_id": r["pull_id"]}
         assert datetime.fromisoformat(body["ts"]).utcoffset() is not None
+    again = T.task_envelope(spark, d, str(tmp_path / "tasks"))
+    assert_same(again, [tuple(r) for r in rows])
+
+
+def test_worker_reads_published_tasks(spark, tmp_path):
+    d, root = data_dir("sf0.01"), str(tmp_path / "worker")
+    pulls = sorted({p for (p,) in _q("sf0.01", "SELECT DISTINCT pull_id FROM T(scraped_rows)T")})
+    _, inserted, marks, _ = py_worker("sf0.01", [("applicant_data_json", None, p) for p in pulls])
+    T.task_envelope(spark, d, str(tmp_path / "tasks"))
+    state = W.run_worker(spark, d, root, str(tmp_path / "tasks"))
+    base = {u for (u,) in _q("sf0.01", "SELECT url FROM T(applicants)T")}
+    assert inserted and {r["url"] for r in state.applicants.read().select("url").collect()} == base | set(inserted)
+    assert {r["source"]: r["last_seen"] for r in state.watermarks().collect()} == marks
+
+
+def test_later_ingest_goes_on_from_stored_state(spark, tmp_path):
+    d, root = data_dir("sf0.01"), str(tmp_path / "ingest")
+    first = sorted(I.incremental_ingest(spark, d, root).collect())
+    table = I.WorkerState(spark, d, root).applicants
+    before = sorted(map(tuple, table.read().select("p_id", "url").collect()))
+    second = sorted(I.incremental_ingest(spark, d, root).collect())
+    assert second[0]["since"] == first[-1]["watermark_after"]
+    after = sorted(map(tuple, table.read().select("p_id", "url").collect()))
+    assert set(before) <= set(after) and len({u for _, u in after}) == len(after) == len({p for p, _ in after})
+
+
+def test_messages_count_in_their_own_order(spark, tmp_path):
+    """The same messages in three files, written in ascending and in descending order."""
+    d = data_dir("sf0.01")
+    messages = spark.read.parquet(f"{d}/task_messages.parquet")
+    third = messages.count() // 3 + 1
+    ids = sorted(r[0] for r in messages.select("msg_id").collect())
+    marks = []
+    for name, starts in (("up", [0, third, 2 * third]), ("down", [2 * third, third, 0])):
+        for at in starts:
+            part = ids[at:at + third]
+            messages.filter(messages.msg_id.between(part[0], part[-1])).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        state = W.run_worker(spark, d, str(tmp_path / f"{name}-root"), str(tmp_path / name))
+        marks.append({r["source"]: r["last_seen"] for r in state.watermarks().collect()})
+    assert marks[0] == marks[1]
