@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import random
@@ -37,8 +38,13 @@ def texts():
     return ODD + base + near + base[:10] + [t.upper() for t in base[10:14]]
 
 
+@functools.cache
+def tokenizer():
+    return Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json")
+
+
 def library_ids(text):
-    return Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json").encode(text or "", add_special_tokens=False).ids
+    return tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_exact_duplicates_with_a_digest_that_collides(spark, texts):
