@@ -94,10 +94,14 @@ def _smoothed(counts: DataFrame, shorter: DataFrame, name: str) -> tuple[DataFra
     n = F.col("n")
     of = lambda k: F.sum((n == k).cast("double"))
     sizes = counts.groupBy("lang").agg(*(of(k).alias(f"n{k}") for k in (1, 2, 3, 4)))
-    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
-    discounts = stored(sizes.select("lang", *(
-        F.coalesce(F.least(F.lit(k - 0.1), F.greatest(F.lit(0.1), k - (k + 1) * y * F.col(f"n{k + 1}") / F.nullif(F.col(f"n{k}"), F.lit(0.0)))),
-                   F.lit(0.5 * k)).alias(f"d{k}") for k in (1, 2, 3))), f"quality-discounts-{name}")
+    y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+
+    def discount(k: int):
+        """What a gram seen ``k`` times gives away: half its count where the counts allow no estimate."""
+        estimate = k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}")
+        return F.when(estimate.isNull(), 0.5 * k).otherwise(F.least(F.lit(k - 0.1), F.greatest(F.lit(0.1), estimate)))
+
+    discounts = stored(sizes.select("lang", *(discount(k).alias(f"d{k}") for k in (1, 2, 3))), f"quality-discounts-{name}")
     cut = F.when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))
     counts = counts.join(discounts, "lang").withColumn("cut", cut).drop("d1", "d2", "d3")
     contexts = stored(counts.groupBy("middle", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight")),
