@@ -115,10 +115,17 @@ def dead_letters(validated: DataFrame) -> DataFrame:
     return validated.select("msg_id", dropped.alias("reason"), "body").filter(F.col("reason").isNotNull())
 
 
+def iso_timestamp(text: Column) -> Column:
+    """The time that an ISO-8601 text names, with or without separators; null for anything else, such as
+    a bare year or a time without a date."""
+    spaced = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6")
+    return F.when(spaced.rlike(r"^\d{4}-\d\d-\d\d([T ].*)?$"), F.try_to_timestamp(spaced))
+
+
 def task_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and kind: valid tasks, largest enqueue lag in whole seconds, and late tasks."""
     v = validate(task_messages(spark, data_dir)).filter("valid")
-    ts = F.try_to_timestamp(F.col("ts_text"))
+    ts = iso_timestamp(F.col("ts_text"))
     lag_us = F.unix_micros(F.col("enqueued_at").cast("timestamp")) - F.unix_micros(F.col("_ts"))
     timed = v.select("kind", "enqueued_at", ts.alias("_ts")).filter(F.col("_ts").isNotNull())
     return (timed.select(F.to_date("_ts").alias("day"), "kind", lag_us.alias("lag_us"))

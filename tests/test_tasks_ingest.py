@@ -80,6 +80,13 @@ def test_task_lag(spark, folder):
     assert_same(T.task_lag(spark, data_dir(folder)), exp)
 
 
+def test_only_full_iso_times_count(spark):
+    texts = ["2026-01-01T00:00:00Z", "20260101T000000Z", "2026-01-01T01:00:00+01:00", "12:00", "2026", "soon", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    seconds = df.select("i", T.iso_timestamp(df.t).cast("long"))
+    assert_same(seconds, [(i, 1767225600 if i < 3 else None) for i in range(len(texts))])
+
+
 def py_worker(folder, tasks):
     """tasks: list of (source, since, pull_id) in order. Returns (reports, inserted, marks, changed)."""
     rows = _q(folder, "SELECT pull_id, pos, url, date_added FROM T(scraped_rows)T")
