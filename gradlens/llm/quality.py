@@ -1,14 +1,15 @@
 """Text quality by the perplexity of an n-gram model trained on trusted text.
 
 The model is an interpolated trigram model with modified Kneser-Ney smoothing, one for each language,
-over words as they are written. Words that trusted text holds less than MIN_COUNT times count as one
-of a few shapes (small, Capitalised, CAPITALS, with digits, with signs inside).
+over words as they are written. Every word that trusted text repeats has an entry of its own, whatever
+the size of the tables. The words it holds only once stand for those it does not hold: they count as
+one of a few shapes (small, Capitalised, CAPITALS, with digits, with signs inside).
 
-Counts are made in the tasks, summed over the cluster and smoothed by joins, each on its own hashed
-key. An n-gram, its contexts and its shorter forms share their middle word, so the finished model
-falls into shards by that word. Every word of a text is judged by exactly one shard, and a document's
-perplexity comes from the sums over the shards. The number of shards follows the size of the model;
-no task ever holds more than one.
+The model is kept as counts of trigrams, made in the tasks and summed over the cluster; the shorter forms
+and the probabilities are worked out where a text is judged. An n-gram, its contexts and its shorter forms share their middle
+word, so the counts fall into shards by that word. Every word of a text is judged by exactly one shard,
+and a document's perplexity comes from the sums over the shards. The number of shards follows the size
+of the model; no task ever holds more than one.
 
 Half of the trusted texts train the model. The other half gives each language its threshold, a
 quantile of their perplexities: texts above it are rejected. Languages without trusted text reject
@@ -18,6 +19,8 @@ nothing. A null language is a language of its own. Null and empty texts have per
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,9 @@ from gradlens.llm.tables import documents, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
-MIN_COUNT = 2000            # occurrences in trusted text that give a word an entry of its own
-SHARD_ENTRIES = 4_000_000  # entries of the model that a task holds, about 50 MB
-QUANTILE = 0.995           # of the trusted texts' perplexities, per language
+MIN_COUNT = 2               # occurrences in trusted text that give a word an entry of its own
+SHARD_TRIGRAMS = 3_000_000  # that a task holds, with their contexts and shorter forms about 100 MB
+QUANTILE = 0.995            # of the trusted texts' perplexities, per language
 SHAPES = [xxhash.xxh3_64_intdigest(f"<{s}>") for s in ("small", "capital", "capitals", "digits", "signs", "start")]
 
 
@@ -43,76 +46,89 @@ def _shape(word: str) -> int:
     return SHAPES[2] if len(bare) > 1 and bare.isupper() else SHAPES[0] if bare.islower() else SHAPES[1]
 
 
-def _words(batch: pa.RecordBatch, vocabulary: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a batch as hashes, salted with the language, and the text of each. Words outside
-    the sorted ``vocabulary`` become their shape."""
+class Model(NamedTuple):
+    vocabulary: np.ndarray  # sorted hashes; a word's number is its place
+    words: pa.Table         # c, p
+    langs: list[str]        # whose places ``lang`` gives
+    cuts: list[np.ndarray]  # for bigrams and trigrams: what smoothing takes from a count of 1, 2, 3 and more, per language
+    trigrams: DataFrame     # lang, a, b, c, n
+
+
+class Words(NamedTuple):
+    at: np.ndarray      # for each word of the batch: its place among the different ones
+    text: np.ndarray    # and its text
+    names: np.ndarray   # the different words; those of two languages are two
+    salts: np.ndarray   # hashes of their languages
+    hashes: np.ndarray  # of word and language
+    starts: np.ndarray  # for each text: the hash of its language
+
+
+def _words(batch: pa.RecordBatch) -> Words:
     lists = pc.utf8_split_whitespace(pc.fill_null(batch.column("text"), ""))
-    coded = lists.flatten().dictionary_encode()
-    names = coded.dictionary.to_pylist()
+    coded, langs = lists.flatten().dictionary_encode(), pc.fill_null(batch.column("lang"), "").dictionary_encode()
+    names = np.array(coded.dictionary.to_pylist(), object)
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in names], np.uint64)
-    at, text = coded.indices.to_numpy(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    salts = np.array([xxhash.xxh3_64_intdigest(s) for s in langs.dictionary.to_pylist()], np.uint64)
+    at, text = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     filled = np.array([w != "" for w in names], bool)[at]
-    at, text = at[filled], text[filled]
-    salt = np.array([xxhash.xxh3_64_intdigest(s or "") for s in batch.column("lang").to_pylist()], np.uint64)[text]
+    lang, at, text = langs.indices.to_numpy(), at[filled], text[filled]
+    at = at * len(salts) + lang[text]
+    seen = np.zeros(len(names) * len(salts), bool)
+    seen[at] = True
+    word, of = np.divmod(np.flatnonzero(seen), max(len(salts), 1))
     with np.errstate(over="ignore"):
-        words = mixed(hashes[at] + salt)
-        if vocabulary is not None:
-            shapes = np.array([_shape(w) for w in names], np.uint64)
-            places = np.minimum(np.searchsorted(vocabulary, words), max(len(vocabulary) - 1, 0))
-            known = vocabulary[places] == words if len(vocabulary) else np.zeros(len(words), bool)
-            words = np.where(known, words, mixed(shapes[at] + salt))
-    return words, text
+        return Words((np.cumsum(seen) - 1)[at], text, names[word], salts[of], mixed(hashes[word] + salts[of]), salts[lang])
 
 
-def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _outside(shapes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Numbers below 0 for what has no place in the vocabulary."""
     with np.errstate(over="ignore"):
-        return mixed(a * np.uint64(3) + b)
+        return -1 - (mixed(shapes + salts) >> np.uint64(33)).astype(np.int64)
 
 
-def _before(words: np.ndarray, text: np.ndarray, by: int) -> np.ndarray:
-    """The word ``by`` places before each word; the start sign at the start of a text."""
-    out = np.full(len(words), SHAPES[5], np.uint64)
+def _trigrams(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the two words before each word and of the word itself, and its text."""
+    words = _words(batch)
+    places = np.searchsorted(vocabulary, words.hashes)
+    known = np.append(vocabulary, np.uint64(0))[places] == words.hashes
+    known &= places < len(vocabulary)
+    shapes = np.array([_shape(w) for w in words.names[~known]], np.uint64)
+    places[~known] = _outside(shapes, words.salts[~known])
+    c, start = places[words.at], _outside(np.uint64(SHAPES[5]), words.starts)
+    return _before(c, words.text, 2, start), _before(c, words.text, 1, start), c, words.text
+
+
+def _before(words: np.ndarray, text: np.ndarray, by: int, start: np.ndarray) -> np.ndarray:
+    """The word ``by`` places before each word; the start sign of its language at the start of a text."""
+    out = start[text]
     same = text[by:] == text[:-by] if len(words) > by else np.zeros(0, bool)
     out[by:][same] = words[:-by][same]
     return out
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, max_bytes=16 << 20):
-            words, n = np.unique(_words(batch, None)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(words), pa.array(n)], ["word", "n"])
-
-
-def _smoothed(counts: DataFrame, shorter: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """One order of the model. ``counts``: lang, middle, context, gram, rest (the gram without its
-    first word), n. ``shorter``: rest, p. Gives the grams with p and the contexts with their weight."""
-    n = F.col("n")
-    of = lambda k: F.sum((n == k).cast("double"))
-    sizes = counts.groupBy("lang").agg(*(of(k).alias(f"n{k}") for k in (1, 2, 3, 4)))
-    y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
-
-    def discount(k: int):
-        """What a gram seen ``k`` times gives away: half its count where the counts allow no estimate."""
-        estimate = k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}")
-        return F.when(estimate.isNull(), 0.5 * k).otherwise(F.least(F.lit(k - 0.1), F.greatest(F.lit(0.1), estimate)))
-
-    discounts = stored(sizes.select("lang", *(discount(k).alias(f"d{k}") for k in (1, 2, 3))), f"quality-discounts-{name}")
-    cut = F.when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))
-    counts = counts.join(discounts, "lang").withColumn("cut", cut).drop("d1", "d2", "d3")
-    contexts = stored(counts.groupBy("middle", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight")),
-                      f"quality-contexts-{name}")
-    grams = counts.join(contexts.drop("middle"), "context").join(shorter, "rest").select(
-        "lang", "middle", "gram", "n", ((n - F.col("cut")) / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
-    return stored(grams, f"quality-grams-{name}"), contexts
-
-
-def train(trusted: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """``text``, ``lang`` -> the vocabulary and the model: middle (null: any), key, value (a logarithm)."""
+            words = _words(batch)
+            n = np.bincount(words.at, minlength=len(words.names))
+            yield pa.RecordBatch.from_arrays([pa.array(words.hashes.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def _cuts(counts: DataFrame, langs: list[str]) -> np.ndarray:
+    """What a gram seen once, twice or more often gives away to unseen ones, a row per language."""
+    sizes = {r["lang"]: r[1:] for r in counts.groupBy("lang").agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).collect()}
+
+    def discount(k: int, n: tuple[int, ...]) -> float:
+        """Half the count where the counts allow no estimate."""
+        if not n[k - 1] or not n[0] + 2 * n[1]:
+            return 0.5 * k
+        return min(k - 0.1, max(0.1, k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1]))
+
+    return np.array([[discount(k, sizes[lang]) for k in (1, 2, 3)] for lang in langs]).reshape(-1, 3)
+
+
+def train(trusted: DataFrame) -> Model:
+    """The model of ``text``, ``lang``."""
     counted = trusted.select("text", "lang").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
     vocabulary = np.sort(np.array(counted.select("word").toArrow()["word"].to_numpy(), np.int64).view(np.uint64))
@@ -120,82 +136,119 @@ def train(trusted: DataFrame) -> tuple[np.ndarray, DataFrame]:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, max_bytes=16 << 20):
-                c, text = _words(batch, vocabulary)
-                a, b = _before(c, text, 2), _before(c, text, 1)
-                _, first, n = np.unique(_joined(_joined(a, b), c), return_index=True, return_counts=True)
-                langs = batch.column("lang").take(pa.array(text[first]))
-                yield pa.RecordBatch.from_arrays([langs, *(_signed(x[first]) for x in (a, b, c)), pa.array(n)],
+                a, b, c, text = _trigrams(batch, vocabulary)
+                _, first, n = np.unique(_key(_key(_key(42, a), b), c), return_index=True, return_counts=True)
+                langs = pc.fill_null(batch.column("lang"), "").take(pa.array(text[first]))
+                yield pa.RecordBatch.from_arrays([langs, *(pa.array(x[first].astype(np.int32)) for x in (a, b, c)), pa.array(n)],
                                                  ["lang", "a", "b", "c", "n"])
 
-    three = stored(trusted.select("text", "lang").mapInArrow(count_grams, "lang string, a long, b long, c long, n long")
-                   .withColumn("lang", F.coalesce("lang", F.lit(""))).groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")),
-                   "quality-trigrams")
+    three = stored(trusted.select("text", "lang").mapInArrow(count_grams, "lang string, a int, b int, c int, n long")
+                   .groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")).sortWithinPartitions("b", "a", "c"), "quality-trigrams")
     two = stored(three.groupBy("lang", "b", "c").agg(F.count(F.lit(1)).alias("n")), "quality-bigrams")
     one = two.groupBy("lang", "c").agg(F.count(F.lit(1)).alias("n"))
     total = one.groupBy("lang").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    one = stored(one.join(total, "lang").select("c", ((F.col("n") + 0.5) / (F.col("total") + 0.5 * F.col("kinds"))).alias("p")),
-                 "quality-words")
-    pair = F.xxhash64("b", "c")
-    grams2, contexts2 = _smoothed(two.select("lang", F.col("b").alias("middle"), F.xxhash64("b", F.lit(1).cast("long")).alias("context"),
-                                             pair.alias("gram"), F.col("c").alias("rest"), "n"), one.toDF("rest", "p"), "two")
-    grams3, contexts3 = _smoothed(three.select("lang", F.col("b").alias("middle"), F.xxhash64("a", "b").alias("context"),
-                                               F.xxhash64("a", "b", "c").alias("gram"), pair.alias("rest"), "n"),
-                                  grams2.select(F.col("gram").alias("rest"), "p"), "three")
-    entry = lambda df, key, value: df.select("middle", F.col(key).alias("key"), F.log(value).cast("float").alias("value"))
-    model = entry(one.withColumn("middle", F.lit(None).cast("long")).withColumn("key", F.xxhash64("c")), "key", "p")
-    for grams, contexts in ((grams2, contexts2), (grams3, contexts3)):
-        # What was seen once is left to the shorter form, which says nearly the same in less space.
-        model = model.union(entry(grams.filter("n > 1"), "gram", "p")).union(entry(contexts, "context", "weight"))
-    return vocabulary, stored(model, "quality-model")
+    one = one.join(total, "lang").select("c", ((F.col("n") + 0.5) / (F.col("total") + 0.5 * F.col("kinds"))).alias("p"))
+    langs = sorted(r["lang"] for r in total.select("lang").collect())
+    return Model(vocabulary, one.toArrow(), langs, [_cuts(two, langs), _cuts(three, langs)], three)
+
+
+def _packed(x: np.ndarray) -> tuple[bytes, int, np.dtype]:
+    """Whole numbers as compressed differences, byte by byte: small where neighbours are alike."""
+    steps = np.diff(x, prepend=x.dtype.type(0)).view(np.uint8).reshape(len(x), x.itemsize)
+    return pa.compress(steps.T.tobytes(), "zstd", asbytes=True), len(x), x.dtype
+
+
+def _unpacked(data: bytes, count: int, dtype: np.dtype) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(data, count * dtype.itemsize, "zstd", asbytes=True), np.uint8).reshape(dtype.itemsize, count)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(dtype).ravel(), dtype=dtype)
+
+
+def _level(context: np.ndarray, gram: np.ndarray, n: np.ndarray, cut: np.ndarray) -> tuple[tuple, tuple]:
+    """Tables sorted by key: grams with their count less the cut, and contexts with their total and the
+    weight of the shorter form."""
+    order = np.argsort(gram)
+    grams = gram[order], (n - cut).astype(np.float32)[order]
+    del order
+    contexts, of = np.unique(context, return_inverse=True)
+    total = np.bincount(of, n, len(contexts))
+    weight = np.bincount(of, cut, len(contexts)) / total
+    return grams, (contexts, total.astype(np.float32), weight.astype(np.float32))
+
+
+def _found(table: tuple[np.ndarray, ...], key: np.ndarray, *otherwise: float) -> list[np.ndarray]:
+    """The columns of a sorted table for each key."""
+    keys, *columns = table
+    if not len(keys):
+        return [np.full(len(key), x) for x in otherwise]
+    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+    held = keys[at] == key
+    return [np.where(held, column[at], x) for column, x in zip(columns, otherwise)]
+
+
+class Shard:
+    """The trigrams of some middle words. They travel packed; each Python process of a task works out
+    the larger tables of grams and contexts once."""
+
+    def __init__(self, model: Model, shards: int, shard: int):
+        place = {lang: i for i, lang in enumerate(model.langs)}
+        rows = model.trigrams.filter(F.pmod("b", F.lit(shards)) == shard).toArrow().combine_chunks()
+        coded = rows["lang"].combine_chunks().dictionary_encode() if len(rows) else pa.array([], pa.string()).dictionary_encode()
+        lang = np.array([place[x] for x in coded.dictionary.to_pylist()], np.int32)[coded.indices.to_numpy()]
+        self.columns = [_packed(x) for x in (lang, *(rows[c].to_numpy() for c in ("a", "b", "c", "n")))]
+        self.words, self.cuts = [model.words[c].to_numpy() for c in ("c", "p")], model.cuts
+
+    @cached_property
+    def tables(self) -> tuple[tuple, tuple, tuple]:
+        """Of words, with their probability, of bigrams and of trigrams."""
+        lang, a, b, c, n = (_unpacked(*x) for x in self.columns)
+        context = _key(_key(42, a), b)
+        del a
+        three = _level(context, _key(context, c), n, self.cuts[1][lang, np.minimum(n, 3) - 1])
+        del context, n
+        grams, first, n = np.unique(_key(_key(42, b), c), return_index=True, return_counts=True)
+        two = _level(_key(42, b[first]), grams, n, self.cuts[0][lang[first], np.minimum(n, 3) - 1])
+        words = _key(42, self.words[0])
+        order = np.argsort(words)
+        return (words[order], self.words[1][order]), two, three
 
 
 def _key(start: np.ndarray | int, words: np.ndarray) -> np.ndarray:
-    """Spark's xxhash64 of one more column of longs after a hash of ``start`` (42 before the first)."""
+    """The hash of one more word after those that ``start`` is the hash of (42 before the first)."""
     p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
                                          0x27D4EB2F165667C5))
     turned = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
     with np.errstate(over="ignore"):
         h = (np.uint64(start) if isinstance(start, int) else start) + p5 + np.uint64(8)
-        h = turned(h ^ (turned(words * p2, 31) * p1), 27) * p1 + p4
+        h = turned(h ^ (turned(words.astype(np.int64, copy=False).view(np.uint64) * p2, 31) * p1), 27) * p1 + p4
         h = (h ^ (h >> np.uint64(33))) * p2
         h = (h ^ (h >> np.uint64(29))) * p3
         return h ^ (h >> np.uint64(32))
 
 
-def perplexities(docs: DataFrame, vocabulary: np.ndarray, model: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
+def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIGRAMS) -> DataFrame:
     """``id``, ``text``, ``lang`` -> ``id``, ``lang``, ``perplexity``. Rows with the same identifier
     and language are judged as one text."""
-    spark, shards = docs.sparkSession, max(1, -(-model.count() // shard_entries))
+    spark, shards = docs.sparkSession, max(1, -(-model.trigrams.count() // shard_trigrams))
+    known, rarest = spark.sparkContext.broadcast(model.vocabulary), pc.min(model.words["p"]).as_py() or 1.0
     sums = None
     for shard in range(shards):
-        table = model.filter(F.col("middle").isNull() | (F.pmod("middle", F.lit(shards)) == shard)).select("key", "value").sort("key").toArrow()
-        sent = spark.sparkContext.broadcast((table["key"].to_numpy(), table["value"].to_numpy()))
+        sent = spark.sparkContext.broadcast(Shard(model, shards, shard))
 
         def judge(batches: Iterator[pa.RecordBatch], shard=shard, sent=sent) -> Iterator[pa.RecordBatch]:
-            keys, values = sent.value
-            rarest = float(values.min()) if len(values) else 0.0
-
-            def found(key: np.ndarray, otherwise) -> np.ndarray:
-                key = key.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-                return np.where(keys[at] == key, values[at], otherwise) if len(keys) else np.full(len(key), otherwise)
-
+            one, two, three = sent.value.tables
             for whole in batches:
                 for batch in slices(whole, max_bytes=8 << 20):
-                    c, text = _words(batch, vocabulary)
-                    a, b = _before(c, text, 2), _before(c, text, 1)
-                    mine = b.view(np.int64) % shards == shard
+                    a, b, c, text = _trigrams(batch, known.value)
+                    mine = b % shards == shard
                     a, b, c, text = a[mine], b[mine], c[mine], text[mine]
-                    context = _key(_key(42, a), b)
-                    gram, first, back = np.unique(_key(context, c), return_index=True, return_inverse=True)
-                    b, c, context = b[first], c[first], context[first]
-                    one = found(_key(42, c), rarest)
-                    two = found(_key(_key(42, b), c), np.nan)
-                    two = np.where(np.isnan(two), found(_key(_key(42, b), np.ones(len(b), np.uint64)), 0.0) + one, two)
-                    three = found(gram, np.nan)
-                    three = np.where(np.isnan(three), found(context, 0.0) + two, three)
+                    _, first, back = np.unique(_key(_key(_key(42, a), b), c), return_index=True, return_inverse=True)
+                    a, b, c = a[first], b[first], c[first]
+                    p, = _found(one, _key(42, c), rarest)
+                    for (grams, contexts), context in ((two, _key(42, b)), (three, _key(_key(42, a), b))):
+                        total, weight = _found(contexts, context, 1.0, 1.0)
+                        p = _found(grams, _key(context, c), 0.0)[0] / total + weight * p
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("id"), batch.column("lang"), pa.array(np.bincount(text, three[back], len(batch)).astype(float)),
+                        [batch.column("id"), batch.column("lang"), pa.array(np.bincount(text, np.log(p)[back], len(batch)).astype(float)),
                          pa.array(np.bincount(text, minlength=len(batch)))], ["id", "lang", "logs", "words"])
 
         part = docs.select("id", "text", "lang").mapInArrow(
@@ -212,8 +265,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = labels.filter("quality = 1").select(F.col(id_col).alias("id")).distinct().withColumn(
         "trains", F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
-    vocabulary, model = train(stored(texts.join(trusted.filter("trains"), "id", "left_semi"), "quality-trusted"))
-    judged = stored(perplexities(texts, vocabulary, model), "quality-perplexities")
+    model = train(stored(texts.join(trusted.filter("trains"), "id", "left_semi"), "quality-trusted"))
+    judged = stored(perplexities(texts, model), "quality-perplexities")
     limits = judged.join(trusted.filter("not trains"), "id", "left_semi").groupBy("lang").agg(
         F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("limit"))
     limits = stored(limits, "quality-limits").select(F.col("lang").alias("of"), "limit")

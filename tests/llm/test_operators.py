@@ -152,3 +152,31 @@ def test_empty_tables(spark):
                    packing.pack(docs), pieces.encode_pieces(docs), token_counts.prefix_counts(docs), shards.shuffle_into_shards(docs, 3),
                    toxicity.score_toxicity(docs, labels), quality.judge_quality(docs, labels)):
         assert result.count() == 0
+
+
+def test_quality_knows_the_words_of_trusted_text(spark):
+    """Both the trusted texts and the junk are made up, of lower-case words only."""
+    rng = random.Random(4)
+    words, junk = (["".join(rng.choices(letters, k=6)) for _ in range(80)] for letters in ("abcdefgh", "stuvwxyz"))
+    rows = [" ".join(rng.choices(junk if i % 6 == 1 else words, k=40)) for i in range(600)]
+    labels = spark.createDataFrame([(i, 1) for i in range(600) if i % 6 != 1 and i % 3], "doc_id long, quality int")
+    judged = {r["id"]: r["accepted"] for r in quality.judge_quality(table(spark, rows), labels).collect()}
+    assert np.mean([judged[i] == (i % 6 != 1) for i in range(600)]) > 0.95
+
+
+def test_quality_probabilities_sum_to_one_in_any_number_of_shards(spark):
+    """After any two words, the words of the model and their shapes share the whole probability."""
+    rng = random.Random(6)
+    words = ["ab", "cd", "ef", "gh", "ij"]
+    model = quality.train(table(spark, [" ".join(rng.choices(words, k=9)) for _ in range(60)]))
+    starts = ["", "ab", "ab cd", "gh gh"]
+    texts = [(f"{s}|{w}", f"{s} {w}".strip(), "en") for s in starts for w in ["", *words]]
+    docs = spark.createDataFrame(texts, "id string, text string, lang string")
+    found = []
+    for size in (quality.SHARD_TRIGRAMS, 20):
+        p = {r["id"]: r["perplexity"] ** -max(1, len(r["id"].replace("|", " ").split()))
+             for r in quality.perplexities(docs, model, size).collect()}
+        found.append(p)
+        for s in starts:
+            assert sum(p[f"{s}|{w}"] for w in words) / p[f"{s}|"] == pytest.approx(1, abs=1e-4)
+    assert found[0] == pytest.approx(found[1])
