@@ -5,7 +5,8 @@ that name it, with its place in their order. A query reads the files of its own
 meets by the footrule distance of the two orders, and the best candidates are ranked again by their
 exact Euclidean distance.
 
-The pivots are a bounded sample; every vector is indexed. Vectors that are null, empty or zero, or that
+The pivots are a bounded sample of the different vectors. Rows that share a vector are one entry of the
+index, however many they are, so copies crowd out neither pivots nor candidates. Vectors that are null, empty or zero, or that
 hold null or non-finite components, take no part. Ties go to the smaller identifier.
 """
 
@@ -22,7 +23,7 @@ from gradlens.sources.tables import read_table
 
 PIVOTS = 128       # vectors that the index is fitted to
 NAMED = 32         # nearest pivots that describe a vector
-CANDIDATES = 0.3   # share of the vectors that a query ranks by exact distance, and 100 more
+CANDIDATES = 0.3   # share of the different vectors that a query ranks by exact distance, and 100 more
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -30,7 +31,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
     v = F.transform(vector_col, lambda x: x.cast("double"))
     rows = vectors.select(F.col(id_col).alias("id"), is_query.alias("asks"), v.alias("v")).filter(
         F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").collect()
+    kind = rows.schema["id"].dataType.simpleString()
+    # A query is no neighbour of its own, so one identifier more than k can matter.
+    copy = F.row_number().over(Window.partitionBy("v").orderBy("id"))
+    distinct = stored(rows.select("id", "v", copy.alias("copy")).filter(F.col("copy") <= k + 1).groupBy("v").agg(
+        F.min("id").alias("id"), F.collect_list("id").alias("ids")), "neighbour-vectors")
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").collect()
     pivots = np.array([r["v"] for r in sample])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,21 +47,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
                 order = np.argsort(far, axis=1, kind="stable")[:, :NAMED].astype(np.int32)
                 yield batch.append_column("near", pa.array(list(order), pa.list_(pa.int32())))
 
-    kind = rows.schema["id"].dataType.simpleString()
-    index = stored(rows.mapInArrow(describe, f"id {kind}, asks boolean, v array<double>, near array<int>"), "neighbour-index")
-    files = index.select("id", "asks", F.posexplode("near").alias("place", "pivot"))
-    asked = files.filter("asks").select(F.col("id").alias("query_id"), "pivot", F.col("place").alias("own"))
+    index = stored(distinct.select("id", "ids", "v").mapInArrow(describe, f"id {kind}, ids array<{kind}>, v array<double>, near array<int>"),
+                   "neighbour-index")
+    asking = stored(rows.filter("asks").select(F.col("id").alias("query_id"), "v").join(
+        index.select(F.col("id").alias("entry"), "v"), "v").select("query_id", "entry"), "neighbour-queries")
+    asked = index.join(asking.select(F.col("entry").alias("id")).distinct(), "id", "left_semi")
+    files = index.select("id", F.posexplode("near").alias("place", "pivot"))
+    own = asked.select(F.col("id").alias("entry"), F.posexplode("near").alias("own", "pivot"))
     # A pivot that only one of the two names counts as just behind the last place.
     saved = F.sum(2 * NAMED - F.col("own") - F.col("place") - F.abs(F.col("own") - F.col("place"))).alias("saved")
-    met = files.join(asked, "pivot").filter("id != query_id").groupBy("query_id", "id").agg(saved)
-    best = met.withColumn("n", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("saved"), "id"))).filter(
-        F.col("n") <= CANDIDATES * index.count() + 100)
+    met = files.join(own, "pivot").groupBy("entry", "id").agg(saved)
+
+    def first(df: DataFrame, by: str, order: list, n: Column | float) -> DataFrame:
+        return df.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).filter(F.col("rank") <= n)
+
+    best = first(met, "entry", [F.col("id") != F.col("entry"), F.desc("saved"), "id"], CANDIDATES * index.count() + 101)
     exact = F.sqrt(F.aggregate(F.zip_with("v", "q", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
-    scored = (best.join(index.select("id", "v"), "id")
-              .join(index.filter("asks").select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id")
-              .select("query_id", F.col("id").alias("vec_id"), exact.alias("score")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    scored = (best.join(index.select("id", "ids", "v"), "id")
+              .join(asked.select(F.col("id").alias("entry"), F.col("v").alias("q")), "entry")
+              .select("entry", "id", "ids", exact.alias("score")))
+    rows_of = first(scored, "entry", ["score", "id"], k + 1).select("entry", "score", F.explode("ids").alias("vec_id"))
+    near = first(rows_of, "entry", ["score", "vec_id"], k + 1).drop("rank").join(asking, "entry").filter("vec_id != query_id")
+    return first(near, "query_id", ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gradlens.llm import exact_dedup, near_dedup, packing, pieces, quality, shards, token_counts, token_files, toxicity
+from gradlens.llm import exact_dedup, near_dedup, neighbours, packing, pieces, quality, shards, token_counts, token_files, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, _extra string"
 ODD = [None, "", " ", "It's <|endoftext|>, x.", "ÀB ab", "àB ab", "tab\tand\r\nline", "a  b\n\nc.", "日本語 テスト。", "word " * 30_000,
@@ -180,3 +180,21 @@ def test_quality_probabilities_sum_to_one_in_any_number_of_shards(spark):
         for s in starts:
             assert sum(p[f"{s}|{w}"] for w in words) / p[f"{s}|"] == pytest.approx(1, abs=1e-4)
     assert found[0] == pytest.approx(found[1])
+
+
+def test_neighbours_next_to_a_vector_that_half_of_the_rows_share(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(2000, 8)).round(3)
+    x[:1000] = x[0]
+    x[1900:] = x[0] + rng.normal(size=(100, 8)).round(3) * 0.2
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(rows, F.col("vec_id") % 50 == 7).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    found = []
+    for q in range(7, 2000, 50):
+        far = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        true = [i for i in np.lexsort((np.arange(2000), far)) if i != q][:10]
+        assert sorted(got[q]) == list(range(1, 11))
+        found.append(len(set(true) & set(got[q].values())) / 10)
+    assert np.mean(found) > 0.95 and min(found[:20]) == 1 and min(found[-2:]) > 0.8
