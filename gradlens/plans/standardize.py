@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json_values as J
-from ..functions.text import clean_date, clean_float, strip_ws
+from ..functions.text import strip_ws
 from ..operators.dedupe import first_wins
 from ..operators.similarity import connected_components, similar_pairs, snap_to_list
-from ..schema import RECORD_NAMES
+from ..schema import PAGE_RECORD_FIELDS, RECORD_NAMES
 from ..session import apply_required_conf, scratch_dir
 from ..sources import json_records as JR
 from ..sources.tables import read_table, spread
-from .crawling import crawl_records
+from .crawling import ROW_KEY, crawl_records
 from .loading import applicants_table
 
 SNAP_THRESHOLD = 0.9
@@ -119,56 +119,38 @@ def university_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("name", F.col("component").alias("cluster"), "cluster_size", "rows"))
 
 
+def named_records(records: DataFrame, replies: DataFrame, universities: DataFrame) -> DataFrame:
+    """Crawl records with std_program and std_university from the latest model reply about their url.
+    Where the reply names no university, the record's own one is snapped to the canonical list."""
+    fields = reply_fields(latest_replies(replies)).select(F.col("url").alias("overview_url"), "std_program", "std_university")
+    own = F.coalesce(F.nullif(strip_ws(F.col("std_university")), F.lit("")), F.nullif(strip_ws(F.col("university")), F.lit("")))
+    named = records.join(fields, "overview_url", "left").withColumn("uni", own).drop("std_university")
+    snapped = snap_to_list(named.select("uni"), "uni", universities, "university", SNAP_THRESHOLD)
+    return named.join(snapped.select("uni", F.col("canonical").alias("std_university")), "uni", "left").drop("uni")
+
+
 def crawl_to_applicant_rows(records: DataFrame) -> DataFrame:
-    """Crawl records (fourteen text fields plus prog_key/uni_key and the snapped std_program /
-    std_university) in the typed applicant shape."""
-    def blank(c):
-        return F.nullif(strip_ws(F.col(c)), F.lit(""))
-
-    return records.select(
-        F.concat_ws(", ", blank("program"), blank("university")).alias("program"),
-        blank("comments").alias("comments"),
-        clean_date(F.col("date_added")).alias("date_added"),
-        blank("overview_url").alias("url"),
-        blank("applicant_status").alias("status"),
-        blank("start_term").alias("term"),
-        blank("citizenship").alias("us_or_international"),
-        clean_float(F.col("gpa")).alias("gpa"),
-        clean_float(F.col("gre_general")).alias("gre"),
-        clean_float(F.col("gre_verbal")).alias("gre_v"),
-        clean_float(F.col("gre_aw")).alias("gre_aw"),
-        blank("degree_level").alias("degree"),
-        F.coalesce("std_program", blank("program_name")).alias("llm_generated_program"),
-        F.coalesce("std_university", blank("university")).alias("llm_generated_university"),
-        "crawl_id", "page_no", "row_no")
+    """Crawl records with their standard names in the typed applicant shape, mapped like export records."""
+    rec = F.to_variant_object(F.struct(*PAGE_RECORD_FIELDS, F.col("std_program").alias("llm-generated-program"),
+                                       F.col("std_university").alias("llm-generated-university")))
+    return JR.typed_columns(JR.pick_values(records.select(*ROW_KEY, rec.alias("rec")), JR.KEY_CHAINS, ROW_KEY), ROW_KEY)
 
 
 def pull_and_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Full pull job: crawl pages to records, snap universities to the canonical list, map to the
-    applicant shape and insert new urls first-wins; each stage writes its output before the next
+    """Full pull job: crawl pages to records, give them the standard names of their model replies, map
+    to the applicant shape and insert new urls first-wins; each stage writes its output before the next
     starts, and an exception in a stage stops the job there."""
     apply_required_conf(spark)
     out = root or scratch_dir(spark, "pull")
     records = crawl_records(spark, data_dir, f"{out}/crawl")
-    # Standardise names: the program cell without its parenthesised degree and the university,
-    # abbreviations expanded, snapped case-insensitively to the standard names.
-    name = F.nullif(strip_ws(F.regexp_replace(F.col("program"), r"\s*\([^)]*\)\s*$", "")), F.lit(""))
-    keyed = records.select("*", name.alias("program_name"),
-                           _expand(name, PROGRAM_ABBREVIATIONS).alias("prog_key"),
-                           _expand(F.col("university"), UNIVERSITY_ABBREVIATIONS).alias("uni_key"))
-    programs = read_table(spark, data_dir, "applicants").select(F.col("llm_generated_program").alias("n")) \
-        .filter(F.col("n").isNotNull())
-    p = _snap_case_insensitive(keyed.select("prog_key"), "prog_key", programs, "n")
-    u = _snap_case_insensitive(keyed.select("uni_key"), "uni_key", canon_list(spark, data_dir), "university")
-    named = (keyed.join(p.select("prog_key", F.col("name").alias("std_program")), "prog_key", "left")
-             .join(u.select("uni_key", F.col("name").alias("std_university")), "uni_key", "left"))
-    rows = crawl_to_applicant_rows(named)
-    rows.write.mode("overwrite").parquet(f"{out}/mapped")
-    mapped = spark.read.parquet(f"{out}/mapped").filter(F.col("url").isNotNull())
-    winners = first_wins(mapped, "url", ["crawl_id", "page_no", "row_no"], keep=[c for c in RECORD_NAMES if c != "url"])
+    named = named_records(records, read_table(spark, data_dir, "crawl_replies"), canon_list(spark, data_dir))
+    named.write.mode("overwrite").parquet(f"{out}/named")
+    crawl_to_applicant_rows(spark.read.parquet(f"{out}/named")).write.mode("overwrite").parquet(f"{out}/mapped")
+    mapped = spark.read.parquet(f"{out}/mapped")
+    print(f"pull: skipped_missing_url={mapped.filter(F.col('url').isNull()).count()}")
+    winners = first_wins(mapped, "url", ROW_KEY, keep=RECORD_NAMES)
     table = applicants_table(spark, data_dir, f"{out}/applicants")
-    new = table.absent(winners).drop("crawl_id", "page_no", "row_no")
-    table.append(new, uuid.uuid4().hex[:12], key="p_id")
+    table.append(table.absent(winners).drop(*ROW_KEY), uuid.uuid4().hex[:12], key="p_id")
     return table.read()
 
 

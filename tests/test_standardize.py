@@ -173,3 +173,26 @@ def test_pull_and_load_invariants(spark, tmp_path):
     assert added
     snapped = [r["llm_generated_university"] in canon for r in added if r["llm_generated_university"] is not None]
     assert sum(snapped) / len(snapped) >= 0.9
+
+
+def test_pull_and_load_takes_names_from_the_latest_reply(spark, tmp_path):
+    """New rows have the program of their url's latest reply, and its university or else their own, snapped."""
+    d = data_dir("sf0.01")
+    rows = {r["url"]: r for r in S.pull_and_load(spark, d, str(tmp_path / "pull")).collect()}
+    known = {u for (u,) in _q("sf0.01", "SELECT url FROM T(applicants)T")}
+    canon = [u for (u,) in _q("sf0.01", "SELECT university FROM T(canon_universities)T")]
+    latest = {u: reply for u, reply in _q("sf0.01", "SELECT url, reply FROM T(crawl_replies)T ORDER BY created_at, reply_id")}
+    replied = 0
+    for r in spark.read.parquet(str(tmp_path / "pull/crawl/records")).collect():
+        url = r["overview_url"].strip()
+        if not url or url in known:
+            continue
+        _, *names = py_block(latest.get(r["overview_url"], ""))
+        program, university = ((n or "").strip() for n in names)
+        university = university or r["university"].strip()
+        score, best = max((sim(university, c), c) for c in canon)
+        got = rows[url]
+        assert (got["llm_generated_program"], got["program"]) == (program or None, r["program"].strip() or program or None)
+        assert got["llm_generated_university"] == ((best if score >= 0.9 else university) or None)
+        replied += bool(program)
+    assert replied > 10
