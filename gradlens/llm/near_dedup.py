@@ -35,7 +35,7 @@ from gradlens.session import scratch_dir
 SIMILARITY = 0.8
 RUN = 5             # words
 BANDS, ROWS = 48, 8  # a band is 8 coordinates of one byte
-LIKELY = 0.72       # share of equal coordinates from which a pair is checked: 4 deviations below 0.8
+LIKELY = 0.70       # share of equal coordinates from which a pair is checked: 5 deviations below 0.8
 BLOCK = 2048        # texts of a bucket that are compared at once
 
 

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -74,6 +75,14 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert got == dict(enumerate(group))
 
 
+def test_pairs_five_deviations_below_the_similarity_are_checked():
+    """Made-up signatures that agree in 0.706 of their coordinates."""
+    a = np.zeros(near_dedup.BANDS * near_dedup.ROWS, np.uint8)
+    b = (np.arange(len(a)) >= 271).astype(np.uint8)
+    pair = pa.RecordBatch.from_pydict({"a": [b"a"], "b": [b"b"], "sa": [a.tobytes()], "sb": [b.tobytes()]})
+    assert [len(x) for x in near_dedup._alike([pair])] == [1]
+
+
 def test_token_files_and_counts_and_packing_agree_with_the_library(spark, texts, tmp_path):
     docs = table(spark, texts)
     ids = [library_ids(t) for t in texts]
