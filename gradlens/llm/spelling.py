@@ -20,14 +20,14 @@ result. Columns other than the text are never looked at.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from gradlens.llm.exact_dedup import ascii_lower
 from gradlens.llm.tables import stored
 
 BETWEEN_WORDS = r"[^A-Za-zÀ-ÿ]+"
@@ -37,10 +37,16 @@ CELLS = 1 << 21    # characters, padding included, that are compared at once
 NEAR = "word string, n_near long, best struct<minus_n:long,word:string>"
 
 
+def words_of(text: Column) -> Column:
+    """The runs of letters of a text, A to Z in lower case."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
+
+
 def word_counts(docs: DataFrame, text_col: str = "text", min_length: int = MIN_LENGTH,
                 min_count: int = MIN_COUNT) -> DataFrame:
     """word, n: the words of all texts, A to Z in lower case, that are long and frequent enough."""
-    found = docs.select(F.explode(F.split(ascii_lower(F.col(text_col)), BETWEEN_WORDS)).alias("word"))
+    found = docs.select(F.explode(words_of(F.col(text_col))).alias("word"))
     return (found.filter(F.length("word") >= max(min_length, 1)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") >= min_count))
 
