@@ -8,6 +8,7 @@ decoded after tags are gone so that encoded markup stays text.
 from __future__ import annotations
 
 import json
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 
 from .text import collapse_ws
 
+# The rest of a tag up to its '>'; one inside a quoted value doesn't end the tag.
+_TAG_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+>"""
 # A markup tag, comment or declaration; a bare '<' followed by a space stays text.
-TAG_PATTERN = r"(?s)<!--.*?-->|<[/!?]?[A-Za-z][^>]*>"
+TAG_PATTERN = rf"(?s)<!--.*?-->|<[/!?]?[A-Za-z]{_TAG_REST}"
+# Comments, and elements whose content is no markup.
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)"
 # A character reference at the start of what follows an ampersand.
 _REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 # The standard's named references, as JSON for a map constant.
@@ -56,10 +61,15 @@ def fragment_text(fragment: Column, separator: str = " ") -> Column:
     return collapse_ws(F.when(stripped.contains("&"), decode_entities(stripped)).otherwise(stripped))
 
 
+def markup(html: Column) -> Column:
+    """A page without its comments, scripts and styles, so that no element is looked for inside them."""
+    return F.when(html.rlike(r"(?i)<!--|<script|<style"), F.regexp_replace(html, _NOT_MARKUP, " ")).otherwise(html)
+
+
 def _split_flat(html: Column, tag: str) -> Column:
     parts = F.filter(F.split(html, rf"(?i)<{tag}\b", -1), lambda x, i: i > 0)
     return F.transform(parts, lambda p: F.regexp_replace(
-        F.regexp_replace(p, rf"(?is)</{tag}\s*>.*$", ""), r"^[^>]*>", ""))
+        F.regexp_replace(p, rf"(?is)</{tag}\s*>.*$", ""), "^" + _TAG_REST, ""))
 
 
 def _split_nested(html: Column, tag: str) -> Column:
@@ -67,7 +77,7 @@ def _split_nested(html: Column, tag: str) -> Column:
 
     def element(i: Column) -> Column:
         start = F.struct(F.lit(0).alias("depth"), F.lit(True).alias("open"),
-                         F.regexp_replace(F.element_at(parts, i), r"^[^>]*>", "").alias("text"))
+                         F.regexp_replace(F.element_at(parts, i), "^" + _TAG_REST, "").alias("text"))
 
         def take(acc, p):
             ends = (acc["depth"] == 0) & p.rlike(rf"(?i)^<(?:/?{tag}|/table)\b")
@@ -94,9 +104,9 @@ def split_elements(html: Column, tag: str, tables: int = 0) -> Column:
 
 
 def first_href(fragment: Column, prefix: str = "") -> Column:
-    """href of the first ``<a>`` tag whose href starts with ``prefix``; '' when there is none."""
-    p = prefix.replace("/", r"\/")
-    pattern = rf"""(?is)<a\b[^>]*?\shref\s*=\s*(?:"({p}[^"]*)"|'({p}[^']*)')"""
-    href = F.coalesce(F.nullif(F.regexp_extract(fragment, pattern, 1), F.lit("")),
-                      F.regexp_extract(fragment, pattern, 2))
+    """href of the first ``<a>`` tag whose href starts with ``prefix``, quoted or not; '' when there is none."""
+    p = re.escape(prefix)
+    before = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?\s"""
+    value = rf"""("{p}[^"]*|'{p}[^']*|(?!["']){p}[^\s>]*)"""
+    href = F.ltrim(F.regexp_extract(fragment, rf"(?is)<a\b{before}href\s*=\s*{value}", 1), F.lit("\"'"))
     return F.when(href.contains("&"), decode_entities(href)).otherwise(href)

@@ -47,9 +47,9 @@ def _first_run_end(rows: DataFrame, all_ord: str, kind_ord: str, length: int) ->
             .agg(F.min("page_no").alias("page_no")))
 
 
-def stall_pages(summaries: DataFrame, work_dir: str, streak: int = STALL_STREAK) -> DataFrame:
-    """crawl_id, stall_page: first page where ``streak`` consecutive non-empty pages repeat the
-    previous non-empty page's first and last result links; null when it never happens."""
+def repeated_pages(summaries: DataFrame, work_dir: str) -> DataFrame:
+    """crawl_id, page_no, o (position among the crawl's non-empty pages) of the non-empty pages that
+    repeat the first and last result link of the non-empty page before them."""
     pages = summaries.filter(F.col("fetched") & (F.col("n_records") > 0)).select(
         "crawl_id", "page_no", "first_url", "last_url")
     pages = ordinal(pages, "crawl_id", "page_no", "o", f"{work_dir}/nonempty")
@@ -57,8 +57,14 @@ def stall_pages(summaries: DataFrame, work_dir: str, streak: int = STALL_STREAK)
                         F.col("last_url").alias("pl"))
     extends = ((F.col("first_url") != "") & (F.col("last_url") != "")
                & (F.col("first_url") == F.col("pf")) & (F.col("last_url") == F.col("pl")))
-    ext = (pages.join(prev, ["crawl_id", "o"], "left").filter(F.coalesce(extends, F.lit(False)))
-           .select("crawl_id", "page_no", "o"))
+    return (pages.join(prev, ["crawl_id", "o"], "left").filter(F.coalesce(extends, F.lit(False)))
+            .select("crawl_id", "page_no", "o"))
+
+
+def stall_pages(summaries: DataFrame, work_dir: str, streak: int = STALL_STREAK) -> DataFrame:
+    """crawl_id, stall_page: first page where ``streak`` consecutive non-empty pages repeat the
+    previous non-empty page's first and last result links; null when it never happens."""
+    ext = repeated_pages(summaries, work_dir)
     ext = ordinal(ext, "crawl_id", "page_no", "ox", f"{work_dir}/extends")
     hits = _first_run_end(ext, "o", "ox", streak)
     crawls = summaries.select("crawl_id").distinct()

@@ -51,6 +51,9 @@ class AppendTable:
         lines = self.spark.read.schema("load string, folder string, max_key long").json(self.log)
         return {line["load"]: line for line in lines.collect()}
 
+    def finished_loads(self) -> int:
+        return len(self._loads())
+
     def read(self, exclude_load: str | None = None) -> DataFrame:
         """The whole table; ``exclude_load`` leaves out one load (used when a load is redone)."""
         folders = [line["folder"] for load, line in self._loads().items() if load != exclude_load]

@@ -2,11 +2,9 @@
 
 ``snap_to_list`` compares each distinct input with a small name list broadcast to the tasks
 (its size is checked first). ``similar_pairs`` finds every pair of names with similarity
-at least ``t`` among a set that grows with the data: names are cut into character bigrams
-(numbered per occurrence, so repeats count), each name keeps only its rarest bigrams (a prefix
-whose length follows from the overlap any partner above ``t`` must have), and only names sharing
-a prefix bigram are scored. Very short names, for which no overlap is guaranteed, are paired by
-length instead. ``connected_components`` labels each name with the smallest name reachable
+at least ``t`` among a set that grows with the data: the lengths of two names say how many
+characters can differ, the shorter name is cut into one segment more than that, and only names
+that hold one of its segments at a fitting place are compared. ``connected_components`` labels each name with the smallest name reachable
 through links, by min-label propagation with pointer jumping; every round is written as a table,
 which keeps lineage short.
 """
@@ -17,7 +15,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import similarity as S
@@ -52,58 +50,70 @@ def snap_to_list(inputs: DataFrame, column: str, names: DataFrame, name_column:
     return scored.withColumn("snapped", F.col("score") >= threshold)
 
 
-def _alpha(length, t: float):
-    """Least number of shared bigrams of a name of ``length`` with any partner at or above t."""
-    e_max = F.floor(length * F.lit(2.0 * (1.0 - t) / t) + F.lit(1e-9))
-    return (length - 1) - 2 * e_max
-
-
-def _tokens(names: DataFrame) -> DataFrame:
-    """name, token (bigram plus occurrence number)."""
-    grams = names.select("name", F.posexplode(F.expr("transform(sequence(1, greatest(char_length(name) - 1, 0)),"
-                                                     " i -> substring(name, i, 2))")).alias("pos", "g"))
-    grams = grams.filter(F.length("g") == 2)
-    k = F.row_number().over(Window.partitionBy("name", "g").orderBy("pos"))
-    return grams.select("name", F.concat(F.col("g"), F.lit("#"), k.cast("string")).alias("token"))
-
-
-def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, score) with a < b for all distinct names whose similarity is at least ``threshold``."""
-    t = threshold
-    base = names.select(F.col("name")).filter(F.col("name").isNotNull()).distinct()
-    base = base.select("name", F.length("name").alias("len"), _alpha(F.length("name"), t).alias("alpha"))
-    tokens = _tokens(base.select("name"))
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = tokens.join(freq, "token").join(base, "name")
-    rn = F.row_number().over(Window.partitionBy("name").orderBy("freq", "token"))
-    prefix = (ranked.select("name", "len", "alpha", "token", rn.alias("r"))
-              .filter((F.col("alpha") > 0) & (F.col("r") <= F.col("len") - F.col("alpha")))
-              .select("name", "len", "token"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    by_token = (a.join(b, F.col("a.token") == F.col("b.token"))
-                .filter(F.col("a.name") < F.col("b.name"))
-                .select(F.col("a.name").alias("a"), F.col("b.name").alias("b"),
-                        F.col("a.len").alias("la"), F.col("b.len").alias("lb")))
-    # Names too short for a guaranteed shared bigram meet every name of a compatible length.
-    short = base.filter(F.col("alpha") <= 0)
-    lo = F.floor(F.col("len") * F.lit(t / (2 - t))).cast("int")
-    hi = F.ceil(F.col("len") * F.lit((2 - t) / t)).cast("int")
-    short_lens = short.select(F.col("name").alias("s"), F.col("len").alias("ls"),
-                              F.explode(F.sequence(F.greatest(lo, F.lit(0)), hi)).alias("len"))
-    by_len = (short_lens.join(base.select(F.col("name").alias("o"), "len"), "len")
-              .filter(F.col("s") != F.col("o"))
-              .select(F.least("s", "o").alias("a"), F.greatest("s", "o").alias("b"),
-                      F.length(F.least("s", "o")).alias("la"), F.length(F.greatest("s", "o")).alias("lb")))
-    cands = by_token.unionByName(by_len).distinct()
-    cands = cands.filter(2 * F.least("la", "lb") >= F.lit(t) * (F.col("la") + F.col("lb")) - F.lit(1e-9))
+def _edits(total: Column, t: float) -> Column:
+    """Most characters without a partner in two names of ``total`` characters whose similarity is ``t`` or more."""
+    return (total - 2 * F.ceil(total * F.lit(t / 2) - F.lit(1e-9))).cast("int")
+
+
+def _segments(names: DataFrame, t: float) -> DataFrame:
+    """Each name as the shorter one of a pair: for every length the other may have, its text cut into one
+    segment more than there can be edits."""
+    longest = F.floor(F.length("name") * F.lit((2 - t) / t) + F.lit(1e-9)).cast("int")
+    sized = names.select("name", F.length("name").alias("la"), F.explode(F.sequence(F.length("name"), longest)).alias("lb"))
+    cut = sized.withColumn("k", _edits(F.col("la") + F.col("lb"), t))
+    start, end = (F.floor((F.col("i") + j) * F.col("la") / (F.col("k") + 1)).cast("int") for j in (0, 1))
+    return (cut.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("k"))))
+            .select("name", "la", "lb", "i", F.substring("name", start + 1, end - start).alias("segment")))
+
+
+def _windows(names: DataFrame, t: float) -> DataFrame:
+    """Each name as the longer one: the places where a segment of the other could stand. Before segment i lie
+    at most i edits and behind it at most k - i, else an earlier or later segment is the unchanged one."""
+    shortest = F.ceil(F.length("name") * F.lit(t / (2 - t)) - F.lit(1e-9)).cast("int")
+    sized = names.select("name", F.length("name").alias("lb"), F.explode(F.sequence(shortest, F.length("name"))).alias("la"))
+    cut = sized.withColumn("k", _edits(F.col("la") + F.col("lb"), t)).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("k"))))
+    start, end = (F.floor((F.col("i") + j) * F.col("la") / (F.col("k") + 1)).cast("int") for j in (0, 1))
+    shift, size = F.col("lb") - F.col("la"), end - start
+    low = F.greatest(F.lit(0), start - F.col("i"), start + shift - (F.col("k") - F.col("i")))
+    high = F.least(F.col("lb") - size, start + F.col("i"), start + shift + (F.col("k") - F.col("i")))
+    return (cut.withColumn("size", size).withColumn("p", F.explode(F.when(low <= high, F.sequence(low, high))))
+            .select("name", "la", "lb", "i", F.substring("name", F.col("p") + 1, F.col("size")).alias("segment")))
+
+
+def candidate_pairs(names: DataFrame, threshold: float, others: DataFrame | None = None) -> DataFrame:
+    """(a, b): pairs of different names that can reach ``threshold``, each once; a from ``names`` and b from
+    ``others`` if given, else a < b. Names without a segment in common never meet."""
+    key = ["la", "lb", "i", "segment"]
+
+    def meet(short: DataFrame, long: DataFrame, a: str, b: str) -> DataFrame:
+        return (_segments(short, threshold).withColumnRenamed("name", a)
+                .join(_windows(long, threshold).withColumnRenamed("name", b), key).select("a", "b", (F.col("la") + F.col("lb")).alias("total")))
+
+    if others is None:
+        found = meet(names, names, "a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "total")
+    else:
+        found = meet(names, others, "a", "b").unionByName(meet(others, names, "b", "a"))
+    # The edit distance is never above the number of characters without a partner.
+    near = F.levenshtein("a", "b") <= _edits(F.col("total"), threshold)
+    return found.filter(F.col("a") != F.col("b")).distinct().filter(near).select("a", "b")
+
+
+def similar_pairs(names: DataFrame, threshold: float, either_order: bool = False, others: DataFrame | None = None) -> DataFrame:
+    """(a, b, score) for the pairs of :func:`candidate_pairs` whose similarity is at least ``threshold``. The
+    measure depends a little on the order of the names; ``either_order`` takes the larger value."""
+    def distinct(df: DataFrame) -> DataFrame:
+        return df.select("name").filter(F.length("name") > 0).distinct()
+
+    cands = candidate_pairs(distinct(names), threshold, None if others is None else distinct(others))
 
     @F.pandas_udf("double")
     def score(x: pd.Series, y: pd.Series) -> pd.Series:
-        return S.pair_ratios(x, y)
+        scores = S.pair_ratios(x, y)
+        return scores.combine(S.pair_ratios(y, x), max) if either_order else scores
 
     slots = names.sparkSession.sparkContext.defaultParallelism
     scored = cands.repartition(slots).select("a", "b", score("a", "b").alias("score"))
-    return scored.filter(F.col("score") >= t)
+    return scored.filter(F.col("score") >= threshold)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:

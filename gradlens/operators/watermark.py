@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def watermark_scan(tasks: DataFrame, pull_keys: DataFrame, initial: DataFrame) -> DataFrame:
-    """Per task: since (the effective lower bound), watermark_after and changed.
+    """Per task: since (the effective lower bound), since_given, watermark_before, watermark_after and changed.
 
     tasks:     msg_id, source, since_p (payload since or null), pull_id
     pull_keys: pull_id, max_key (largest row key of the pull), n_rows
@@ -37,8 +37,8 @@ def watermark_scan(tasks: DataFrame, pull_keys: DataFrame, initial: DataFrame) -
         g.rowsBetween(Window.unboundedPreceding, 0))
     scanned = grouped.select("*", F.greatest(base, run_max).alias("watermark_after"))
     prev = F.when(F.row_number().over(w) == 1, F.col("w0")).otherwise(F.lag("watermark_after").over(w))
-    with_since = scanned.select("*", F.when(is_since, F.col("since_p")).otherwise(prev).alias("since"))
+    with_since = scanned.select("*", prev.alias("watermark_before"), F.coalesce("since_p", prev).alias("since"))
     changed = (F.col("has_rows") & F.col("m").isNotNull()
                & (F.col("since").isNull() | (F.col("m") > F.col("since"))))
-    return with_since.select("msg_id", "source", "pull_id", "since", "watermark_after",
+    return with_since.select("msg_id", "source", "pull_id", "since", is_since.alias("since_given"), "watermark_before", "watermark_after",
                              F.coalesce(changed, F.lit(False)).alias("changed"))

@@ -3,18 +3,22 @@ the crawl health report, and the older fixed-position parser with its JSON outpu
 
 from __future__ import annotations
 
+import warnings
+
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import extract as X
 from ..functions.text import strip_ws
-from ..operators.crawl import cut_pages, empty_runs, stall_pages
-from ..operators.dedupe import first_wins
+from ..operators.crawl import cut_pages, empty_runs, repeated_pages, stall_pages
+from ..operators.dedupe import AppendTable, first_wins
 from ..schema import PAGE_RECORD_FIELDS, PAGE_RECORD_V1_KEYS
 from ..session import scratch_dir
 from ..sources import pages as P
 from ..sources.fs import path_exists
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table, spread, table_path
 
 ROW_KEY = ["crawl_id", "page_no", "row_no"]
 
@@ -38,7 +42,7 @@ def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing row of every fetched page as fourteen text fields ('' when absent)."""
-    return _once(P.page_records(result_pages(spark, data_dir)))
+    return _once(P.page_records(result_pages(spark, data_dir)).drop("start_term_full"))
 
 
 def page_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +120,68 @@ def crawl_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
             if not path_exists(spark, f"{summary_path}/_SUCCESS"):
                 summaries(spark, data_dir).write.mode("overwrite").parquet(summary_path)
             cuts = cut_pages(spark.read.parquet(summary_path), f"{out}/cuts")
-            kept = kept_records(page_records(spark, data_dir), cuts)
+            kept = kept_records(_once(P.page_records(result_pages(spark, data_dir))), cuts)
             kept.withColumn("record_key", record_key()).write.mode("overwrite").parquet(kept_path)
         kept = spark.read.parquet(kept_path)
-        winners = first_wins(kept, "record_key", ROW_KEY, keep=PAGE_RECORD_FIELDS)
+        winners = first_wins(kept, "record_key", ROW_KEY, keep=[*PAGE_RECORD_FIELDS, "start_term_full"])
         winners.write.mode("overwrite").parquet(final_path)
-    return spark.read.parquet(final_path).select("record_key", *ROW_KEY, *PAGE_RECORD_FIELDS)
+    return spark.read.parquet(final_path).select("record_key", *ROW_KEY, *PAGE_RECORD_FIELDS, "start_term_full")
 
 
 def crawl_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Crawl job: fetched pages to one first-seen record set, each crawl cut at a pagination stall
     or a long empty run."""
-    return crawl_records(spark, data_dir, out_dir)
+    return crawl_records(spark, data_dir, out_dir).drop("start_term_full")
+
+
+SAVED_RECORDS = T.StructType([T.StructField(c, T.StringType()) for c in ("record_key", *PAGE_RECORD_FIELDS)])
+
+
+def saved_set(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The record set at ``path``: saved_id and the fourteen text fields. Without one the set is empty; an
+    unreadable one counts as empty with a warning, or stops the job if ``strict``."""
+    columns = ["saved_id", *PAGE_RECORD_FIELDS]
+    if path_exists(spark, path):
+        try:
+            return spark.read.parquet(path).select(*columns)
+        except PySparkException as e:
+            if strict:
+                raise
+            warnings.warn(f"the saved record set {path} can't be read, starting without it: {e}", stacklevel=2)
+    return spark.createDataFrame([], "saved_id long, " + ", ".join(f"{c} string" for c in PAGE_RECORD_FIELDS))
+
+
+def crawl_continue(spark: SparkSession, data_dir: str, root: str | None = None, saved_path: str | None = None,
+                   strict: bool = False) -> DataFrame:
+    """Continue a crawl: the records that earlier runs saved, and those of the fetched pages that none of them has.
+
+    New records are appended under ``root``, one load per run, and the next run with the same ``root``
+    starts from them. A run works in a folder of its own and writes what it has parsed, kept and chosen
+    there; if it was stopped, the next run finishes it, and no record is added twice."""
+    out = root or scratch_dir(spark, "crawl-continue")
+    saved = saved_set(spark, saved_path or table_path(data_dir, "saved_records"), strict).withColumn("record_key", record_key())
+    table = AppendTable(spark, f"{out}/records", SAVED_RECORDS, key="record_key")
+    run = f"run-{table.finished_loads()}"
+    found = crawl_records(spark, data_dir, f"{out}/{run}")
+    known = saved.select("record_key").unionByName(table.read().select("record_key"))
+    table.append(found.join(known.join(found.select("record_key"), "record_key", "left_semi"), "record_key", "left_anti"), run)
+    order = ["saved_id", "record_key", *PAGE_RECORD_FIELDS]
+    return saved.select(*order).unionByName(table.read().withColumn("saved_id", F.lit(None).cast("long")).select(*order))
+
+
+def crawl_page_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """State of every crawled page: failed, no_table, empty, repeated (same first and last result as the page
+    with records before it) or ok, and whether it lies behind its crawl's cut."""
+    out = out_dir or scratch_dir(spark, "page-health")
+    summaries(spark, data_dir).write.mode("overwrite").parquet(f"{out}/summaries")
+    pages = spark.read.parquet(f"{out}/summaries")
+    repeated = repeated_pages(pages, f"{out}/repeated").select("crawl_id", "page_no", F.lit(True).alias("again"))
+    state = (F.when(~F.col("fetched"), "failed").when((F.col("n_records") == 0) & ~F.col("has_table"), "no_table")
+             .when(F.col("n_records") == 0, "empty").when(F.col("again"), "repeated").otherwise("ok"))
+    cut = (F.col("page_no") >= F.col("stall_page")) | (F.col("page_no") > F.col("empty_page"))
+    return (pages.join(repeated, ["crawl_id", "page_no"], "left").join(cut_pages(pages, f"{out}/cuts"), "crawl_id")
+            .select("crawl_id", "page_no", state.alias("state"), F.when(F.col("fetched"), F.col("n_records")).otherwise(0).cast("long").alias("records"),
+                    "first_url", "last_url", F.coalesce(cut, F.lit(False)).alias("cut")))
 
 
 def crawl_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -63,6 +63,11 @@ class WorkerState:
     def write_watermarks(self, table: DataFrame, version: int) -> None:
         table.select(*WATERMARKS.fieldNames()).write.mode("overwrite").parquet(f"{self.watermark_dir}/v={version}")
 
+    @property
+    def report_dir(self) -> str:
+        """What each scrape task of the worker did: one row per task."""
+        return f"{self.root}/reports"
+
     def dead_letter_dir(self, name: str) -> str:
         return f"{self.root}/dead_letter/{name}"
 
@@ -72,6 +77,28 @@ def pull_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pull_id").agg(F.max("sort_key").alias("max_key"), F.count(F.lit(1)).alias("n_rows"))
 
 
+def fetched_rows(scan: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per task of ``scan`` the normalised rows of its pull that lie above the task's lower bound."""
+    return (scan.select("msg_id", "pull_id", "since").join(rows, "pull_id")
+            .filter(F.col("since").isNull() | (F.col("sort_key") > F.col("since"))))
+
+
+def requested_rows(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The normalised rows of the pulls that ``tasks`` ask for; other pulls are not parsed."""
+    return normalize_frame(rows.join(tasks.select("pull_id").distinct(), "pull_id", "left_semi"))
+
+
+def advance_watermarks(state: WorkerState, marks: DataFrame, scan: DataFrame, version: int) -> None:
+    """Store the watermark table after the tasks of ``scan``: for each source the last value that a task set."""
+    last = (scan.filter("changed").groupBy("source")
+            .agg(F.max_by("watermark_after", "msg_id").alias("new_seen")))
+    merged = (marks.join(last, "source", "full_outer")
+              .select("source", F.coalesce("new_seen", "last_seen").alias("last_seen"),
+                      F.when(F.col("new_seen").isNotNull(), F.current_timestamp()).otherwise(F.col("updated_at"))
+                      .alias("updated_at")))
+    state.write_watermarks(merged, version)
+
+
 def apply_scrape_tasks(state: WorkerState, tasks: DataFrame, batch: int, load_id: str,
                        rows: DataFrame | None = None) -> DataFrame:
     """Apply scrape tasks (msg_id, source, since_p, pull_id) in msg_id order.
@@ -85,15 +112,14 @@ def apply_scrape_tasks(state: WorkerState, tasks: DataFrame, batch: int, load_id
     Re-running the same ``batch``/``load_id`` reproduces the same result.
     """
     spark = state.spark
-    rows = normalize_frame(rows if rows is not None else read_table(spark, state.data_dir, "scraped_rows"))
+    rows = requested_rows(rows if rows is not None else read_table(spark, state.data_dir, "scraped_rows"), tasks)
     marks = state.watermarks(before_version=batch)
     scan = watermark_scan(tasks, pull_keys(rows), marks.select("source", "last_seen"))
     scan_path = f"{state.root}/scan/batch={batch}"
     scan.write.mode("overwrite").parquet(scan_path)
     scan = spark.read.parquet(scan_path)
 
-    fetched = (scan.select("msg_id", "pull_id", "since").join(rows, "pull_id")
-               .filter(F.col("since").isNull() | (F.col("sort_key") > F.col("since"))))
+    fetched = fetched_rows(scan, rows)
     has_url = F.col("url").isNotNull() & (F.col("url") != "")
     dead = fetched.filter(has_url & ~F.col("date_ok"))
     dead.select("msg_id", "pull_id", "pos", "url", F.lit("bad_date").alias("reason")) \
@@ -118,14 +144,7 @@ def apply_scrape_tasks(state: WorkerState, tasks: DataFrame, batch: int, load_id
                       F.coalesce("dead_lettered", F.lit(0)).cast("bigint").alias("dead_lettered"),
                       "watermark_after", "changed"))
 
-    # New watermark table: the last task's value for every source a task changed.
-    last = (scan.filter("changed").groupBy("source")
-            .agg(F.max_by("watermark_after", "msg_id").alias("new_seen")))
-    merged = (marks.join(last, "source", "full_outer")
-              .select("source", F.coalesce("new_seen", "last_seen").alias("last_seen"),
-                      F.when(F.col("new_seen").isNotNull(), F.current_timestamp()).otherwise(F.col("updated_at"))
-                      .alias("updated_at")))
-    state.write_watermarks(merged, batch)
+    advance_watermarks(state, marks, scan, batch)
     return report
 
 

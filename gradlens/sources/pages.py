@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import extract as X
-from ..functions.html import first_href, fragment_text, split_elements
+from ..functions.html import first_href, fragment_text, markup, split_elements
 from ..schema import PAGE_RECORD_FIELDS, RESULT_SITE
 
 
+def _fetched(pages: DataFrame) -> DataFrame:
+    """Fetched pages, reduced to markup once for all expressions over it."""
+    return pages.filter(F.col("html").isNotNull()).select("crawl_id", "page_no", markup(F.col("html")).alias("html"))
+
+
 def _rows_with_cells(html: Column, min_cells: int) -> Column:
     """array<struct<html, cells>> of the page's rows that have at least ``min_cells`` cells."""
     rows = F.transform(split_elements(html, "tr", tables=1), lambda r: F.struct(r.alias("html"),
@@ -39,7 +44,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     """One row per qualifying ``<tr>`` (at least 4 cells) of every fetched page, with row_no and
     the cell texts; keeps crawl_id, page_no."""
     rows = _rows_with_cells(F.col("html"), 4)
-    return (pages.filter(F.col("html").isNotNull())
+    return (_fetched(pages)
             .select("crawl_id", "page_no", F.posexplode(rows).alias("pos", "row"))
             .select("crawl_id", "page_no", (F.col("pos") + 1).cast("int").alias("row_no"),
                     F.col("row.html").alias("row_html"),
@@ -60,7 +65,7 @@ def pick_cells(rows: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """crawl_id, page_no, row_no and the fourteen text fields of every listing row."""
+    """crawl_id, page_no, row_no, the fourteen text fields and start_term_full (season and year) of every listing row."""
     picked = pick_cells(page_rows(pages))
     blob = F.concat(F.col("program"), F.lit(" "), F.col("comments_cell"), F.lit(" "), F.col("status_cell"))
     staged = picked.select("crawl_id", "page_no", "row_no", "program", "university", "overview_url",
@@ -72,21 +77,23 @@ def page_records(pages: DataFrame) -> DataFrame:
         X.extract_status(F.col("status_cell")).alias("applicant_status"),
         X.extract_status_date(F.col("status_cell")).alias("status_date"),
         X.extract_term(F.col("blob")).alias("start_term"),
+        X.extract_term_full(F.col("blob")).alias("start_term_full"),
         X.extract_citizenship(F.col("blob")).alias("citizenship"),
         gre["gre_general"].alias("gre_general"), gre["gre_verbal"].alias("gre_verbal"), gre["gre_aw"].alias("gre_aw"),
         X.extract_degree(F.col("program")).alias("degree_level"),
         X.extract_gpa(F.col("blob")).alias("gpa"))
-    return out.select("crawl_id", "page_no", "row_no", *PAGE_RECORD_FIELDS)
+    return out.select("crawl_id", "page_no", "row_no", *PAGE_RECORD_FIELDS, "start_term_full")
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
-    """Per fetched page row: fetched (html not null), n_records, first_url and last_url of its
+    """Per fetched page row: fetched (html not null), has_table, n_records, first_url and last_url of its
     listing rows. Narrow: computed from the page's own HTML without exploding it."""
     rows = _rows_with_cells(F.col("html"), 4)
     urls = F.transform(rows, lambda r: first_href(r["html"], "/result/"))
     full = F.transform(urls, lambda h: F.when(h != "", F.concat(F.lit(RESULT_SITE), h)).otherwise(F.lit("")))
-    return pages.select(
+    return pages.select("crawl_id", "page_no", markup(F.col("html")).alias("html")).select(
         "crawl_id", "page_no", F.col("html").isNotNull().alias("fetched"),
+        F.coalesce(F.col("html").rlike(r"(?i)<table\b"), F.lit(False)).alias("has_table"),
         F.coalesce(F.size(rows), F.lit(0)).alias("n_records"),
         F.try_element_at(full, F.lit(1)).alias("first_url"),
         F.try_element_at(full, F.lit(-1)).alias("last_url"))
@@ -95,7 +102,7 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 def page_records_v1(pages: DataFrame) -> DataFrame:
     """Older fixed-position parser: rows with at least 5 cells, nine-key records."""
     rows = _rows_with_cells(F.col("html"), 5)
-    exploded = (pages.filter(F.col("html").isNotNull())
+    exploded = (_fetched(pages)
                 .select("crawl_id", "page_no", F.posexplode(rows).alias("pos", "row"))
                 .select("crawl_id", "page_no", (F.col("pos") + 1).cast("int").alias("row_no"),
                         F.col("row.cells").alias("cells")))
@@ -121,7 +128,7 @@ def page_records_v1(pages: DataFrame) -> DataFrame:
 
 def program_split_v1(pages: DataFrame) -> DataFrame:
     rows = _rows_with_cells(F.col("html"), 5)
-    exploded = (pages.filter(F.col("html").isNotNull())
+    exploded = (_fetched(pages)
                 .select("crawl_id", "page_no", F.posexplode(rows).alias("pos", "row"))
                 .select("crawl_id", "page_no", (F.col("pos") + 1).cast("int").alias("row_no"),
                         fragment_text(F.col("row.cells")[1], "").alias("t")))

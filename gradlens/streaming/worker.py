@@ -87,7 +87,8 @@ def process_batch(state: WorkerState, messages: DataFrame, batch: int) -> None:
     dead_letters(validated).write.mode("overwrite").parquet(state.dead_letter_dir(f"messages/batch={batch}"))
     tasks = scrape_tasks(validated)
     if tasks.limit(1).count() > 0:
-        apply_scrape_tasks(state, tasks, batch=batch, load_id=f"batch-{batch}")
+        report = apply_scrape_tasks(state, tasks, batch=batch, load_id=f"batch-{batch}")
+        report.write.mode("overwrite").parquet(f"{state.report_dir}/batch={batch}")
     recompute = (validated.filter(F.col("valid") & (F.col("kind") == RECOMPUTE))
                  .agg(F.max("msg_id")).first()[0])
     refresh_summary(state, batch, recompute)

@@ -199,10 +199,10 @@ def test_read_export_files(spark, tmp_path):
     bad = tmp_path / "d.json"
     bad.write_text("{not json", encoding="utf-8")
     got = sorted(tuple(r) for r in read_export_files(spark, [str(arr)], layout="array").collect())
-    assert [(f, p, json.loads(b)) for f, p, b in got] == [("a.json", 0, {"url": "u1", "gpa": 3.5}),
-                                                          ("a.json", 1, 7), ("a.json", 2, {"url": "ü2"})]
+    assert [(f, p, json.loads(b)) for f, p, b in got] == [(f"file:{arr}", 0, {"url": "u1", "gpa": 3.5}),
+                                                          (f"file:{arr}", 1, 7), (f"file:{arr}", 2, {"url": "ü2"})]
     got = sorted(tuple(r) for r in read_export_files(spark, [str(lines)]).collect())
-    assert got == [("b.jsonl", 0, '{"url": "u3"}'), ("b.jsonl", 1, "[1]"), ("b.jsonl", 2, "{bad")]
+    assert got == [(f"file:{lines}", 0, '{"url": "u3"}'), (f"file:{lines}", 1, "[1]"), (f"file:{lines}", 2, "{bad")]
     with pytest.raises(ValueError):
         read_export_files(spark, [str(obj)], layout="array")
     assert read_export_files(spark, [str(obj), str(bad)], layout="array", tolerant=True).count() == 0
@@ -226,7 +226,7 @@ def test_json_lines_positions_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     expected = [i for i in range(3000) if i % 7]
-    for f in ("x0.jsonl", "x1.jsonl"):
+    for f in [f"file:{p}" for p in paths]:
         mine = sorted((r["pos"], json.loads(r["body"])["i"]) for r in rows if r["source_file"] == f)
         assert [p for p, _ in mine] == list(range(len(expected)))
         assert [i for _, i in mine] == expected

@@ -171,8 +171,8 @@ def test_pull_and_load_invariants(spark, tmp_path):
     canon = {u for (u,) in _q("sf0.01", "SELECT university FROM T(canon_universities)T")}
     added = [r for r in rows if r["url"] not in base]
     assert added
-    snapped = [r["llm_generated_university"] in canon for r in added if r["llm_generated_university"] is not None]
-    assert sum(snapped) / len(snapped) >= 0.9
+    names = {r["llm_generated_university"] for r in added} - canon - {None}
+    assert all(sim(n, c) < 0.9 for n in names for c in canon)  # only names without a close canonical one stay as written
 
 
 def test_pull_and_load_takes_names_from_the_latest_reply(spark, tmp_path):
@@ -183,7 +183,7 @@ def test_pull_and_load_takes_names_from_the_latest_reply(spark, tmp_path):
     canon = [u for (u,) in _q("sf0.01", "SELECT university FROM T(canon_universities)T")]
     latest = {u: reply for u, reply in _q("sf0.01", "SELECT url, reply FROM T(crawl_replies)T ORDER BY created_at, reply_id")}
     replied = 0
-    for r in spark.read.parquet(str(tmp_path / "pull/crawl/records")).collect():
+    for r in spark.read.parquet(str(tmp_path / "pull/pull-0/crawl/records")).collect():
         url = r["overview_url"].strip()
         if not url or url in known:
             continue

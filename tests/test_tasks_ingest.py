@@ -9,6 +9,7 @@ import pytest
 
 from gradlens.plans import ingest as I
 from gradlens.plans import rows as R
+from gradlens.streaming import requests as Q
 from gradlens.streaming import tasks as T
 from gradlens.streaming import worker as W
 
@@ -220,3 +221,52 @@ def test_messages_count_in_their_own_order(spark, tmp_path):
         state = W.run_worker(spark, d, str(tmp_path / f"{name}-root"), str(tmp_path / name))
         marks.append({r["source"]: r["last_seen"] for r in state.watermarks().collect()})
     assert marks[0] == marks[1]
+
+
+def _request_tasks(folder):
+    return [(s or "applicant_data_json", since or None, p)
+            for _, p, s, since in sorted(_q(folder, "SELECT request_id, pull_id, source, since FROM T(pull_requests)T"))]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_requests_give_the_same_rows_however_they_are_spread_over_runs(spark, folder, tmp_path):
+    d = data_dir(folder)
+    ids = sorted(r for (r,) in _q(folder, "SELECT request_id FROM T(pull_requests)T"))
+    reports, inserted, _, _ = py_worker(folder, _request_tasks(folder))
+    expected = [(i, fetched, ins, after) for i, (_, _, fetched, ins, _, after) in zip(ids, reports)]
+    root = str(tmp_path / "two")
+    assert_same(Q.publish_and_ingest(spark, d, root), expected)
+    table = I.WorkerState(spark, d, root).applicants
+    stored = sorted(map(tuple, table.read().select("p_id", "url").collect()))
+    assert len({u for _, u in stored}) == len(stored) == len({p for p, _ in stored})
+    assert {u for _, u in stored} == {u for (u,) in _q(folder, "SELECT url FROM T(applicants)T")} | set(inserted)
+    assert_same(Q.publish_and_ingest(spark, d, root), expected)  # nothing new: nothing changes
+    assert sorted(map(tuple, table.read().select("p_id", "url").collect())) == stored
+    if folder == "odd":
+        requests, other = spark.read.parquet(f"{d}/pull_requests.parquet"), str(tmp_path / "five")
+        for last in [*ids[5::7], ids[-1]]:
+            Q.ingest_requests(spark, d, other, requests.filter(requests.request_id <= last))
+        assert_same(Q.publish_and_ingest(spark, d, other), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_watermark_history(spark, folder, tmp_path):
+    tasks, names = [], []
+    for m, b in sorted(_q(folder, "SELECT msg_id, body FROM T(task_messages)T")):
+        reason, kind, payload = py_validate(b)
+        if reason is None and kind == "scrape_new_data":
+            pull, source, since = (payload.get(k) for k in ("pull_id", "source", "since"))
+            names.append(("message", m))
+            tasks.append((source if pyref.truthy(source) else "applicant_data_json", since if pyref.truthy(since) else None,
+                          pull if isinstance(pull, int) and not isinstance(pull, bool) else None))
+    names += [("request", i) for (i,) in sorted(_q(folder, "SELECT request_id FROM T(pull_requests)T"))]
+    tasks += _request_tasks(folder)
+    marks = dict(_q(folder, "SELECT source, last_seen FROM T(ingestion_watermarks)T"))
+    expected = []
+    for name, (source, since_p, _), (_, since, fetched, _, _, after) in zip(names, tasks, py_worker(folder, tasks)[0]):
+        before, marks[source] = marks.get(source), after
+        expected.append((*name, source, since, since_p is not None, before, fetched, after, bool(before and after and after < before)))
+    root = str(tmp_path / "history")
+    assert_same(Q.watermark_history(spark, data_dir(folder), root), expected)
+    assert_same(Q.watermark_history(spark, data_dir(folder), root), expected)
+    assert any(r[-1] for r in expected) or folder == "odd"
