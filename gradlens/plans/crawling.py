@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import warnings
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,10 +145,10 @@ def saved_set(spark: SparkSession, path: str, strict: bool = False) -> DataFrame
     if path_exists(spark, path):
         try:
             return spark.read.parquet(path).select(*columns)
-        except PySparkException as e:
+        except (PySparkException, Py4JJavaError) as e:  # a file that is no Parquet file raises the latter
             if strict:
                 raise
-            warnings.warn(f"the saved record set {path} can't be read, starting without it: {e}", stacklevel=2)
+            warnings.warn(f"the saved record set {path} can't be read, starting without it: {str(e)[:200]}", stacklevel=2)
     return spark.createDataFrame([], "saved_id long, " + ", ".join(f"{c} string" for c in PAGE_RECORD_FIELDS))
 
 
