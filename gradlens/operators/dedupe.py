@@ -54,6 +54,14 @@ class AppendTable:
     def finished_loads(self) -> int:
         return len(self._loads())
 
+    def load_names(self) -> list[str]:
+        return list(self._loads())
+
+    def read_load(self, load_id: str | None) -> DataFrame:
+        """The rows of one finished load; None stands for the base."""
+        folders = self.base if load_id is None else [self._loads()[load_id]["folder"]]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
     def read(self, exclude_load: str | None = None) -> DataFrame:
         """The whole table; ``exclude_load`` leaves out one load (used when a load is redone)."""
         folders = [line["folder"] for load, line in self._loads().items() if load != exclude_load]

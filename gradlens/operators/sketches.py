@@ -1,15 +1,9 @@
-"""Approximate distinct counts and heavy hitters for sizing standardisation work.
-
-Heavy hitters use a mergeable frequency summary (Misra-Gries): each partition keeps at most
-``capacity`` counters, computed with pandas inside the task, and the summaries are merged by a
-grouped sum. Every estimate undercounts by at most N / (capacity + 1).
-"""
+"""Approximate distinct counts and heavy hitters for sizing standardisation work."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +13,16 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> Dat
     return df.agg(*[F.approx_count_distinct(c, rsd).cast("bigint").alias(c) for c in columns])
 
 
-def _frequent_items(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            vc = pdf[column].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64")
-        if len(counts) > capacity:
-            # Misra-Gries reduction: subtract the (capacity+1)-th largest count from every counter.
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"value": counts.index.astype(object), "est": counts.values})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, report_share: float, capacity: int) -> DataFrame:
-    """Values whose estimated count is at least ``report_share`` of the non-null rows, with the
-    estimate. With ``capacity`` counters per partition the estimate is at most
-    N / (capacity + 1) below the exact count."""
-    n = df.filter(F.col(column).isNotNull()).count()
-    summaries = df.select(column).mapInPandas(_frequent_items(column, capacity), "value string, est bigint")
-    merged = summaries.groupBy("value").agg(F.sum("est").cast("bigint").alias("est"))
-    return merged.filter(F.col("est") >= F.lit(report_share * n))
+def heavy_hitters(df: DataFrame, column: str, report_share: float, error: float) -> DataFrame:
+    """value, est: the values whose estimated count is at least ``report_share`` of the non-null rows.
+
+    An estimate is at most ``error`` (a share of those rows, below ``report_share``) away from the exact
+    count. The sketch behind it merges across tasks and has a fixed size, however many values there are."""
+    tracked = math.ceil(4 / error)  # a sketch with room for m values errs by at most 3.5 / m
+    most = math.ceil(1 / (report_share - error))  # no more values than this can reach the share
+    value = F.col(column)
+    found = df.filter(value.isNotNull()).select(value.alias("_value")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k(_value, {most}, {tracked})").alias("_top"))
+    return (found.select("_rows", F.explode("_top").alias("_top"))
+            .filter(F.col("_top.count") >= F.lit(report_share) * F.col("_rows"))
+            .select(F.col("_top.item").alias("value"), F.col("_top.count").alias("est")))

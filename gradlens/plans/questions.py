@@ -9,6 +9,8 @@ merges both in one final aggregate instead of eleven separate scans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,61 +232,89 @@ def _pct_text_sql(x: str) -> str:
             f"ELSE format_string('%.2f%%', {x}) END")
 
 
-def dashboard_frame(a: DataFrame, report_extras: bool = False) -> DataFrame:
-    """All catalogue answers in one row: one aggregate pass for every scalar answer and one
-    narrow pass for the top programs.
+_SUMS = [f"s_{c}" for c in [*SCORES, *_GPA_MEANS]]
+PARTIALS = [*_COUNTS, *[f"n_{c}" for c in [*SCORES, *_GPA_MEANS]], *_SUMS]
+TOP_PROGRAMS = 5
+# The dashboard's columns.
+ANSWERS = ["q1_fall_2026_count", "q2_pct_international", "q3_avg_gpa", "q3_avg_gre", "q3_avg_gre_v",
+           "q3_avg_gre_aw", "q4_avg_gpa_american_fall_2026", "q5_pct_accepted_fall_2025",
+           "q6_avg_gpa_accepted_fall_2026", "q7_jhu_ms_cs", "q8_top_univ_phd_cs_accepted_2026",
+           "q9_top_univ_phd_cs_accepted_2026_raw", "q10a_top_programs", "q10b_avg_gpa_international"]
 
-    With ``report_extras`` the row also carries the unformatted percentages and the
-    three-pattern Johns Hopkins count that the text report prints.
-    """
+
+def partial_answers(a: DataFrame, *by: str) -> DataFrame:
+    """Rows, and the counts and sums behind every scalar answer, over all rows or per group of ``by``.
+
+    The :data:`PARTIALS` of separate parts of a table add up to those of the whole table."""
     # Lower-cased text once per row, then one boolean per question; the aggregate only counts and
     # sums, which keeps its generated code small.
-    lowered = a.selectExpr("term", "status", "us_or_international", "gpa", "gre", "gre_v", "gre_aw",
+    lowered = a.selectExpr(*by, "term", "status", "us_or_international", "gpa", "gre", "gre_v", "gre_aw",
                            "lower(degree) AS ld", "lower(llm_generated_program) AS lp",
                            "lower(llm_generated_university) AS lu", "lower(program) AS lr")
-    flags = lowered.selectExpr(*[f"coalesce({cond}, false) AS {name}" for name, cond in _FLAGS.items()],
+    flags = lowered.selectExpr(*by, *[f"coalesce({cond}, false) AS {name}" for name, cond in _FLAGS.items()],
                                "gpa", "gre", "gre_v", "gre_aw")
     partials = ([f"count_if({c}) AS {c}" for c in _COUNTS]
-                + [f"sum({c}) AS s_{c}" for c in SCORES] + [f"count({c}) AS n_{c}" for c in SCORES]
-                + [f"sum(CASE WHEN {c} THEN gpa END) AS s_{c}" for c in _GPA_MEANS]
-                + [f"count_if({c}) AS n_{c}" for c in _GPA_MEANS])
-    scalars = flags.agg(*[F.expr(p) for p in partials])
-    # The top programs come from a narrow second scan: two columns, the term filter pushed to the
-    # Parquet reader, and a per-partition top-k.
-    top = (a.filter(is_fall_2026()).groupBy("program").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("program").asc_nulls_last()).limit(5)
-           .selectExpr("named_struct('program', program, 'n', n) AS top"))
-    part_cols = scalars.columns
-    stacked = (scalars.selectExpr(*part_cols, "CAST(NULL AS struct<program:string,n:bigint>) AS top")
-               .unionByName(top, allowMissingColumns=True))
+                + [f"count({c}) AS n_{c}" for c in SCORES] + [f"count_if({c}) AS n_{c}" for c in _GPA_MEANS]
+                + [f"sum({c}) AS s_{c}" for c in SCORES] + [f"sum(CASE WHEN {c} THEN gpa END) AS s_{c}" for c in _GPA_MEANS])
+    return flags.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), *[F.expr(p) for p in partials])
+
+
+def program_counts(a: DataFrame, *by: str) -> DataFrame:
+    """program, n: Fall 2026 rows per program (null is one), over all rows or per group of ``by``."""
+    return a.filter(is_fall_2026()).groupBy(*by, "program").agg(F.count(F.lit(1)).alias("n"))
+
+
+def answer_columns(total: Callable[[str], str], top: str) -> list[str]:
+    """SQL of the dashboard's columns: ``total`` gives the SQL of a partial's total, ``top`` is that of the top programs."""
+    def count(c):
+        return f"coalesce({total(c)}, 0)"
+
+    def mean(c):
+        return _mean_sql(total(f"s_{c}"), total(f"n_{c}"))
+
+    return [
+        f"CAST({count('f26')} AS bigint) AS q1_fall_2026_count",
+        f"{_pct_text_sql(_pct_sql(count('q2h'), count('q2b')))} AS q2_pct_international",
+        *[f"{mean(c)} AS q3_avg_{c}" for c in SCORES],
+        f"{mean('q4')} AS q4_avg_gpa_american_fall_2026",
+        f"{_pct_text_sql(_pct_sql(count('q5h'), count('f25')))} AS q5_pct_accepted_fall_2025",
+        f"{mean('q6')} AS q6_avg_gpa_accepted_fall_2026",
+        f"CAST({count('q7')} AS bigint) AS q7_jhu_ms_cs",
+        f"CAST({count('q8')} AS bigint) AS q8_top_univ_phd_cs_accepted_2026",
+        f"CAST({count('q9')} AS bigint) AS q9_top_univ_phd_cs_accepted_2026_raw",
+        f"{top} AS q10a_top_programs",
+        f"{mean('q10b')} AS q10b_avg_gpa_international",
+    ]
 
-    def tot(c):
-        return f"coalesce(sum({c}), 0)"
 
+def combined_answers(partials: DataFrame, programs: DataFrame, report_extras: bool = False) -> DataFrame:
+    """All catalogue answers in one row, from partials of any number of parts and one count per program."""
+    top = (programs.orderBy(F.col("n").desc(), F.col("program").asc_nulls_last()).limit(TOP_PROGRAMS)
+           .selectExpr("named_struct('program', program, 'n', n) AS top"))
+    stacked = (partials.selectExpr(*PARTIALS, "CAST(NULL AS struct<program:string,n:bigint>) AS top")
+               .unionByName(top, allowMissingColumns=True))
     order = ("(x, y) -> CASE WHEN x.n > y.n THEN -1 WHEN x.n < y.n THEN 1 "
              "WHEN x.program IS NULL AND y.program IS NULL THEN 0 WHEN x.program IS NULL THEN 1 "
              "WHEN y.program IS NULL THEN -1 WHEN x.program < y.program THEN -1 "
              "WHEN x.program > y.program THEN 1 ELSE 0 END")
-    out = [
-        f"CAST({tot('f26')} AS bigint) AS q1_fall_2026_count",
-        f"{_pct_text_sql(_pct_sql(tot('q2h'), tot('q2b')))} AS q2_pct_international",
-        *[f"{_mean_sql(f'sum(s_{c})', f'sum(n_{c})')} AS q3_avg_{c}" for c in SCORES],
-        f"{_mean_sql('sum(s_q4)', 'sum(n_q4)')} AS q4_avg_gpa_american_fall_2026",
-        f"{_pct_text_sql(_pct_sql(tot('q5h'), tot('f25')))} AS q5_pct_accepted_fall_2025",
-        f"{_mean_sql('sum(s_q6)', 'sum(n_q6)')} AS q6_avg_gpa_accepted_fall_2026",
-        f"CAST({tot('q7')} AS bigint) AS q7_jhu_ms_cs",
-        f"CAST({tot('q8')} AS bigint) AS q8_top_univ_phd_cs_accepted_2026",
-        f"CAST({tot('q9')} AS bigint) AS q9_top_univ_phd_cs_accepted_2026_raw",
-        f"array_sort(collect_list(top), {order}) AS q10a_top_programs",
-        f"{_mean_sql('sum(s_q10b)', 'sum(n_q10b)')} AS q10b_avg_gpa_international",
-    ]
+    out = answer_columns(lambda c: f"sum({c})", f"array_sort(collect_list(top), {order})")
     if report_extras:
-        out += [f"CAST({tot('q7_cli')} AS bigint) AS q7_cli",
-                f"{_pct_sql(tot('q2h'), tot('q2b'))} AS q2_num",
-                f"{_pct_sql(tot('q5h'), tot('f25'))} AS q5_num"]
+        out += ["CAST(coalesce(sum(q7_cli), 0) AS bigint) AS q7_cli",
+                f"{_pct_sql('coalesce(sum(q2h), 0)', 'coalesce(sum(q2b), 0)')} AS q2_num",
+                f"{_pct_sql('coalesce(sum(q5h), 0)', 'coalesce(sum(f25), 0)')} AS q5_num"]
     return stacked.agg(*[F.expr(e) for e in out])
 
 
+def dashboard_frame(a: DataFrame, report_extras: bool = False) -> DataFrame:
+    """All catalogue answers in one row: one aggregate pass for every scalar answer and one
+    narrow pass (two columns, the term filter pushed to the Parquet reader) for the top programs.
+
+    With ``report_extras`` the row also carries the unformatted percentages and the
+    three-pattern Johns Hopkins count that the text report prints.
+    """
+    return combined_answers(partial_answers(a), program_counts(a), report_extras)
+
+
 def analysis_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All catalogue answers under fourteen stable keys, in one pass over applicants."""
     return dashboard_frame(applicants(spark, data_dir))

@@ -76,11 +76,49 @@ def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw program texts holding about 1 % of the rows or more, with estimated counts.
 
-    Reports estimates of at least 0.75 % of the non-null rows; with 2000 counters per partition
-    each estimate is within 0.05 % of that total below the exact count.
+    Reports estimates of at least 0.75 % of the non-null rows. Each is within 0.05 % of that total of
+    the exact count.
     """
-    return (heavy_hitters(applicants(spark, data_dir), "program", 0.0075, 2000)
-            .select(F.col("value").alias("program"), "est"))
+    return heavy_hitters(applicants(spark, data_dir), "program", 0.0075, 0.0005).select(F.col("value").alias("program"), "est")
+
+
+PEERS = 25
+_TOP_GRADE = 400  # a GPA of 4 in hundredths
+
+
+def peer_outcomes(spark: SparkSession, data_dir: str, peers: int = PEERS) -> DataFrame:
+    """How the decided applicants with the nearest GPA fared, for every applicant still waiting.
+
+    Peers have the same standardised university and degree. Those as far away as the last of the nearest
+    ``peers`` count too. GPAs are hundredths, so a university and degree is a table of at most 401 counts,
+    however many applicants it has, and the distance that takes in enough peers is read off its running sums."""
+    status = F.lower(F.regexp_replace("status", r"(?U)\s+", ""))
+    group = ["university", "degree"]
+    rows = (applicants(spark, data_dir).filter(F.col("gpa").between(0, 4))
+            .select("p_id", F.col("llm_generated_university").alias("university"), "degree", status.alias("status"),
+                    (F.round(F.col("gpa").cast("string").cast("decimal(38,18)"), 2) * 100).cast("int").alias("grade"))
+            .dropna(subset=group))
+    decided = (rows.filter(F.col("status").isin("accepted", "rejected")).groupBy(*group, "grade")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "accepted").alias("accepted")))
+    every_grade = decided.select(*group).distinct().select(
+        *group, F.explode(F.sequence(F.lit(0), F.lit(_TOP_GRADE))).alias("grade"), F.lit(0).alias("n"), F.lit(0).alias("accepted"))
+    up_to = Window.partitionBy(*group).orderBy("grade")
+    sums = (decided.unionByName(every_grade).groupBy(*group, "grade").agg(F.sum("n").alias("n"), F.sum("accepted").alias("accepted"))
+            .select(*group, F.struct("grade", F.sum("n").over(up_to).alias("n"), F.sum("accepted").over(up_to).alias("accepted")).alias("s"))
+            .groupBy(*group).agg(F.sort_array(F.collect_list("s")).alias("sums")))
+
+    def within(gap: F.Column, what: str) -> F.Column:
+        upper = F.get("sums", F.least(F.col("grade") + gap, F.lit(_TOP_GRADE)))[what]
+        return upper - F.coalesce(F.get("sums", F.col("grade") - gap - 1)[what], F.lit(0))
+
+    waiting = rows.filter(F.col("status").isin("waitlisted", "interview"))
+    enough = F.least(F.lit(peers), F.get("sums", F.lit(_TOP_GRADE))["n"])
+    gaps = F.filter(F.sequence(F.lit(0), F.lit(_TOP_GRADE)), lambda gap: within(gap, "n") >= enough)
+    found = (waiting.select(*group, "grade").distinct().join(sums, group).withColumn("gap", gaps[0])
+             .select(*group, "grade", "gap", within(F.col("gap"), "n").alias("n"), within(F.col("gap"), "accepted").alias("accepted")))
+    return (waiting.drop("status").join(found, [*group, "grade"], "left")
+            .select("p_id", F.coalesce("n", F.lit(0)).alias("n_peers"), F.coalesce("accepted", F.lit(0)).alias("accepted"),
+                    percent(F.col("accepted"), F.col("n")).alias("pct_accepted"), (F.col("gap") / 100).alias("max_gap")))
 
 
 _ACC_SQL = "count(*) FILTER (WHERE status = 'Accepted')"

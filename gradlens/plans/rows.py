@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ..functions import extract as X
 from ..functions import text as T
 from ..schema import DEFAULT_SOURCE, SCORE_COLUMNS
-from ..sources.tables import read_table
+from ..session import scratch_dir
+from ..sources.tables import read_table, table_path
 from .questions import applicants
 
 
@@ -44,6 +45,36 @@ def collapse_ws(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicants(spark, data_dir).select("p_id", T.collapse_ws("comments").alias("comments_ws"))
 
 
+def complete_from_comments(a: DataFrame) -> DataFrame:
+    """Applicants with missing terms, citizenships and scores taken from their comments, and ``filled``: the
+    names of the columns that were. Missing is null, NaN or blank.
+
+    A term that is only a season gets its year if the comments name the same season with one. Stored values
+    are never contradicted, and completed rows come out as they are."""
+    gre, term = X.extract_gre("comments"), X.extract_term_full("comments")
+    season = F.lower(T.strip_ws("term"))
+    no_year = season.isin([s.lower() for s in X.SEASONS]) & (season == F.lower(X.extract_term("comments")))
+    scores = {"gpa": X.extract_gpa("comments"), "gre": gre["gre_general"], "gre_v": gre["gre_verbal"], "gre_aw": gre["gre_aw"]}
+    found = {"term": F.when(T.clean_text("term").isNull() | no_year, F.nullif(term, F.lit(""))),
+             "us_or_international": F.when(T.clean_text("us_or_international").isNull(),
+                                           F.nullif(X.extract_citizenship("comments"), F.lit(""))),
+             **{c: F.when(F.col(c).isNull() | F.isnan(c), T.clean_float(text)) for c, text in scores.items()}}
+    # The values found are columns of their own first, so each pattern is searched once a row.
+    both = a.drop("filled").withColumns({f"_{c}": value for c, value in found.items()})
+    filled = F.array_compact(F.array(*[F.when(F.col(f"_{c}").isNotNull(), F.lit(c)) for c in found]))
+    return (both.withColumns({"filled": filled, **{c: F.coalesce(f"_{c}", c) for c in found}})
+            .drop(*[f"_{c}" for c in found]))
+
+
+def fill_from_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete applicants from their comments, so that the analysis questions count them.
+
+    The whole completed table is written as ``applicants`` of the table folder ``out_dir``."""
+    out = out_dir or scratch_dir(spark, "completed")
+    complete_from_comments(applicants(spark, data_dir)).write.parquet(table_path(out, "applicants"))
+    return applicants(spark, out).select("p_id", "term", "us_or_international", *SCORE_COLUMNS, "filled")
+
+
 def scraped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scraped_rows")
 

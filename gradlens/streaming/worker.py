@@ -14,19 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import json_values as J
+from ..plans.answer_summary import AnswerSummary
 from ..plans.ingest import WorkerState, apply_scrape_tasks, watermark_table
-from ..plans.questions import dashboard_frame
+from ..plans.questions import ANSWERS
 from ..schema import DEFAULT_SOURCE
 from ..session import apply_required_conf, scratch_dir
 from ..sources.fs import is_directory, path_exists
 from ..sources.tables import read_table, table_path
 from .tasks import RECOMPUTE, SCRAPE, dead_letters, validate
 
-SUMMARY_COLUMNS = ["q1_fall_2026_count", "q2_pct_international", "q3_avg_gpa", "q3_avg_gre", "q3_avg_gre_v",
-                   "q3_avg_gre_aw", "q4_avg_gpa_american_fall_2026", "q5_pct_accepted_fall_2025",
-                   "q6_avg_gpa_accepted_fall_2026", "q7_jhu_ms_cs", "q8_top_univ_phd_cs_accepted_2026",
-                   "q9_top_univ_phd_cs_accepted_2026_raw", "q10a_top_programs", "q10b_avg_gpa_international"]
-
 
 def message_stream(spark: SparkSession, messages_path: str) -> DataFrame:
     """Task messages (msg_id, enqueued_at, body) as a file stream. All waiting files form one
@@ -69,12 +65,14 @@ def stored_summary(state: WorkerState, before_version: int | None = None) -> Dat
 
 
 def refresh_summary(state: WorkerState, batch: int, recompute_msg: int | None) -> None:
-    """Rewrite the analysis summary from the current applicants as version ``batch``."""
+    """Store the answers over the current applicants as version ``batch``. Only rows that were loaded
+    since the last refresh are read."""
     prev = stored_summary(state, before_version=batch)
     last = prev.first()["refreshed_by_msg_id"] if prev is not None else None
     refreshed_by = recompute_msg if recompute_msg is not None else last
-    summary = dashboard_frame(state.applicants.read()).select(
-        F.lit(refreshed_by).cast("bigint").alias("refreshed_by_msg_id"), *SUMMARY_COLUMNS)
+    counts = AnswerSummary(state.spark, f"{state.root}/answer-counts")
+    counts.cover(state.applicants)
+    summary = counts.now().select(F.lit(refreshed_by).cast("bigint").alias("refreshed_by_msg_id"), *ANSWERS)
     summary.write.mode("overwrite").parquet(f"{_summary_dir(state)}/v={batch}")
 
 
@@ -122,7 +120,7 @@ def summary_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
 def live_question_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Catalogue answers kept current by the worker; the stored answers after the last message."""
     state = run_worker(spark, data_dir, root)
-    return stored_summary(state).select(*SUMMARY_COLUMNS)
+    return stored_summary(state).select(*ANSWERS)
 
 
 def watermark_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

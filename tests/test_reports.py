@@ -1,5 +1,7 @@
 """Grouped reports against DuckDB statements, and the sketches against exact counts."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import duckdb
 import pytest
 
@@ -61,3 +63,27 @@ def test_score_percentiles_within_rank_error(spark):
             for q, v in zip((0.25, 0.5, 0.75), got[deg][f"{c}_quartiles"]):
                 below, upto = np.searchsorted(vals, v, side="left"), np.searchsorted(vals, v, side="right")
                 assert below - err <= q * len(vals) <= upto + err
+
+
+@pytest.mark.parametrize("case", ["sf0.001", "odd"])
+def test_peer_outcomes_against_all_candidates(spark, case):
+    d = data_dir(case)
+    groups, waiting = {}, []
+    for p_id, university, degree, status, gpa in duckdb.connect().execute(
+            f"SELECT p_id, llm_generated_university, degree, lower(replace(status, ' ', '')), gpa FROM read_parquet('{d}/applicants.parquet')").fetchall():
+        if university is None or degree is None or gpa is None or not 0 <= gpa <= 4:
+            continue
+        grade = int(Decimal(repr(gpa)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100)
+        if status in ("accepted", "rejected"):
+            groups.setdefault((university, degree), []).append((grade, status == "accepted"))
+        elif status in ("waitlisted", "interview"):
+            waiting.append((p_id, (university, degree), grade))
+    expected = []
+    for p_id, group, grade in waiting:
+        near = sorted((abs(g - grade), ok) for g, ok in groups.get(group, []))
+        peers = [p for p in near if p[0] <= near[min(25, len(near)) - 1][0]]
+        ok = sum(p[1] for p in peers)
+        pct = float((Decimal(100 * ok) / len(peers)).quantize(Decimal("0.01"), ROUND_HALF_UP)) if peers else None
+        expected.append((p_id, len(peers), ok, pct, peers[-1][0] / 100 if peers else None))
+    assert any(e[1] > 25 for e in expected) or case == "sf0.001"
+    assert_same(R.peer_outcomes(spark, d), expected)

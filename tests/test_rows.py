@@ -139,3 +139,28 @@ def test_pct_text_rule_and_report_printer(spark, capsys):
     report = spark.createDataFrame([(2, "q2", "second"), (1, "q1", "first")], "line_no int, question string, line string")
     Q.print_report(report)
     assert capsys.readouterr().out == "first\nsecond\n"
+
+
+def test_fill_from_comments_by_hand(spark):
+    """Comments made up for the test."""
+    nan = float("nan")
+    schema = "p_id long, comments string, term string, us_or_international string, gpa double, gre double, gre_v double, gre_aw double"
+    rows = [(1, "Fall 2026, international, GPA 3.85, GRE 325, V 160, AW 4.5", None, " ", nan, None, None, None),
+            (2, "Fall 2026, GPA 3.85", " fall ", "American", 3.1, 320.0, 155.0, 4.0),   # the season gets its year only
+            (3, "Fall 2026", "Spring", "American", 3.1, nan, 155.0, 4.0),              # another season; no score to be had
+            (4, None, None, None, None, None, None, None)]
+    done = R.complete_from_comments(spark.createDataFrame(rows, schema))
+    got = {r["p_id"]: tuple(r)[2:] for r in done.collect()}
+    assert got[1] == ("Fall 2026", "International", 3.85, 325.0, 160.0, 4.5, ["term", "us_or_international", "gpa", "gre", "gre_v", "gre_aw"])
+    assert got[2] == ("Fall 2026", "American", 3.1, 320.0, 155.0, 4.0, ["term"])
+    assert got[3][0] == "Spring" and got[3][3] != got[3][3] and got[3][-1] == []
+    assert got[4] == (None,) * 6 + ([],)
+
+
+@pytest.mark.parametrize("case", ["sf0.01", "odd"])
+def test_fill_from_comments_twice(spark, case, tmp_path):
+    out = R.fill_from_comments(spark, data_dir(case), str(tmp_path / "a"))
+    stored = spark.read.parquet(f"{data_dir(case)}/applicants.parquet")
+    assert out.count() == stored.count() and out.filter("size(filled) > 0").count() > 0
+    assert set(stored.columns) <= set(spark.read.parquet(str(tmp_path / "a" / "applicants.parquet")).columns)
+    assert R.fill_from_comments(spark, str(tmp_path / "a"), str(tmp_path / "b")).filter("size(filled) > 0").count() == 0
