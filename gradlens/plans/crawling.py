@@ -115,20 +115,27 @@ def crawl_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     records kept before each crawl's cut; stage 2 writes the first-seen record set. A rerun with
     the same ``out_dir`` resumes after the last finished stage and yields the same set."""
     out = out_dir or scratch_dir(spark, "crawl-records")
-    summary_path, kept_path, final_path = f"{out}/summaries", f"{out}/kept", f"{out}/records"
+    final_path = f"{out}/records"
     if not path_exists(spark, f"{final_path}/_SUCCESS"):
-        if not path_exists(spark, f"{kept_path}/_SUCCESS"):
-            if not path_exists(spark, f"{summary_path}/_SUCCESS"):
-                summaries(spark, data_dir).write.mode("overwrite").parquet(summary_path)
-            cuts = cut_pages(spark.read.parquet(summary_path), f"{out}/cuts")
-            kept = kept_records(_once(P.page_records(result_pages(spark, data_dir))), cuts)
-            kept.withColumn("record_key", record_key()).write.mode("overwrite").parquet(kept_path)
-        kept = spark.read.parquet(kept_path)
-        winners = first_wins(kept, "record_key", ROW_KEY, keep=[*PAGE_RECORD_FIELDS, "start_term_full"])
+        winners = first_wins(records_before_cuts(spark, data_dir, out), "record_key", ROW_KEY,
+                             keep=[*PAGE_RECORD_FIELDS, "start_term_full"])
         winners.write.mode("overwrite").parquet(final_path)
     return spark.read.parquet(final_path).select("record_key", *ROW_KEY, *PAGE_RECORD_FIELDS, "start_term_full")
 
 
+def records_before_cuts(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """All records of the pages before each crawl's cut, repeats included, with their keys. They and the page
+    summaries are stored under ``out``, and what is stored there already is not parsed again."""
+    summary_path, kept_path = f"{out}/summaries", f"{out}/kept"
+    if not path_exists(spark, f"{kept_path}/_SUCCESS"):
+        if not path_exists(spark, f"{summary_path}/_SUCCESS"):
+            summaries(spark, data_dir).write.mode("overwrite").parquet(summary_path)
+        cuts = cut_pages(spark.read.parquet(summary_path), f"{out}/cuts")
+        kept = kept_records(_once(P.page_records(result_pages(spark, data_dir))), cuts)
+        kept.withColumn("record_key", record_key()).write.mode("overwrite").parquet(kept_path)
+    return spark.read.parquet(kept_path)
+
+
 def crawl_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Crawl job: fetched pages to one first-seen record set, each crawl cut at a pagination stall
     or a long empty run."""

@@ -7,11 +7,14 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
+from gradlens.plans import crawling as C
 from gradlens.plans import ingest as I
 from gradlens.plans import rows as R
+from gradlens.plans.crawl_ingest import crawl_ingest, fetch
 from gradlens.streaming import requests as Q
 from gradlens.streaming import tasks as T
 from gradlens.streaming import worker as W
+from gradlens.streaming.recovery import missed_results
 
 from . import pyref
 from .conftest import assert_same, data_dir
@@ -270,3 +273,85 @@ def test_watermark_history(spark, folder, tmp_path):
     assert_same(Q.watermark_history(spark, data_dir(folder), root), expected)
     assert_same(Q.watermark_history(spark, data_dir(folder), root), expected)
     assert any(r[-1] for r in expected) or folder == "odd"
+
+
+def scrape_requests(folder):
+    """(source, since, pull_id) of the valid scrape tasks in order."""
+    out = []
+    for _, body in sorted(_q(folder, "SELECT msg_id, body FROM T(task_messages)T")):
+        reason, kind, p = py_validate(body)
+        if reason is None and kind == "scrape_new_data":
+            source, since, pull = (p.get(k) if pyref.truthy(p.get(k)) else None for k in ("source", "since", "pull_id"))
+            out.append((source or "applicant_data_json", since, pull if type(pull) is int else None))
+    return out
+
+
+def folder_with_unread_rows(path):
+    """sf0.001 with rows made up for the test: urls without a readable date, and in a pull that no task names."""
+    path.mkdir()
+    for name in ("task_messages", "ingestion_watermarks", "applicants"):
+        duckdb.sql(f"COPY (SELECT * FROM read_parquet('{data_dir('sf0.001')}/{name}.parquet')) TO '{path}/{name}.parquet'")
+    made = ("SELECT * FROM (VALUES (1, 900001, 'u/bad', 'soon'), (990001, 1, 'u/bad', '2026-02-31'), (990001, 2, 'u/unasked', '2026-02-01'),"
+            "(990001, 3, 'u/unasked', NULL), (1, 900002, 'u/unasked', 'soon')) v(pull_id, pos, url, date_added)")
+    duckdb.sql(f"COPY (SELECT * FROM read_parquet('{data_dir('sf0.001')}/scraped_rows.parquet') UNION ALL BY NAME {made}) "
+               f"TO '{path}/scraped_rows.parquet'")
+    return str(path)
+
+
+@pytest.mark.parametrize("folder", ["odd", None])
+def test_missed_results(spark, folder, tmp_path):
+    reasons = {"behind_watermark"} if folder else {"bad_date", "not_requested"}
+    folder = folder or folder_with_unread_rows(tmp_path / "data")
+    tasks = scrape_requests(folder)
+    stored = {u for (u,) in _q(folder, "SELECT url FROM T(applicants)T")} | set(py_worker(folder, tasks)[1])
+    asked, urls = {pull for _, _, pull in tasks}, {}
+    for pull, pos, url, added in sorted(_q(folder, "SELECT pull_id, pos, url, date_added FROM T(scraped_rows)T"), key=lambda r: r[:2]):
+        if url and url not in stored:
+            ok = added is None or not pyref.strip(added) or pyref.clean_date(added) is not None
+            urls.setdefault(url, []).append((pull, pos, ok))
+    expected = []
+    for url, rows in urls.items():
+        good = [r for r in rows if r[2]]
+        reason = "bad_date" if not good else "behind_watermark" if any(r[0] in asked for r in good) else "not_requested"
+        expected.append((url, reason, len(rows), *(good[0][:2] if good else (None, None))))
+    assert {e[1] for e in expected} >= reasons
+    d, root = data_dir(folder), str(tmp_path / "w")
+    assert_same(missed_results(spark, d, root), expected)
+    again = missed_results(spark, d, root)
+    assert_same(again, [e for e in expected if e[1] == "bad_date"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_crawl_ingest(spark, folder, tmp_path):
+    """Crawl by crawl, record by record."""
+    d, root = data_dir(folder), str(tmp_path / "c")
+    cuts = {r["crawl_id"]: r["cut_page"] for r in C.crawl_quality_report(spark, d).collect()}
+    stored = {u for (u,) in _q(folder, "SELECT url FROM T(applicants)T")}
+    mark = dict(_q(folder, "SELECT source, last_seen FROM T(ingestion_watermarks)T")).get("applicant_data_json")
+    crawls = {c: [] for c in cuts}
+    for r in C.page_records(spark, d).collect():
+        if cuts[r["crawl_id"]] is None or r["page_no"] < cuts[r["crawl_id"]]:
+            crawls[r["crawl_id"]].append((r["date_added"] or r["overview_url"], r["page_no"], r["row_no"], r["overview_url"], r["date_added"]))
+    expected = []
+    for crawl in sorted(crawls):
+        dead = inserted = 0
+        for key, _, _, url, added in sorted(crawls[crawl]):
+            if url and pyref.strip(added) and pyref.clean_date(added) is None:
+                dead += 1
+            elif url and url not in stored:
+                stored.add(url)
+                inserted += 1
+        if crawls[crawl] and max(crawls[crawl])[0]:
+            mark = max(crawls[crawl])[0]
+        expected.append((crawl, len(crawls[crawl]), dead, inserted, mark))
+    assert_same(crawl_ingest(spark, d, root), expected)
+    state = I.WorkerState(spark, d, root)
+    assert {r[0] for r in state.applicants.read().select("url").collect()} == stored
+    assert dict(state.watermarks().select("source", "last_seen").collect())["applicant_data_json"] == mark
+    again = crawl_ingest(spark, d, root)
+    assert_same(again.select("crawl_id", "fetched", "inserted"), [(e[0], e[1], 0) for e in expected])
+
+
+def test_row_source_with_and_without_since():
+    assert fetch(lambda: "all", "2026") == "all"
+    assert fetch(lambda since: since, "2026") == "2026"
