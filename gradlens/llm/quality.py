@@ -5,11 +5,11 @@ over words as they are written. Every word that trusted text repeats has an entr
 the size of the tables. The words it holds only once stand for those it does not hold: they count as
 one of a few shapes (small, Capitalised, CAPITALS, with digits, with signs inside).
 
-The model is kept as counts of trigrams, made in the tasks and summed over the cluster; the shorter forms
-and the probabilities are worked out where a text is judged. An n-gram, its contexts and its shorter forms share their middle
-word, so the counts fall into shards by that word. Every word of a text is judged by exactly one shard,
-and a document's perplexity comes from the sums over the shards. The number of shards follows the size
-of the model; no task ever holds more than one.
+An n-gram, its contexts and its shorter forms share their middle word, so the counts of trigrams fall into
+shards by that word. Documents are cut into words once: every trigram of a text travels to the shard of its
+middle word and is judged there, next to the counts it needs. A document's perplexity comes from the sums
+over the shards. The number of shards follows the size of the model; a task holds one at a time, and neither
+counts nor texts pass through the driver, which only sees the vocabulary.
 
 Half of the trusted texts train the model. The other half gives each language its threshold, a
 quantile of their perplexities: texts above it are rejected. Languages without trusted text reject
@@ -19,14 +19,14 @@ nothing. A null language is a language of its own. Null and empty texts have per
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gradlens.llm.darts import mixed
 from gradlens.llm.tables import documents, stored, text_or_empty
@@ -34,24 +34,34 @@ from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
 MIN_COUNT = 2               # occurrences in trusted text that give a word an entry of its own
-SHARD_TRIGRAMS = 3_000_000  # that a task holds, with their contexts and shorter forms about 100 MB
+SHARD_TRIGRAMS = 4_000_000  # that a task holds, with their contexts and shorter forms about 150 MB
+SPREAD = 16                 # shards that a smaller model is dealt to, so that tasks can share the work
 QUANTILE = 0.995            # of the trusted texts' perplexities, per language
-SHAPES = [xxhash.xxh3_64_intdigest(f"<{s}>") for s in ("small", "capital", "capitals", "digits", "signs", "start")]
+SMALL, CAPITAL, CAPITALS, DIGITS, SIGNS, START = range(6)  # shapes of words without an entry, and the start of a text
+SHAPES = 6
 
 
 def _shape(word: str) -> int:
     bare = word.strip(".,;:?!\"'()")
     if not bare.isalpha():
-        return SHAPES[3] if bare.isalnum() else SHAPES[4]
-    return SHAPES[2] if len(bare) > 1 and bare.isupper() else SHAPES[0] if bare.islower() else SHAPES[1]
+        return DIGITS if bare.isalnum() else SIGNS
+    return CAPITALS if len(bare) > 1 and bare.isupper() else SMALL if bare.islower() else CAPITAL
+
+
+class Vocabulary(NamedTuple):
+    """Numbers of words. The shapes of every language come first, those of languages without trusted text
+    behind them, then the words from the most frequent on. The same word in two languages is two words."""
+    langs: np.ndarray    # sorted hashes of the languages
+    hashes: np.ndarray   # sorted hashes of the words
+    numbers: np.ndarray  # and their numbers
+    lang_of: np.ndarray  # for each number: the place of its language
 
 
 class Model(NamedTuple):
-    vocabulary: np.ndarray  # sorted hashes; a word's number is its place
-    words: pa.Table         # c, p
-    langs: list[str]        # whose places ``lang`` gives
-    cuts: list[np.ndarray]  # for bigrams and trigrams: what smoothing takes from a count of 1, 2, 3 and more, per language
-    trigrams: DataFrame     # lang, a, b, c, n
+    vocabulary: Vocabulary
+    chances: np.ndarray  # for each word's number: its probability without context
+    cuts: np.ndarray     # what smoothing takes from a count of 1, 2, 3 and more, for bigrams and trigrams of each language
+    trigrams: DataFrame  # size, grams: packed a, b, c, n; all trigrams of a middle word are in one row
 
 
 class Words(NamedTuple):
@@ -66,7 +76,7 @@ class Words(NamedTuple):
 def _words(batch: pa.RecordBatch) -> Words:
     lists = pc.utf8_split_whitespace(pc.fill_null(batch.column("text"), ""))
     coded, langs = lists.flatten().dictionary_encode(), pc.fill_null(batch.column("lang"), "").dictionary_encode()
-    names = np.array(coded.dictionary.to_pylist(), object)
+    names = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in names], np.uint64)
     salts = np.array([xxhash.xxh3_64_intdigest(s) for s in langs.dictionary.to_pylist()], np.uint64)
     at, text = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
@@ -80,22 +90,26 @@ def _words(batch: pa.RecordBatch) -> Words:
         return Words((np.cumsum(seen) - 1)[at], text, names[word], salts[of], mixed(hashes[word] + salts[of]), salts[lang])
 
 
-def _outside(shapes: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Numbers below 0 for what has no place in the vocabulary."""
-    with np.errstate(over="ignore"):
-        return -1 - (mixed(shapes + salts) >> np.uint64(33)).astype(np.int64)
+def _places(table: np.ndarray, keys: np.ndarray, otherwise: int = -1) -> np.ndarray:
+    """The place of each key in a sorted table."""
+    if not len(table):
+        return np.full(len(keys), otherwise)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, otherwise)
 
 
-def _trigrams(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _trigrams(batch: pa.RecordBatch, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The numbers of the two words before each word and of the word itself, and its text."""
     words = _words(batch)
-    places = np.searchsorted(vocabulary, words.hashes)
-    known = np.append(vocabulary, np.uint64(0))[places] == words.hashes
-    known &= places < len(vocabulary)
-    shapes = np.array([_shape(w) for w in words.names[~known]], np.uint64)
-    places[~known] = _outside(shapes, words.salts[~known])
-    c, start = places[words.at], _outside(np.uint64(SHAPES[5]), words.starts)
-    return _before(c, words.text, 2, start), _before(c, words.text, 1, start), c, words.text
+    at = _places(known.hashes, words.hashes)
+    new = at < 0
+    numbers = np.zeros(len(at), np.int32)
+    numbers[~new] = known.numbers[at[~new]]
+    shapes = np.array([_shape(w) for w in words.names[new]], np.int32)
+    numbers[new] = _places(known.langs, words.salts[new], len(known.langs)) * SHAPES + shapes
+    starts = (_places(known.langs, words.starts, len(known.langs)) * SHAPES + START).astype(np.int32)
+    c = numbers[words.at]
+    return _before(c, words.text, 2, starts), _before(c, words.text, 1, starts), c, words.text
 
 
 def _before(words: np.ndarray, text: np.ndarray, by: int, start: np.ndarray) -> np.ndarray:
@@ -106,156 +120,237 @@ def _before(words: np.ndarray, text: np.ndarray, by: int, start: np.ndarray) ->
     return out
 
 
+def _packed(rising: np.ndarray, *others: np.ndarray) -> bytes:
+    """Columns of 4-byte numbers, compressed byte by byte; of the first, which mostly rises, the steps."""
+    table = np.stack([np.diff(rising, prepend=rising.dtype.type(0)), *others]).astype(np.int32, copy=False)
+    return pa.compress(table.view(np.uint8).reshape(*table.shape, 4).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * columns * size, "zstd", asbytes=True), np.uint8).reshape(columns, 4, size)
+    table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32).reshape(columns, size)
+    table[0] = np.cumsum(table[0], dtype=np.int32)
+    return table
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.int64) << 32) | second
+
+
+def _parts(number: np.ndarray, order: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each part that has any, sorted by ``order``; ``number`` % ``parts`` gives a row's part."""
+    part = number % parts
+    rows = np.argsort(_pair(part, order), kind="stable")
+    cuts = np.searchsorted(part[rows], np.arange(parts + 1))
+    for i in np.flatnonzero(np.diff(cuts)).tolist():
+        yield i, rows[cuts[i]:cuts[i + 1]]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, max_bytes=16 << 20):
+        for batch in slices(whole, max_bytes=8 << 20):
             words = _words(batch)
             n = np.bincount(words.at, minlength=len(words.names))
-            yield pa.RecordBatch.from_arrays([pa.array(words.hashes.view(np.int64)), pa.array(n)], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words.hashes.view(np.int64)), pa.array(words.salts.view(np.int64)), pa.array(n)],
+                                             ["word", "lang", "n"])
+
 
+def _vocabulary(counted: DataFrame) -> Vocabulary:
+    langs = np.sort(np.array([r["lang"] for r in counted.select("lang").distinct().collect()], np.int64).view(np.uint64))
+    rows = counted.filter(F.col("n") >= MIN_COUNT).toArrow()
+    hashes, salts = (rows[c].to_numpy().astype(np.int64).view(np.uint64) for c in ("word", "lang"))
+    order = np.lexsort((hashes, -rows["n"].to_numpy()))
+    hashes, salts, first = hashes[order], salts[order], SHAPES * (len(langs) + 1)
+    lang_of = np.concatenate([np.repeat(np.arange(len(langs) + 1), SHAPES), np.searchsorted(langs, salts)]).astype(np.int32)
+    order = np.argsort(hashes)
+    return Vocabulary(langs, hashes[order], (order + first).astype(np.int32), lang_of)
 
-def _cuts(counts: DataFrame, langs: list[str]) -> np.ndarray:
-    """What a gram seen once, twice or more often gives away to unseen ones, a row per language."""
-    sizes = {r["lang"]: r[1:] for r in counts.groupBy("lang").agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).collect()}
 
-    def discount(k: int, n: tuple[int, ...]) -> float:
-        """Half the count where the counts allow no estimate."""
-        if not n[k - 1] or not n[0] + 2 * n[1]:
-            return 0.5 * k
-        return min(k - 0.1, max(0.1, k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1]))
+def _merged(rows: pa.Table) -> pa.Table:
+    """The trigrams of one group of middle words, each with the sum of its counts."""
+    a, b, c, n = np.concatenate([_unpacked(r["grams"], 4, r["size"])[[1, 0, 2, 3]] for r in rows.to_pylist()], axis=1)
+    order = np.lexsort((c, a, b))
+    a, b, c, n = a[order], b[order], c[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 0) | (np.diff(b) != 0) | (np.diff(c) != 0)]))
+    return pa.table({"size": [len(first)], "grams": [_packed(b[first], a[first], c[first], np.add.reduceat(n, first))]})
 
-    return np.array([[discount(k, sizes[lang]) for k in (1, 2, 3)] for lang in langs]).reshape(-1, 3)
+
+def _discount(k: int, n: list[int]) -> float:
+    """What a gram seen ``k`` times gives away to unseen ones, where ``n`` are seen once, twice and so on.
+    Half the count where the counts allow no estimate."""
+    if not n[k - 1] or not n[0] + 2 * n[1]:
+        return 0.5 * k
+    return min(k - 0.1, max(0.1, k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1]))
 
 
 def train(trusted: DataFrame) -> Model:
     """The model of ``text``, ``lang``."""
-    counted = trusted.select("text", "lang").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
-    vocabulary = np.sort(np.array(counted.select("word").toArrow()["word"].to_numpy(), np.int64).view(np.uint64))
+    counted = stored(trusted.select("text", "lang").mapInArrow(_count_words, "word long, lang long, n long").groupBy("word").agg(
+        F.min("lang").alias("lang"), F.sum("n").alias("n")), "quality-words")
+    known = _vocabulary(counted)
+    groups = max(1, -(-(counted.agg(F.sum("n")).first()[0] or 0) // (SHARD_TRIGRAMS // 4)))
+    sent = trusted.sparkSession.sparkContext.broadcast(known)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, max_bytes=16 << 20):
-                a, b, c, text = _trigrams(batch, vocabulary)
-                _, first, n = np.unique(_key(_key(_key(42, a), b), c), return_index=True, return_counts=True)
-                langs = pc.fill_null(batch.column("lang"), "").take(pa.array(text[first]))
-                yield pa.RecordBatch.from_arrays([langs, *(pa.array(x[first].astype(np.int32)) for x in (a, b, c)), pa.array(n)],
-                                                 ["lang", "a", "b", "c", "n"])
-
-    three = stored(trusted.select("text", "lang").mapInArrow(count_grams, "lang string, a int, b int, c int, n long")
-                   .groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")).sortWithinPartitions("b", "a", "c"), "quality-trigrams")
-    two = stored(three.groupBy("lang", "b", "c").agg(F.count(F.lit(1)).alias("n")), "quality-bigrams")
-    one = two.groupBy("lang", "c").agg(F.count(F.lit(1)).alias("n"))
-    total = one.groupBy("lang").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    one = one.join(total, "lang").select("c", ((F.col("n") + 0.5) / (F.col("total") + 0.5 * F.col("kinds"))).alias("p"))
-    langs = sorted(r["lang"] for r in total.select("lang").collect())
-    return Model(vocabulary, one.toArrow(), langs, [_cuts(two, langs), _cuts(three, langs)], three)
-
-
-def _packed(x: np.ndarray) -> tuple[bytes, int, np.dtype]:
-    """Whole numbers as compressed differences, byte by byte: small where neighbours are alike."""
-    steps = np.diff(x, prepend=x.dtype.type(0)).view(np.uint8).reshape(len(x), x.itemsize)
-    return pa.compress(steps.T.tobytes(), "zstd", asbytes=True), len(x), x.dtype
-
-
-def _unpacked(data: bytes, count: int, dtype: np.dtype) -> np.ndarray:
-    steps = np.frombuffer(pa.decompress(data, count * dtype.itemsize, "zstd", asbytes=True), np.uint8).reshape(dtype.itemsize, count)
-    return np.cumsum(np.ascontiguousarray(steps.T).view(dtype).ravel(), dtype=dtype)
-
-
-def _level(context: np.ndarray, gram: np.ndarray, n: np.ndarray, cut: np.ndarray) -> tuple[tuple, tuple]:
-    """Tables sorted by key: grams with their count less the cut, and contexts with their total and the
-    weight of the shorter form."""
-    order = np.argsort(gram)
-    grams = gram[order], (n - cut).astype(np.float32)[order]
-    del order
-    contexts, of = np.unique(context, return_inverse=True)
-    total = np.bincount(of, n, len(contexts))
-    weight = np.bincount(of, cut, len(contexts)) / total
-    return grams, (contexts, total.astype(np.float32), weight.astype(np.float32))
-
-
-def _found(table: tuple[np.ndarray, ...], key: np.ndarray, *otherwise: float) -> list[np.ndarray]:
-    """The columns of a sorted table for each key."""
-    keys, *columns = table
-    if not len(keys):
-        return [np.full(len(key), x) for x in otherwise]
-    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-    held = keys[at] == key
-    return [np.where(held, column[at], x) for column, x in zip(columns, otherwise)]
+            for batch in slices(whole, max_bytes=8 << 20):
+                a, b, c, _ = _trigrams(batch, sent.value)
+                for group, rows in _parts(b, b, groups):
+                    yield pa.RecordBatch.from_pydict({"group": [group], "size": [len(rows)], "grams": [
+                        _packed(b[rows], a[rows], c[rows], np.ones(len(rows), np.int32))]})
+
+    three = stored(trusted.select("text", "lang").mapInArrow(count_grams, "group long, size long, grams binary")
+                   .groupBy("group").applyInArrow(_merged, "size long, grams binary"), "quality-trigrams")
+
+    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each word the number of different words before it; below 0, how many bigrams and trigrams of
+        each language have a count of 1, 2, 3 and 4."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                b, _, c, n = _unpacked(row["grams"], 4, row["size"])
+                pairs, kinds = np.unique(_pair(b, c), return_counts=True)
+                few = [(sent.value.lang_of[x] * 2 + i) * 4 + np.minimum(m, 5) - 1 for i, x, m in ((0, pairs >> 32, kinds), (1, b, n))]
+                few = np.concatenate([x[m <= 4] for x, m in zip(few, (kinds, n))])
+                words, n = np.unique(np.concatenate([pairs & 0xFFFFFFFF, -1 - few]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n)], ["word", "n"])
+
+    sums = three.mapInArrow(shorter, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    word, n = (sums[c].to_numpy().astype(np.int64) for c in ("word", "n"))
+    few = np.zeros(8 * (len(known.langs) + 1), np.int64)
+    few[-1 - word[word < 0]] = n[word < 0]
+    cuts = np.array([[_discount(k, x) for k in (1, 2, 3)] for x in few.reshape(-1, 4).tolist()]).reshape(-1, 2, 3)
+    word, n = word[word >= 0], n[word >= 0]
+    lang = known.lang_of[word]
+    total, kinds = np.bincount(lang, n, len(cuts)), np.bincount(lang, minlength=len(cuts))
+    chance = (n + 0.5) / (total + 0.5 * kinds)[lang]
+    chances = np.full(len(known.lang_of), chance.min() if len(chance) else 1.0)
+    chances[word] = chance
+    return Model(known, chances, cuts, three)
 
 
 class Shard:
-    """The trigrams of some middle words. They travel packed; each Python process of a task works out
-    the larger tables of grams and contexts once."""
-
-    def __init__(self, model: Model, shards: int, shard: int):
-        place = {lang: i for i, lang in enumerate(model.langs)}
-        rows = model.trigrams.filter(F.pmod("b", F.lit(shards)) == shard).toArrow().combine_chunks()
-        coded = rows["lang"].combine_chunks().dictionary_encode() if len(rows) else pa.array([], pa.string()).dictionary_encode()
-        lang = np.array([place[x] for x in coded.dictionary.to_pylist()], np.int32)[coded.indices.to_numpy()]
-        self.columns = [_packed(x) for x in (lang, *(rows[c].to_numpy() for c in ("a", "b", "c", "n")))]
-        self.words, self.cuts = [model.words[c].to_numpy() for c in ("c", "p")], model.cuts
-
-    @cached_property
-    def tables(self) -> tuple[tuple, tuple, tuple]:
-        """Of words, with their probability, of bigrams and of trigrams."""
-        lang, a, b, c, n = (_unpacked(*x) for x in self.columns)
-        context = _key(_key(42, a), b)
-        del a
-        three = _level(context, _key(context, c), n, self.cuts[1][lang, np.minimum(n, 3) - 1])
-        del context, n
-        grams, first, n = np.unique(_key(_key(42, b), c), return_index=True, return_counts=True)
-        two = _level(_key(42, b[first]), grams, n, self.cuts[0][lang[first], np.minimum(n, 3) - 1])
-        words = _key(42, self.words[0])
-        order = np.argsort(words)
-        return (words[order], self.words[1][order]), two, three
-
-
-def _key(start: np.ndarray | int, words: np.ndarray) -> np.ndarray:
-    """The hash of one more word after those that ``start`` is the hash of (42 before the first)."""
-    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
-                                         0x27D4EB2F165667C5))
-    turned = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
-    with np.errstate(over="ignore"):
-        h = (np.uint64(start) if isinstance(start, int) else start) + p5 + np.uint64(8)
-        h = turned(h ^ (turned(words.astype(np.int64, copy=False).view(np.uint64) * p2, 31) * p1), 27) * p1 + p4
-        h = (h ^ (h >> np.uint64(33))) * p2
-        h = (h ^ (h >> np.uint64(29))) * p3
-        return h ^ (h >> np.uint64(32))
+    """The tables of some middle words: contexts with their total and the weight of the shorter form, and
+    grams with their count less what smoothing takes."""
+
+    def __init__(self, parts: list[np.ndarray], lang_of: np.ndarray, cuts: np.ndarray):
+        b, a, c, n = np.concatenate(parts, axis=1)
+        order = np.lexsort((c, a, b))
+        b, a, c, n = b[order], a[order], c[order], n[order]
+        self.pairs, of = np.unique(_pair(b, a), return_inverse=True)
+        self.three = self._level(of, _pair(of, c), n, cuts[lang_of[b], 1, np.minimum(n, 3) - 1])
+        grams, n = np.unique(_pair(b, c), return_counts=True)
+        b = grams >> 32
+        self.middle, of = np.unique(b, return_inverse=True)
+        self.two = self._level(of, grams, n, cuts[lang_of[b], 0, np.minimum(n, 3) - 1])
+
+    @staticmethod
+    def _level(of: np.ndarray, grams: np.ndarray, n: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, ...]:
+        total = np.bincount(of, n)
+        return grams, (n - cut).astype(np.float32), total.astype(np.float32), (np.bincount(of, cut) / total).astype(np.float32)
+
+    def chances(self, a: np.ndarray, b: np.ndarray, c: np.ndarray, p: np.ndarray) -> np.ndarray:
+        """The probability of ``c`` after ``a`` and ``b``, where ``p`` is the one without context."""
+        middle = _places(self.middle, b)
+        for context, gram, (grams, left, total, weight) in ((middle, _pair(b, c), self.two), (_places(self.pairs, _pair(b, a)), None, self.three)):
+            held = np.flatnonzero(context >= 0)
+            context = context[held]
+            at = _places(grams, gram[held] if gram is not None else _pair(context, c[held]))
+            p[held] = np.where(at >= 0, left[at], np.float32(0)) / total[context] + weight[context] * p[held]
+        return p
 
 
 def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIGRAMS) -> DataFrame:
     """``id``, ``text``, ``lang`` -> ``id``, ``lang``, ``perplexity``. Rows with the same identifier
     and language are judged as one text."""
-    spark, shards = docs.sparkSession, max(1, -(-model.trigrams.count() // shard_trigrams))
-    known, rarest = spark.sparkContext.broadcast(model.vocabulary), pc.min(model.words["p"]).as_py() or 1.0
-    sums = None
-    for shard in range(shards):
-        sent = spark.sparkContext.broadcast(Shard(model, shards, shard))
-
-        def judge(batches: Iterator[pa.RecordBatch], shard=shard, sent=sent) -> Iterator[pa.RecordBatch]:
-            one, two, three = sent.value.tables
-            for whole in batches:
-                for batch in slices(whole, max_bytes=8 << 20):
-                    a, b, c, text = _trigrams(batch, known.value)
-                    mine = b % shards == shard
-                    a, b, c, text = a[mine], b[mine], c[mine], text[mine]
-                    _, first, back = np.unique(_key(_key(_key(42, a), b), c), return_index=True, return_inverse=True)
-                    a, b, c = a[first], b[first], c[first]
-                    p, = _found(one, _key(42, c), rarest)
-                    for (grams, contexts), context in ((two, _key(42, b)), (three, _key(_key(42, a), b))):
-                        total, weight = _found(contexts, context, 1.0, 1.0)
-                        p = _found(grams, _key(context, c), 0.0)[0] / total + weight * p
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("id"), batch.column("lang"), pa.array(np.bincount(text, np.log(p)[back], len(batch)).astype(float)),
-                         pa.array(np.bincount(text, minlength=len(batch)))], ["id", "lang", "logs", "words"])
-
-        part = docs.select("id", "text", "lang").mapInArrow(
-            judge, f"id {docs.schema['id'].dataType.simpleString()}, lang string, logs double, words long")
-        sums = part if sums is None else sums.union(part)
-    return sums.groupBy("id", "lang").agg(F.sum("logs").alias("logs"), F.sum("words").alias("words")).select(
-        "id", "lang", F.exp(-F.col("logs") / F.greatest("words", F.lit(1))).alias("perplexity"))
+    size = model.trigrams.agg(F.sum("size")).first()[0] or 0
+    shards = max(1, -(-size // shard_trigrams), min(SPREAD, -(-4 * size // shard_trigrams)))
+    # Where the texts are many and the model is small, several tasks hold the same shard.
+    copies = max(1, docs.rdd.getNumPartitions() // (4 * shards))
+    kind = docs.schema["id"].dataType.simpleString()
+    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.chances, model.cuts))
+    # block -1: counts of the model. Else trigrams of a slice of the texts; one row of each slice also has its identifiers.
+    sums = f"block long, ids array<{kind}>, langs array<string>, words binary"
+    row = f"place int, size long, grams binary, {sums}"
+    arrow = docs.select(F.array("id").alias("ids"), F.array("lang").alias("langs")).limit(0).toArrow().schema
+
+    def batch_of(place: int, size: int, grams: bytes, block: int, ids=None, langs=None, words=None) -> pa.RecordBatch:
+        lists = [pa.nulls(1, f.type) if x is None else pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x).cast(f.type)
+                 for f, x in zip(arrow, (ids, langs))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([place], pa.int32()), pa.array([size], pa.int64()), pa.array([grams], pa.binary()), pa.array([block], pa.int64()), *lists,
+             pa.array([words], pa.binary())], ["place", "size", "grams", "block", "ids", "langs", "words"])
+
+    def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                table = _unpacked(r["grams"], 4, r["size"])
+                for shard, rows in _parts(table[0], table[0], shards):
+                    grams = _packed(*table[:, rows])
+                    for copy in range(copies):
+                        yield batch_of(shard * copies + copy, len(rows), grams, -1)
+
+    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for batch in slices(whole, max_bytes=8 << 20):
+                a, b, c, text = _trigrams(batch, sent.value[0])
+                names = (batch.column("id"), batch.column("lang"), np.bincount(text, minlength=len(batch)).astype(np.int32).tobytes())
+                for shard, rows in _parts(b, b, shards):
+                    # Within a middle word the texts rise, so their steps are small.
+                    steps = np.diff(text[rows], prepend=0)
+                    yield batch_of(shard * copies + block % copies, len(rows), _packed(b[rows], steps, a[rows], c[rows]), block, *names)
+                    names = ()
+                if names:
+                    yield batch_of(block % copies, 0, b"", block, *names)
+                block += 1
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, chances, cuts = sent.value
+        place, parts, shard = None, [], None
+        for batch in batches:
+            for i in range(len(batch)):
+                at, size, grams, block = (batch.column(k)[i].as_py() for k in range(4))
+                if at != place:
+                    place, parts, shard = at, [], None
+                if block < 0:
+                    parts.append(_unpacked(grams, 4, size))
+                    continue
+                if parts:
+                    shard, parts = Shard(parts, sent.value[0].lang_of, cuts), []
+                logs = np.zeros(0)
+                if size:
+                    b, steps, a, c = _unpacked(grams, 4, size)
+                    p = chances[c]
+                    logs = np.bincount(np.cumsum(steps), np.log(shard.chances(a, b, c, p) if shard else p))
+                yield pa.RecordBatch.from_arrays([pa.array([logs.tobytes()], pa.binary()), *(batch.column(k).slice(i, 1) for k in range(3, 7))],
+                                                 ["logs", "block", "ids", "langs", "words"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The row with a slice's identifiers comes first."""
+        names, logs = None, None
+
+        def summed() -> pa.RecordBatch:
+            ids, langs, words = names
+            return pa.RecordBatch.from_arrays([ids, langs, pa.array(logs), pa.array(words.astype(np.int64))], ["id", "lang", "logs", "words"])
+
+        for batch in batches:
+            for i, (data, words) in enumerate(zip(batch.column("logs").to_pylist(), batch.column("words").to_pylist())):
+                if words is not None:
+                    if names:
+                        yield summed()
+                    names = (*(batch.column(k)[i].values for k in ("ids", "langs")), np.frombuffer(words, np.int32))
+                    logs = np.zeros(len(names[2]))
+                part = np.frombuffer(data)
+                logs[:len(part)] += part
+        if names:
+            yield summed()
+
+    dealt = docs.select("id", "text", "lang").mapInArrow(deal_texts, row).unionByName(model.trigrams.mapInArrow(deal_counts, row))
+    judged = dealt.repartition("place").sortWithinPartitions("place", "block").mapInArrow(judge, f"logs binary, {sums}")
+    return (judged.repartition("block").sortWithinPartitions("block", F.col("words").isNull())
+            .mapInArrow(add_up, f"id {kind}, lang string, logs double, words long")
+            .groupBy("id", "lang").agg(F.sum("logs").alias("logs"), F.sum("words").alias("words"))
+            .select("id", "lang", F.exp(-F.col("logs") / F.greatest("words", F.lit(1))).alias("perplexity")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

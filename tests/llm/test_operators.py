@@ -191,6 +191,20 @@ def test_quality_probabilities_sum_to_one_in_any_number_of_shards(spark):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_quality_reads_each_text_once_however_many_shards_the_model_has(spark):
+    words = ["ab", "cd", "ef", "gh", "ij"]
+    docs = table(spark, [" ".join(words[i % 5:] + words[:i % 3]) for i in range(60)]).withColumnRenamed("doc_id", "id")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    model = quality.train(docs)
+    assert quality.perplexities(docs.mapInArrow(counted, docs.schema), model, 5).count() == read.value == 60
+
+
 def test_neighbours_next_to_a_vector_that_half_of_the_rows_share(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(2000, 8)).round(3)
