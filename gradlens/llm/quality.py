@@ -360,7 +360,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = labels.filter("quality = 1").select(F.col(id_col).alias("id")).distinct().withColumn(
         "trains", F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
-    model = train(stored(texts.join(trusted.filter("trains"), "id", "left_semi"), "quality-trusted"))
+    # The identifiers go to the texts: they are few bytes each, so no text has to be moved or kept twice.
+    model = train(texts.join(F.broadcast(trusted.filter("trains")), "id", "left_semi"))
     judged = stored(perplexities(texts, model), "quality-perplexities")
     limits = judged.join(trusted.filter("not trains"), "id", "left_semi").groupBy("lang").agg(
         F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("limit"))

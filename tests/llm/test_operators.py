@@ -205,6 +205,14 @@ def test_quality_reads_each_text_once_however_many_shards_the_model_has(spark):
     assert quality.perplexities(docs.mapInArrow(counted, docs.schema), model, 5).count() == read.value == 60
 
 
+def test_quality_keeps_no_second_copy_of_texts(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(quality, "stored", lambda df, name, write=quality.stored: kept.append(df.columns) or write(df, name))
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    assert quality.judge_quality(table(spark, ["ab cd ef"] * 30), labels).count() == 30
+    assert kept and not any("text" in columns for columns in kept)
+
+
 def test_neighbours_next_to_a_vector_that_half_of_the_rows_share(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(2000, 8)).round(3)
