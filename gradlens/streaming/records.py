@@ -1,12 +1,11 @@
 """Streaming load of JSON export elements into applicants.
 
-Elements arrive as a file stream in any batching. Each micro-batch quarantines invalid and
-non-object elements, maps the records, and merges its first-wins candidates with the winners
-kept so far, so the record with the smallest (source_file, pos) wins even when a later file
-arrives first. Winners are stored partitioned by a hash bucket of the url and written with
-dynamic partition overwrite: a batch rewrites only the buckets its urls fall into. The merge is
-a minimum, so replaying a batch after a failure gives the same table. Rows whose url was already
-in applicants are marked and never shown twice; stored applicants rows are never touched.
+Elements arrive as a file stream in any batching. Each micro-batch parses and maps its elements once,
+appends them with a surrogate key each, and puts invalid and non-object elements into quarantine. What
+earlier batches wrote is neither read nor written again, so the work follows the number of elements.
+The table is worked out when it is read: for each url the record with the smallest (source_file, pos)
+wins, even when a later file arrives first, under the first key that the url was given. Replaying a
+batch after a failure replaces what it wrote. Rows that were already in applicants are never touched.
 """
 
 from __future__ import annotations
@@ -14,19 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dedupe import first_wins
-from ..plans.loading import applicants_table
+from ..plans.loading import typed_elements
 from ..schema import APPLICANT_NAMES, RECORD_NAMES
 from ..session import apply_required_conf, scratch_dir
 from ..sources import json_records as JR
 from ..sources.fs import is_directory, path_exists
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_table, spread, table_path
 
 ORDER = ["source_file", "pos"]
-BUCKETS = 64
+FILES = 1000  # that one micro-batch takes at most, so that many small files are read side by side
 
 
-def element_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def element_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES) -> DataFrame:
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if is_directory(spark, path):
@@ -35,71 +33,45 @@ def element_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def url_bucket(buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
-
-
-def _max_key(spark: SparkSession, data_dir: str, root: str) -> int:
-    if path_exists(spark, f"{root}/meta"):
-        return int(spark.read.json(f"{root}/meta").first()["max_key"])
+def _max_key(spark: SparkSession, data_dir: str, root: str, batch: int) -> int:
+    """The largest key in use, without those that an earlier attempt of ``batch`` gave."""
+    if path_exists(spark, f"{root}/keys"):
+        # One short line for each batch.
+        top = spark.read.schema("batch int, max_key long").json(f"{root}/keys").filter(F.col("batch") != batch).agg(F.max("max_key")).first()[0]
+        if top is not None:
+            return int(top)
     top = read_table(spark, data_dir, "applicants").agg(F.max("p_id")).first()[0]
     return int(top) if top is not None else 0
 
 
-def load_batch(spark: SparkSession, data_dir: str, root: str, raw: DataFrame, batch: int,
-               buckets: int = BUCKETS) -> None:
+def load_batch(spark: SparkSession, data_dir: str, root: str, raw: DataFrame, batch: int) -> None:
     apply_required_conf(spark)
-    elements = JR.parse_elements(raw.dropDuplicates(ORDER))
-    bad = elements.filter(F.col("element_type") != "object").select(
+    last = _max_key(spark, data_dir, root, batch)
+    elements = JR.parse_elements(spread(raw))
+    elements = elements.withColumn("rejected", F.when(F.col("element_type") != "object", F.col("body")))
+    path = f"{root}/elements/batch={batch}"
+    (typed_elements(elements, "rejected").withColumn("p_id", F.monotonically_increasing_id() + F.lit(last + 1))
+     .write.mode("overwrite").parquet(path))
+    loaded = spark.read.parquet(path)
+    bad = loaded.filter(F.col("element_type") != "object").dropDuplicates(ORDER).select(
         *ORDER, F.when(F.col("element_type") == "invalid", F.lit("invalid")).otherwise(F.lit("non_object"))
-        .alias("reason"), "body")
+        .alias("reason"), F.col("rejected").alias("body"))
     bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
-
-    keep = [c for c in RECORD_NAMES if c != "url"]
-    mapped = JR.map_records(JR.records(elements)).filter(F.col("url").isNotNull())
-    candidates = first_wins(mapped.select("url", *ORDER, *keep), "url", ORDER, keep=keep)
-    cand_path = f"{root}/candidates/batch={batch}"
-    candidates.withColumn("bucket", url_bucket(buckets)).write.mode("overwrite").parquet(cand_path)
-    cands = spark.read.parquet(cand_path)
-    # At most ``buckets`` small integers: the buckets this batch touches.
-    touched = [r[0] for r in cands.select("bucket").distinct().collect()]
-    if not touched:
-        return
-
-    # Urls already in applicants.
-    stored = applicants_table(spark, data_dir, f"{root}/applicants")
-    in_base = stored.existing_keys(cands).withColumn("in_base", F.lit(True))
-    fresh = (cands.join(in_base, "url", "left").withColumn("in_base", F.coalesce("in_base", F.lit(False)))
-             .withColumn("p_id", F.lit(None).cast("bigint")))
-    winners_dir = f"{root}/winners"
-    merged = fresh
-    if path_exists(spark, winners_dir):
-        prev = spark.read.parquet(winners_dir).filter(F.col("bucket").isin(touched))
-        merged = prev.select(*fresh.columns).unionByName(fresh)
-    # Smallest (source_file, pos) wins; a url keeps the key it was first given.
-    best = first_wins(merged, "url", ORDER, keep=[*keep, "bucket", "in_base"])
-    kept_key = merged.groupBy("url").agg(F.min("p_id").alias("p_id"))
-    start = _max_key(spark, data_dir, root) + 1
-    out = best.join(kept_key, "url").withColumn(
-        "p_id", F.coalesce("p_id", F.monotonically_increasing_id() + F.lit(start)))
-    staged = f"{root}/staged/batch={batch}"
-    out.write.mode("overwrite").parquet(staged)
-    staged_df = spark.read.parquet(staged)
-    (staged_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(winners_dir))
-    top = staged_df.agg(F.max("p_id")).first()[0]
-    top = max(start - 1, int(top)) if top is not None else start - 1
-    spark.createDataFrame([(top,)], "max_key long").coalesce(1).write.mode("overwrite").json(f"{root}/meta")
+    top = loaded.agg(F.max("p_id")).first()[0]
+    (spark.createDataFrame([(last if top is None else top,)], "max_key long").coalesce(1)
+     .write.mode("overwrite").json(f"{root}/keys/batch={batch}"))
 
 
 def stream_applicants(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """applicants as loaded: the stored rows plus the stream's winners whose url was new."""
     base = read_table(spark, data_dir, "applicants").select(*APPLICANT_NAMES)
-    winners_dir = f"{root}/winners"
-    if not path_exists(spark, winners_dir):
+    if not path_exists(spark, f"{root}/elements"):
         return base
-    added = spark.read.parquet(winners_dir).filter(~F.col("in_base")).select(*APPLICANT_NAMES)
-    return base.unionByName(added)
+    keep = [c for c in RECORD_NAMES if c != "url"]
+    winners = (spark.read.parquet(f"{root}/elements").filter(F.col("url").isNotNull()).groupBy("url")
+               .agg(F.min(F.struct(*ORDER, *keep)).alias("record"), F.min("p_id").alias("p_id")))
+    added = winners.join(base.select("url"), "url", "left_anti").select("url", "p_id", *[F.col(f"record.{c}").alias(c) for c in keep])
+    return base.unionByName(added.select(*APPLICANT_NAMES))
 
 
 def record_stream_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

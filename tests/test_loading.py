@@ -137,6 +137,27 @@ def test_json_round_trip(spark, case, tmp_path):
                 assert have == want, (c, have, want)
 
 
+def test_record_stream_never_rewrites_what_earlier_batches_wrote(spark, tmp_path):
+    """The records are made up for this test."""
+    from gradlens.schema import APPLICANTS
+    from gradlens.streaming.records import load_batch, stream_applicants
+
+    spark.createDataFrame([], APPLICANTS).write.parquet(str(tmp_path / "applicants.parquet"))
+    root, seen = tmp_path / "stream", {}
+    for batch, name in enumerate("cba"):
+        rows = [(name, i, '{"url": "u%d", "comments": "%s"}' % (i, name)) for i in range(20)] + [(name, 20, "[1]"), (name, 20, "[1]")]
+        load_batch(spark, str(tmp_path), str(root), spark.createDataFrame(rows, "source_file string, pos long, body string"), batch)
+        files = {f: f.stat().st_mtime_ns for f in root.rglob("part-*")}
+        assert seen.items() <= files.items()
+        seen = files
+        table = stream_applicants(spark, str(tmp_path), str(root)).collect()
+        assert {(r["url"], r["comments"]) for r in table} == {(f"u{i}", name) for i in range(20)}
+        keys = {r["url"]: r["p_id"] for r in table}
+        assert len(set(keys.values())) == len(table) == 20 and (not batch or keys == first)
+        first = keys
+    assert spark.read.parquet(str(root / "quarantine")).count() == 3
+
+
 def test_record_stream_load_equals_batch_load(spark, tmp_path):
     from gradlens.streaming.records import load_batch, record_stream_load, stream_applicants
     d = data_dir("sf0.01")
