@@ -87,7 +87,8 @@ def _words(batch: pa.RecordBatch) -> Words:
     seen[at] = True
     word, of = np.divmod(np.flatnonzero(seen), max(len(salts), 1))
     with np.errstate(over="ignore"):
-        return Words((np.cumsum(seen) - 1)[at], text, names[word], salts[of], mixed(hashes[word] + salts[of]), salts[lang])
+        # Of the sum's parts one is mixed: the word "en" in "es" is not the word "es" in "en".
+        return Words((np.cumsum(seen) - 1)[at], text, names[word], salts[of], mixed(hashes[word] + mixed(salts[of])), salts[lang])
 
 
 def _places(table: np.ndarray, keys: np.ndarray, otherwise: int = -1) -> np.ndarray:

@@ -191,6 +191,11 @@ def test_quality_probabilities_sum_to_one_in_any_number_of_shards(spark):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_a_word_named_like_a_language_is_a_word_of_its_own():
+    words = quality._words(pa.RecordBatch.from_pydict({"text": ["en", "es"], "lang": ["es", "en"]}))
+    assert len(set(words.hashes.tolist())) == 2
+
+
 def test_quality_reads_each_text_once_however_many_shards_the_model_has(spark):
     words = ["ab", "cd", "ef", "gh", "ij"]
     docs = table(spark, [" ".join(words[i % 5:] + words[:i % 3]) for i in range(60)]).withColumnRenamed("doc_id", "id")
