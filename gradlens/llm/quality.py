@@ -129,7 +129,8 @@ def _packed(rising: np.ndarray, *others: np.ndarray) -> bytes:
 
 def _unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data, 4 * columns * size, "zstd", asbytes=True), np.uint8).reshape(columns, 4, size)
-    table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32).reshape(columns, size)
+    # A copy, even where one row leaves nothing to transpose: decompressed bytes can't be written to.
+    table = planes.transpose(0, 2, 1).copy().view(np.int32).reshape(columns, size)
     table[0] = np.cumsum(table[0], dtype=np.int32)
     return table
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gradlens.llm import exact_dedup, near_dedup, neighbours, packing, pieces, quality, shards, token_counts, token_files, toxicity
+from gradlens.llm import exact_dedup, near_dedup, neighbours, packing, pieces, quality, shards, tables, token_counts, token_files, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, _extra string"
 ODD = [None, "", " ", "It's <|endoftext|>, x.", "ÀB ab", "àB ab", "tab\tand\r\nline", "a  b\n\nc.", "日本語 テスト。", "word " * 30_000,
@@ -196,6 +196,21 @@ def test_a_word_named_like_a_language_is_a_word_of_its_own():
     assert len(set(words.hashes.tolist())) == 2
 
 
+def test_a_packed_table_of_one_row_is_unpacked():
+    """A middle word can occur once in a group; its table still has to be worked on."""
+    for rows in (1, 3):
+        columns = [np.arange(rows, dtype=np.int32) * k + 7 for k in (2, 5, 0, 3)]
+        assert quality._unpacked(quality._packed(*columns), 4, rows).tolist() == [c.tolist() for c in columns]
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    kept = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = kept.size()
+    df = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert tables.stored(df, "made-up").count() == 7
+    assert kept.size() <= before + 1  # that of the last count
+
+
 def test_quality_reads_each_text_once_however_many_shards_the_model_has(spark):
     words = ["ab", "cd", "ef", "gh", "ij"]
     docs = table(spark, [" ".join(words[i % 5:] + words[:i % 3]) for i in range(60)]).withColumnRenamed("doc_id", "id")
