@@ -14,7 +14,6 @@ same identifier are packed one by one. An empty table gives no sequences.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,15 +58,17 @@ def _queued(docs: DataFrame, id_col: str, text_col: str, queue_col: str, definit
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", queue_col: str = "source",
          mixture: dict[str, float] | None = None, sequence: int = SEQUENCE, window: int = WINDOW,
-         tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+         tokenizer: str | None = None, end_id: int = 2, id_bytes: int | None = None) -> DataFrame:
     """Pieces of documents with their place: id, start (in the document), length, ids (little-endian
-    integers of 2 or 4 bytes), doc_tokens, sequence_id, offset (in the sequence).
+    integers of ``id_bytes`` bytes, by default 2 or 4 as the vocabulary needs), doc_tokens,
+    sequence_id, offset (in the sequence).
 
     ``mixture`` gives the weight of a source in every window while it lasts; by default, and for
     sources it doesn't name, that is the source's share of all tokens.
     """
     definition = tokenizer_definition(tokenizer)
-    width = word_tokens(definition).dtype.itemsize
+    held = word_tokens(definition).dtype
+    given = np.dtype(f"<u{id_bytes or held.itemsize}")
     rows = stored(_queued(docs, id_col, text_col, queue_col, definition, end_id), "packing-tokens")
     # Running totals: a row per partition and queue.
     ends = rows.groupBy("queue", "part").agg(F.max("reach").alias("tokens"))
@@ -90,19 +91,20 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", queue_
                          "packing-blocks")
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokens.cache_clear()  # all texts are encoded: the words this process remembers only take memory
         block, at = None, 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "ids")):
             out = {k: [] for k in ("row", "start", "length", "ids", "sequence_id", "offset")}
             names = zip(batch.column("block").to_pylist(), batch.column("first").to_pylist(),
                         batch.column("n_tokens").to_pylist(), batch.column("ids"))
             for row, (b, first, n, ids) in enumerate(names):
                 if b != block:
                     block, at = b, first
-                data, start = memoryview(ids.as_buffer()), 0
+                data, start = np.frombuffer(ids.as_buffer(), held), 0
                 while start < n:
                     length = min(n - start, sequence - at % sequence)
                     for k, v in (("row", row), ("start", start), ("length", length), ("sequence_id", at // sequence),
-                                 ("offset", at % sequence), ("ids", bytes(data[start * width:(start + length) * width]))):
+                                 ("offset", at % sequence), ("ids", data[start:start + length].astype(given).tobytes())):
                         out[k].append(v)
                     start, at = start + length, at + length
             taken = pa.array(out.pop("row"), pa.int64())
@@ -118,20 +120,10 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", queue_
                                  "sequence_id long, offset long"))
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        width = [b.as_buffer().size // n for b, n in zip(batch.column("ids")[:1], batch.column("length")[:1].to_pylist())]
-        sums = [zlib.crc32(np.frombuffer(b.as_buffer(), f"<u{width[0]}").astype("<u4")) for b in batch.column("ids")]
-        yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", pa.array(sums, pa.int64()))
-
-
 def pieces(docs: DataFrame) -> DataFrame:
     """The packing of ``docs``, each piece with the checksum of its ids instead of the ids."""
-    packed = pack(docs)
-    kind = packed.schema["id"].dataType.simpleString()
-    return packed.mapInArrow(_checksums, f"id {kind}, doc_tokens long, start long, length long, ids_crc32 long, "
-                                         "sequence_id long, offset long").select(
-        F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack(docs, id_bytes=4).select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                                         "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,8 @@ def test_token_files_and_counts_and_packing_agree_with_the_library(spark, texts,
         placed.setdefault(r["id"], {})[r["start"]] = np.frombuffer(r["ids"], "<u2").tolist()
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     assert {k: sum((v[s] for s in sorted(v)), []) for k, v in placed.items()} == {i: x + [2] for i, x in enumerate(ids)}
+    wide = {(r["id"], r["start"]): np.frombuffer(r["ids"], "<u4").tolist() for r in packing.pack(docs, sequence=64, window=4, id_bytes=4).collect()}
+    assert wide == {(i, start): x for i, parts in placed.items() for start, x in parts.items()}
     for number, parts in sequences.items():
         ends = np.cumsum([n for _, n in sorted(parts)]).tolist()
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and (ends[-1] == 64 or number == max(sequences))
