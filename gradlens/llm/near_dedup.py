@@ -8,9 +8,11 @@ linked if the Jaccard similarity of their sets is 0.8 or more, and a group is wh
    shares one with probability 0.9998.
 3. Every text of a bucket is compared with the bucket's centre, the text that shares the most
    buckets. That connects most of a large group with one link per text.
+   Each of these links is checked on the whole texts.
 4. What is still apart in a bucket is compared signature by signature, in blocks of bounded size.
-   Only pairs that look similar leave the task. Texts that are already connected need no comparison.
-5. Each candidate link is checked on the whole texts.
+   The runs of the whole texts are there too, so pairs that look similar are checked at once, and
+   only what connects two groups leaves the task: fewer links than the block has texts, however
+   many of its pairs look similar. Texts that are already connected need no comparison.
 
 A text of one to four words is one run. Texts without words, null included, are equal to each
 other. Rows with the same identifier are grouped by their texts. An empty table gives an empty result.
@@ -37,6 +39,7 @@ RUN = 5             # words
 BANDS, ROWS = 48, 8  # a band is 8 coordinates of one byte
 LIKELY = 0.70       # share of equal coordinates from which a pair is checked: 5 deviations below 0.8
 BLOCK = 2048        # texts of a bucket that are compared at once
+BLOCK_BYTES = 64 << 20  # and what their runs take at most, on average
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,24 +98,47 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
+def hashed_runs(text: str) -> np.ndarray:
+    """Sorted hashes of the text's different runs."""
+    words = text.lower().split()
+    names = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+    count = max(1, len(words) - RUN + 1)
+    runs = np.zeros(count, np.uint64)
+    with np.errstate(over="ignore"):
+        for i in range(min(RUN, len(words))):
+            runs = mixed(runs + names[i:i + count])
+    return np.unique(runs)
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = [hashed_runs(t).tobytes() for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("words"), pa.array(runs, pa.binary())], ["words", "runs"])
+
+
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of a bucket's block that aren't connected yet. Rows come sorted by block;
-    a block pair holds two blocks (``side`` 0 and 1), or one against itself."""
+    """Compare the texts of a bucket's block that aren't connected yet; gives links between their
+    components. Rows come sorted by block; a block pair holds two blocks (``side`` 0 and 1), or one
+    against itself."""
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        names, groups = rows["words"].to_pylist(), rows["component"].to_pylist()
+        groups, runs = rows["component"].to_pylist(), [np.frombuffer(r, np.uint64) for r in rows["runs"].to_pylist()]
         number = {g: i for i, g in enumerate(dict.fromkeys(groups))}
         group, side = np.array([number[g] for g in groups]), rows["side"].to_numpy()
-        signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(names), -1)
+        signed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(groups), -1)
         bands, band = signed.view(np.uint64), rows["band"][0].as_py()
-        order = np.arange(len(names))
+        order = np.arange(len(groups))
         out_a, out_b = [], []
-        for i in range(len(names)):
+        for i in range(len(groups)):
             other = np.flatnonzero((group != group[i]) & (order > i) & ((side != side[i]) | (side.max() == 0)))
             other = other[(signed[other] == signed[i]).mean(axis=1) >= LIKELY]
-            # A pair that shares several buckets is reported by the first.
-            other = other[(bands[other] == bands[i]).argmax(axis=1) == band]
-            out_a += [min(names[i], names[j]) for j in other]
-            out_b += [max(names[i], names[j]) for j in other]
+            # A pair that shares several buckets is checked in the first.
+            for j in other[(bands[other] == bands[i]).argmax(axis=1) == band].tolist():
+                if group[j] != group[i]:
+                    common = len(np.intersect1d(runs[i], runs[j], assume_unique=True))
+                    if common >= SIMILARITY * (len(runs[i]) + len(runs[j]) - common):
+                        out_a.append(groups[i])
+                        out_b.append(groups[j])
+                        group[group == group[j]] = group[i]
         return pa.RecordBatch.from_arrays([pa.array(out_a, pa.binary()), pa.array(out_b, pa.binary())], ["a", "b"])
 
     held, key = [], None
@@ -154,12 +180,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def signature_of(side: str) -> DataFrame:
         return distinct.select(F.col("words").alias(side), F.col("signature").alias(f"s{side}"))
 
-    def checked(pairs: DataFrame) -> DataFrame:
-        """Links among candidate pairs, by their whole texts."""
-        needed = pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("words")
+    def texts_of(needed: DataFrame) -> DataFrame:
         ids = distinct.join(needed, "words").select("words", "id")
         own = signed.select("id", "words").join(ids, ["id", "words"], "left_semi").dropDuplicates(["words"])
-        held = stored(texts.join(own, "id").select("words", "text"), "near-texts")
+        return texts.join(own, "id").select("words", "text")
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        """Links among candidate pairs, by their whole texts."""
+        held = stored(texts_of(pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("words")), "near-texts")
         return stored(pairs.join(held.toDF("b", "tb"), "b").join(held.toDF("a", "ta"), "a").sortWithinPartitions("a")
                       .mapInArrow(_linked, "a binary, b binary"), "near-links")
 
@@ -171,21 +199,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return connected_components(nodes, found, scratch_dir(spark, "near-components")).select(
             F.col("name").alias("words"), "component")
 
-    labelled = members.join(components(links), "words", "left").withColumn("component", F.coalesce("component", "words"))
+    first = components(links)
+    labelled = members.join(first, "words", "left").withColumn("component", F.coalesce("component", "words"))
     split = labelled.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low != high").select("band", "value")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    open_rows = stored(labelled.join(split, ["band", "value"]), "near-open")
+    runs = stored(texts_of(open_rows.select("words").distinct()).mapInArrow(_hashed, "words binary, runs binary"), "near-runs")
+    room = open_rows.join(runs.select("words", F.octet_length("runs").alias("bytes")), "words").groupBy("band", "value").agg(
+        F.sum("bytes").alias("bytes"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int")
     mine = F.pmod(F.xxhash64("words"), blocks).cast("int")
-    apart = (labelled.join(split, ["band", "value"]).withColumn("mine", mine)
+    apart = (open_rows.join(room, ["band", "value"]).withColumn("mine", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("pair", F.least("mine", "other") * blocks + F.greatest("mine", "other"))
              .withColumn("side", (F.col("mine") > F.col("other")).cast("int"))
-             .join(distinct.select("words", "signature"), "words")
-             .select("band", "value", "pair", "side", "words", "component", "signature")
+             .join(distinct.select("words", "signature").join(runs, "words"), "words")
+             .select("band", "value", "pair", "side", "component", "signature", "runs")
              .repartition("band", "value", "pair").sortWithinPartitions("band", "value", "pair"))
-    more = checked(stored(apart.mapInArrow(_apart, "a binary, b binary").distinct(), "near-apart"))
-    labels = components(links.union(more))
-    rows = signed.select("id", "words").join(labels, "words", "left").withColumn("component", F.coalesce("component", "words"))
+    # What these links connect are components, so the links inside them needn't be followed again.
+    second = components(stored(apart.mapInArrow(_apart, "a binary, b binary").distinct(), "near-apart")).toDF("component", "whole")
+    rows = (signed.select("id", "words").join(first, "words", "left").withColumn("component", F.coalesce("component", "words"))
+            .join(second, "component", "left").withColumn("component", F.coalesce("whole", "component")))
     classes = rows.groupBy("component").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return rows.join(classes, "component").select("id", "class_id", "class_size", "words")
 

@@ -83,6 +83,20 @@ def test_pairs_five_deviations_below_the_similarity_are_checked():
     assert [len(x) for x in near_dedup._alike([pair])] == [1]
 
 
+def test_a_block_of_similar_texts_gives_no_more_links_than_it_has_texts():
+    """Made-up texts with equal signatures: 30 that are linked, and 30 that only look it."""
+    body = [f"w{i}" for i in range(100)]
+    linked = [" ".join([*body, f"end{i}"]) for i in range(30)]
+    unlike = [" ".join([*body[:40], *(f"x{i}.{k}" for k in range(60))]) for i in range(30)]
+    runs = [near_dedup.hashed_runs(t).tobytes() for t in linked + unlike]
+    n, signature = len(runs), bytes(near_dedup.BANDS * near_dedup.ROWS)
+    block = pa.RecordBatch.from_pydict({
+        "band": [0] * n, "value": [b"v"] * n, "pair": [0] * n, "side": pa.array([0] * n, pa.int32()), "words": [b"%02d" % i for i in range(n)],
+        "component": [b"%02d" % i for i in range(n)], "signature": [signature] * n, "runs": runs})
+    found = pa.Table.from_batches(near_dedup._apart([block]))
+    assert len(found) == 29 and {*found["a"].to_pylist(), *found["b"].to_pylist()} == {b"%02d" % i for i in range(30)}
+
+
 def test_token_files_and_counts_and_packing_agree_with_the_library(spark, texts, tmp_path):
     docs = table(spark, texts)
     ids = [library_ids(t) for t in texts]
