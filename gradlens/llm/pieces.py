@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gradlens.llm.tables import documents, text_or_empty
-from gradlens.llm.word_tokens import slices
+from gradlens.llm.word_tokens import WordMemory, slices
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -35,24 +35,25 @@ MAX_WORDS = 500_000   # words a task remembers
 CUT = "￿"        # parts words while a batch is split; no character, so no text should hold it
 
 
-class PieceSearch:
+class PieceSearch(WordMemory):
     def __init__(self, model: bytes):
+        super().__init__(np.dtype(np.int32))
         library = SentencePieceProcessor(model_proto=model)
         self.names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
         ordinary = [i for i in range(len(self.names))
                     if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))]
         self.rank = {self.names[i]: library.get_score(i) for i in ordinary}
-        self.ids = {self.names[i]: i for i in ordinary}
+        numbers = {self.names[i]: i for i in ordinary}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
-        self.longest = max(map(len, self.ids))
-        hashes = np.array([self._hash(p) for p in self.ids], np.uint64)
+        byte_of = {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.written = pa.array([byte_of.get(i, name.encode()) for i, name in enumerate(self.names)], pa.large_binary())
+        self.longest = max(map(len, numbers))
+        hashes = np.array([self._hash(p) for p in numbers], np.uint64)
         order = np.argsort(hashes)
-        self.keys, self.values = hashes[order], np.array(list(self.ids.values()), np.int64)[order]
+        self.keys, self.values = hashes[order], np.array(list(numbers.values()), np.int64)[order]
         self.filter = np.zeros(1 << 20, bool)
         self.filter[hashes & np.uint64((1 << 20) - 1)] = True
         self.follows: dict[int, bool] = {}
-        self.known: dict[str, np.ndarray] = {"": np.zeros(0, np.int32)}
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -105,15 +106,18 @@ class PieceSearch:
                         fits = self._may_follow(last[rows, end - k], piece) & (k > best[rows])
                         rows, piece = rows[fits], piece[fits]
                         best[rows], last[rows, end], size[rows, end] = k, piece, k
+        found, sizes = [], []
         for word, pieces, steps in zip(words, last.tolist(), size.tolist()):
             ids, end = [], length
             while end > 0:
                 ids += [pieces[end]] if pieces[end] >= 0 else [self.bytes[b] for b in reversed(word[end - 1].encode())]
                 end -= steps[end]
-            self.known[word] = np.array(ids[::-1], np.int32)
+            found += ids[::-1]
+            sizes.append(len(ids))
+        self._add(words, np.array(found, np.int32), np.array(sizes))
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in one array, and where each text starts in it, with the end of the last."""
         texts = pc.fill_null(texts, "")
         marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(SPACE, pc.replace_substring(texts, " ", SPACE), ""))
         # A piece holds spaces only at its start and no line feed: words begin there.
@@ -122,7 +126,7 @@ class PieceSearch:
         coded = lists.flatten().dictionary_encode()
         names = coded.dictionary.to_pylist()
         if len(self.known) + len(names) > MAX_WORDS:
-            self.known = {"": np.zeros(0, np.int32)}
+            self._forget()
         by_length: dict[int, list[str]] = {}
         for w in names:
             if w not in self.known:
@@ -131,13 +135,19 @@ class PieceSearch:
             step = max(1, 2_000_000 // len(same[0]))
             for i in range(0, len(same), step):
                 self._search(same[i:i + step])
-        found = [self.known[w] for w in names]
-        at, ends = coded.indices.to_numpy().tolist(), lists.offsets.to_numpy()
-        return [np.concatenate([found[i] for i in at[a:b]]) if b > a else found[0][:0] for a, b in zip(ends, ends[1:])]
+        numbers = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        ids, stops = self._ids_of(numbers[coded.indices.to_numpy()])
+        return ids, np.concatenate([[0], stops])[lists.offsets.to_numpy()]
 
-    def decode(self, ids: np.ndarray) -> str:
-        out = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.names[i].encode() for i in ids.tolist())
-        return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The texts of these ids; ``starts`` is as :meth:`encode` gives it."""
+        parts = pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), self.written.take(pa.array(ids)))
+        texts = pc.binary_join(parts, pa.scalar(b"", pa.large_binary()))
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # pieces for bytes can be put together to what is no text
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.large_string())
+        return pc.utf8_slice_codeunits(pc.replace_substring(texts, SPACE, " "), 1).cast(pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -159,10 +169,8 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         search = piece_search(definition)
         for whole in batches:
             for batch in slices(whole):
-                ids = search.encode(batch.column("text"))
-                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-                flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(offsets, flat)], ["id", "ids"])
+                ids, starts = search.encode(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(starts.astype(np.int32), ids)], ["id", "ids"])
 
     return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).mapInArrow(
         encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
@@ -176,11 +184,15 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
         search = piece_search(definition)
         for batch in batches:
             lists = batch.column("ids")
-            flat, ends = lists.values.to_numpy().astype("<i4"), lists.offsets.to_numpy()
-            each = [flat[a:b] for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([search.decode(i) for i in each], pa.string()), pa.array([len(i) for i in each], pa.int64()),
-                 pa.array([zlib.crc32(i.tobytes()) for i in each], pa.int64())], ["id", "text", "n_pieces", "ids_crc32"])
+            flat, ends = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy().astype(np.int64)
+            # About a million ids at once, but one text at least.
+            cuts = [0, *(np.flatnonzero(np.diff(ends[:-1] >> 20)) + 1).tolist(), len(batch)]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    starts, ids = ends[a:b + 1] - ends[a], flat[ends[a]:ends[b]]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").slice(a, b - a), search.decode(ids, starts), pa.array(np.diff(starts)),
+                         pa.array([zlib.crc32(ids[i:j]) for i, j in zip(starts, starts[1:])], pa.int64())], ["id", "text", "n_pieces", "ids_crc32"])
 
     return encoded.select("id", "ids").mapInArrow(
         decode, f"id {encoded.schema['id'].dataType.simpleString()}, text string, n_pieces long, ids_crc32 long")

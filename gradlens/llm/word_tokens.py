@@ -20,17 +20,11 @@ from tokenizers import Tokenizer
 MAX_WORDS = 800_000  # words a task remembers (about 350 MB); beyond that it starts afresh
 
 
-class WordTokens:
-    """Ids of texts under one tokenizer file, with a memory of words."""
+class WordMemory:
+    """Words with their ids, all ids in one array."""
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
-        self.ends_word = np.zeros(size, bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.ends_word[i] = token.endswith("</w>")
+    def __init__(self, dtype: np.dtype):
+        self.dtype = dtype
         self._forget()
 
     def _forget(self) -> None:
@@ -58,6 +52,19 @@ class WordTokens:
         places += np.arange(len(places))
         return self.ids[places], stops
 
+
+class WordTokens(WordMemory):
+    """Ids of texts under one tokenizer file, with a memory of words."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        size = self.tokenizer.get_vocab_size()
+        super().__init__(np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4"))
+        self.ends_word = np.zeros(size, bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_word[i] = token.endswith("</w>")
+
     def _encode_new(self, words: list[str]) -> None:
         """Encode words, many at once where that keeps them apart."""
         # A run of plain Latin letters is one word to the tokenizer, so in a line of such words each

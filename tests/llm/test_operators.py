@@ -130,6 +130,17 @@ def test_pieces_equal_the_library_and_decode_back(spark, texts):
     assert {r["id"]: r["text"] for r in pieces.decode_pieces(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_pieces_of_many_texts_are_written_at_once():
+    """The second text ends within a character, made up for this test."""
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as f:
+        search = pieces.piece_search(f.read())
+    ids, starts = search.encode(pa.array(["one two", "a \U0001F9FF", None, "end"]))
+    assert starts[3] == starts[2] and search.decode(ids, starts).to_pylist() == ["one two", "a \U0001F9FF", "", "end"]
+    cut = np.delete(ids, starts[2] - 1)
+    starts = np.where(np.arange(5) >= 2, starts - 1, starts)
+    assert search.decode(cut, starts).to_pylist() == ["one two", "a \uFFFD", "", "end"]
+
+
 def test_shards_are_even_and_gapless(spark, texts):
     rows = shards.shuffle_into_shards(table(spark, texts), 7, rows_per_block=5).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
