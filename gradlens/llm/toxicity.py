@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gradlens.llm.tables import documents, stored, text_or_empty
+from gradlens.llm.tables import documents, release_memory, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
@@ -65,27 +65,31 @@ def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     def rate(word: str) -> float:
         return max(lexicon.get(word, 0.0), *(lexicon.get(word[:n] + "*", 0.0) if len(word) > n else 0.0 for n in BEGINNINGS))
 
-    def kinds(word: str) -> tuple[bool, bool, bool, bool, bool]:
+    def kinds(word: str) -> int:
+        """Five flags in one small number: a task remembers many words."""
         bare = word.strip(".,;:?!\"'()-|")
         low = bare.lower()
         found = rate(low)
         plain = not low.isalpha() and found == 0 and rate("".join(filter(str.isalpha, word.lower().translate(DISGUISES)))) > 0
-        return found >= 0.9, 0 < found < 0.9, plain, low in SECOND_PERSON, len(bare) > 1 and bare.isupper()
+        flags = found >= 0.9, 0 < found < 0.9, plain, low in SECOND_PERSON, len(bare) > 1 and bare.isupper()
+        return sum(flag << i for i, flag in enumerate(flags))
 
     def per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple] = {}
+        release_memory()
+        known: dict[str, int] = {}
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, max_bytes=1 << 20):  # the sums below take many times the memory of the text
                 texts = pc.fill_null(batch.column("text"), "")
                 lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
                 coded = lists.flatten().dictionary_encode()
-                names = coded.dictionary.to_pylist()
+                names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
                 if len(known) > 300_000:
                     known = {}
                 for w in names:
                     if w not in known:
                         known[w] = kinds(w)
-                flags = np.array([known[w] for w in names], bool).reshape(-1, 5)[coded.indices.to_numpy()]
+                codes = np.array([known[w] for w in names], np.uint8)[coded.indices.to_numpy()]
+                flags = (codes[:, None] >> np.arange(5, dtype=np.uint8) & 1).astype(bool)
                 marked, second = flags[:, :3].any(axis=1), flags[:, 3]
                 near = np.zeros(len(flags), bool)
                 for step in (1, 2, 3):

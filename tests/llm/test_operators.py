@@ -230,6 +230,15 @@ def test_a_packed_table_of_one_row_is_unpacked():
         assert quality._unpacked(quality._packed(*columns), 4, rows).tolist() == [c.tolist() for c in columns]
 
 
+def test_written_tables_hand_packed_rows_to_python_in_small_batches(spark):
+    """A thousand long rows at once would take many times the memory of a task's own tables."""
+    def largest(batches):
+        yield pa.RecordBatch.from_pydict({"size": [max(b.nbytes for b in batches)]})
+
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert tables.stored(long.mapInArrow(largest, "size long"), "made-up").first()["size"] < 10 << 20
+
+
 def test_written_tables_leave_no_shuffle_files(spark):
     kept = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
     before = kept.size()
