@@ -8,8 +8,9 @@ one of a few shapes (small, Capitalised, CAPITALS, with digits, with signs insid
 An n-gram, its contexts and its shorter forms share their middle word, so the counts of trigrams fall into
 shards by that word. Documents are cut into words once: every trigram of a text travels to the shard of its
 middle word and is judged there, next to the counts it needs. A document's perplexity comes from the sums
-over the shards. The number of shards follows the size of the model; a task holds one at a time, and neither
-counts nor texts pass through the driver, which only sees the vocabulary.
+over the shards. Only the most frequent trigrams stay at home: their probabilities are few enough to be
+known everywhere. The number of shards follows the size of the model; a task holds one at a time, and neither
+counts nor texts pass through the driver, which only sees the vocabulary and those few trigrams.
 
 Half of the trusted texts train the model. The other half gives each language its threshold, a
 quantile of their perplexities: texts above it are rejected. Languages without trusted text reject
@@ -29,13 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gradlens.llm.darts import mixed
-from gradlens.llm.tables import documents, stored, text_or_empty
+from gradlens.llm.tables import documents, release_memory, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
 MIN_COUNT = 2               # occurrences in trusted text that give a word an entry of its own
 SHARD_TRIGRAMS = 4_000_000  # that a task holds, with their contexts and shorter forms about 150 MB
 SPREAD = 16                 # shards that a smaller model is dealt to, so that tasks can share the work
+FREQUENT = 1 << 18          # trigrams whose probabilities every task knows, at most (10 MB)
 QUANTILE = 0.995            # of the trusted texts' perplexities, per language
 SMALL, CAPITAL, CAPITALS, DIGITS, SIGNS, START = range(6)  # shapes of words without an entry, and the start of a text
 SHAPES = 6
@@ -49,19 +51,54 @@ def _shape(word: str) -> int:
 
 
 class Vocabulary(NamedTuple):
-    """Numbers of words. The shapes of every language come first, those of languages without trusted text
-    behind them, then the words from the most frequent on. The same word in two languages is two words."""
+    """Numbers of words. Each language has a range of numbers, first for its shapes, then for its words from
+    the most frequent on; languages without trusted text share the last one. A word's place is its number
+    within its language. The same word in two languages is two words."""
     langs: np.ndarray    # sorted hashes of the languages
+    firsts: np.ndarray   # and their first numbers
     hashes: np.ndarray   # sorted hashes of the words
-    numbers: np.ndarray  # and their numbers
+    places: np.ndarray   # and their places
     lang_of: np.ndarray  # for each number: the place of its language
 
+    def numbers(self, b: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The numbers of words at these places of the languages of ``b``."""
+        return self.firsts[self.lang_of[b]] + places
+
+
+class Frequent(NamedTuple):
+    """A hash table of trigrams with the logarithms of their probabilities. Each trigram has one slot, and
+    the most frequent one keeps it."""
+    a: np.ndarray
+    b: np.ndarray  # -1: an empty slot
+    c: np.ndarray
+    logs: np.ndarray
+
+    @staticmethod
+    def slots(a: np.ndarray, b: np.ndarray, c: np.ndarray, size: int) -> np.ndarray:
+        return (mixed(mixed(_pair(b, a).view(np.uint64)) ^ c.astype(np.uint64)) % np.uint64(size)).astype(np.int64)
+
+    @classmethod
+    def of(cls, a: np.ndarray, b: np.ndarray, c: np.ndarray, n: np.ndarray, logs: np.ndarray) -> Frequent:
+        size = 1 << (2 * len(a)).bit_length()
+        rows = np.argsort(n, kind="stable")
+        table = cls(*(np.full(size, -1, np.int32) for _ in range(3)), np.zeros(size))
+        for column, values in zip(table, (a, b, c, logs)):
+            column[cls.slots(a, b, c, size)[rows]] = values[rows]
+        return table
+
+    def find(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which trigrams are held, and the logarithms of those."""
+        at = self.slots(a, b, c, len(self.b))
+        held = (self.b[at] == b) & (self.a[at] == a) & (self.c[at] == c)
+        return held, self.logs[at[held]]
+
 
 class Model(NamedTuple):
     vocabulary: Vocabulary
     chances: np.ndarray  # for each word's number: its probability without context
     cuts: np.ndarray     # what smoothing takes from a count of 1, 2, 3 and more, for bigrams and trigrams of each language
-    trigrams: DataFrame  # size, grams: packed a, b, c, n; all trigrams of a middle word are in one row
+    trigrams: DataFrame  # size, grams: packed b, a, c, n; all trigrams of a middle word are in one row
+    frequent: Frequent
 
 
 class Words(NamedTuple):
@@ -100,22 +137,20 @@ def _places(table: np.ndarray, keys: np.ndarray, otherwise: int = -1) -> np.ndar
 
 
 def _trigrams(batch: pa.RecordBatch, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of the two words before each word and of the word itself, and its text."""
+    """For each word: the place of the word two before it, the number of the one before it, its own place, and its text."""
     words = _words(batch)
     at = _places(known.hashes, words.hashes)
     new = at < 0
-    numbers = np.zeros(len(at), np.int32)
-    numbers[~new] = known.numbers[at[~new]]
-    shapes = np.array([_shape(w) for w in words.names[new]], np.int32)
-    numbers[new] = _places(known.langs, words.salts[new], len(known.langs)) * SHAPES + shapes
-    starts = (_places(known.langs, words.starts, len(known.langs)) * SHAPES + START).astype(np.int32)
-    c = numbers[words.at]
-    return _before(c, words.text, 2, starts), _before(c, words.text, 1, starts), c, words.text
-
-
-def _before(words: np.ndarray, text: np.ndarray, by: int, start: np.ndarray) -> np.ndarray:
-    """The word ``by`` places before each word; the start sign of its language at the start of a text."""
-    out = start[text]
+    places = np.zeros(len(at), np.int32)
+    places[~new] = known.places[at[~new]]
+    places[new] = [_shape(w) for w in words.names[new]]
+    c, firsts = places[words.at], known.firsts[_places(known.langs, words.starts, len(known.langs))]
+    return _before(c, words.text, 2), _before(c, words.text, 1) + firsts[words.text], c, words.text
+
+
+def _before(words: np.ndarray, text: np.ndarray, by: int) -> np.ndarray:
+    """The word ``by`` places before each word; the start sign at the start of a text."""
+    out = np.full_like(words, START)
     same = text[by:] == text[:-by] if len(words) > by else np.zeros(0, bool)
     out[by:][same] = words[:-by][same]
     return out
@@ -135,6 +170,25 @@ def _unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
     return table
 
 
+def _runs(of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values begin, and their lengths."""
+    first = np.flatnonzero(np.diff(of, prepend=-1))
+    return first, np.diff(first, append=len(of))
+
+
+def _steps(of: np.ndarray, rising: np.ndarray) -> np.ndarray:
+    """The steps of numbers that rise within each run of ``of``, from 0 on."""
+    steps, (first, _) = np.diff(rising, prepend=0), _runs(of)
+    steps[first] = rising[first]
+    return steps
+
+
+def _risen(of: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The numbers that have these steps."""
+    sums, (first, sizes) = np.cumsum(steps, dtype=np.int64), _runs(of)
+    return sums - np.repeat(sums[first] - steps[first], sizes)
+
+
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first.astype(np.int64) << 32) | second
 
@@ -161,11 +215,14 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     langs = np.sort(np.array([r["lang"] for r in counted.select("lang").distinct().collect()], np.int64).view(np.uint64))
     rows = counted.filter(F.col("n") >= MIN_COUNT).toArrow()
     hashes, salts = (rows[c].to_numpy().astype(np.int64).view(np.uint64) for c in ("word", "lang"))
-    order = np.lexsort((hashes, -rows["n"].to_numpy()))
-    hashes, salts, first = hashes[order], salts[order], SHAPES * (len(langs) + 1)
-    lang_of = np.concatenate([np.repeat(np.arange(len(langs) + 1), SHAPES), np.searchsorted(langs, salts)]).astype(np.int32)
+    lang = np.searchsorted(langs, salts)
+    order = np.lexsort((hashes, -rows["n"].to_numpy(), lang))
+    hashes, lang = hashes[order], lang[order]
+    sizes = np.bincount(lang, minlength=len(langs) + 1) + SHAPES
+    firsts = (np.cumsum(sizes) - sizes).astype(np.int32)
+    places = (np.arange(len(lang)) + SHAPES * (lang + 1) - firsts[lang]).astype(np.int32)
     order = np.argsort(hashes)
-    return Vocabulary(langs, hashes[order], (order + first).astype(np.int32), lang_of)
+    return Vocabulary(langs, firsts, hashes[order], places[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes))
 
 
 def _merged(rows: pa.Table) -> pa.Table:
@@ -213,7 +270,8 @@ def train(trusted: DataFrame) -> Model:
                 pairs, kinds = np.unique(_pair(b, c), return_counts=True)
                 few = [(sent.value.lang_of[x] * 2 + i) * 4 + np.minimum(m, 5) - 1 for i, x, m in ((0, pairs >> 32, kinds), (1, b, n))]
                 few = np.concatenate([x[m <= 4] for x, m in zip(few, (kinds, n))])
-                words, n = np.unique(np.concatenate([pairs & 0xFFFFFFFF, -1 - few]), return_counts=True)
+                after = sent.value.numbers(pairs >> 32, pairs & 0xFFFFFFFF)
+                words, n = np.unique(np.concatenate([after, -1 - few]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n)], ["word", "n"])
 
     sums = three.mapInArrow(shorter, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
@@ -227,7 +285,20 @@ def train(trusted: DataFrame) -> Model:
     chance = (n + 0.5) / (total + 0.5 * kinds)[lang]
     chances = np.full(len(known.lang_of), chance.min() if len(chance) else 1.0)
     chances[word] = chance
-    return Model(known, chances, cuts, three)
+    sent_chances = trusted.sparkSession.sparkContext.broadcast((chances, cuts))
+
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each group of middle words an equal number of trigrams."""
+        (chances, cuts), known = sent_chances.value, sent.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                table = _unpacked(row["grams"], 4, row["size"])
+                b, a, c, n = table[:, np.argsort(-table[3], kind="stable")[:FREQUENT // groups]]
+                p = Shard([table], known.lang_of, cuts).chances(a, b, c, chances[known.numbers(b, c)])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, c, n, np.log(p))], ["a", "b", "c", "n", "logs"])
+
+    rows = three.mapInArrow(most_frequent, "a int, b int, c int, n int, logs double").toArrow()
+    return Model(known, chances, cuts, three, Frequent.of(*(c.to_numpy() for c in rows.columns)))
 
 
 class Shard:
@@ -269,8 +340,9 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
     # Where the texts are many and the model is small, several tasks hold the same shard.
     copies = max(1, docs.rdd.getNumPartitions() // (4 * shards))
     kind = docs.schema["id"].dataType.simpleString()
-    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.chances, model.cuts))
-    # block -1: counts of the model. Else trigrams of a slice of the texts; one row of each slice also has its identifiers.
+    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.chances, model.cuts, model.frequent))
+    # block -1: counts of the model. Else trigrams of a slice of the texts; one row of each slice also has its identifiers,
+    # and for each text the number of its words and the sum over its frequent trigrams.
     sums = f"block long, ids array<{kind}>, langs array<string>, words binary"
     row = f"place int, size long, grams binary, {sums}"
     arrow = docs.select(F.array("id").alias("ids"), F.array("lang").alias("langs")).limit(0).toArrow().schema
@@ -292,14 +364,18 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
                         yield batch_of(shard * copies + copy, len(rows), grams, -1)
 
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         block = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in slices(whole, max_bytes=8 << 20):
                 a, b, c, text = _trigrams(batch, sent.value[0])
-                names = (batch.column("id"), batch.column("lang"), np.bincount(text, minlength=len(batch)).astype(np.int32).tobytes())
+                held, logs = sent.value[3].find(a, b, c)
+                words = [np.bincount(text, minlength=len(batch)), np.bincount(text[held], logs, minlength=len(batch))]
+                names = (batch.column("id"), batch.column("lang"), np.array(words, np.float64).tobytes())
+                a, b, c, text = (x[~held] for x in (a, b, c, text))
                 for shard, rows in _parts(b, b, shards):
                     # Within a middle word the texts rise, so their steps are small.
-                    steps = np.diff(text[rows], prepend=0)
+                    steps = _steps(b[rows], text[rows])
                     yield batch_of(shard * copies + block % copies, len(rows), _packed(b[rows], steps, a[rows], c[rows]), block, *names)
                     names = ()
                 if names:
@@ -307,7 +383,8 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
                 block += 1
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, chances, cuts = sent.value
+        release_memory()
+        known, chances, cuts, _ = sent.value
         place, parts, shard = None, [], None
         for batch in batches:
             for i in range(len(batch)):
@@ -318,30 +395,31 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
                     parts.append(_unpacked(grams, 4, size))
                     continue
                 if parts:
-                    shard, parts = Shard(parts, sent.value[0].lang_of, cuts), []
+                    shard, parts = Shard(parts, known.lang_of, cuts), []
                 logs = np.zeros(0)
                 if size:
                     b, steps, a, c = _unpacked(grams, 4, size)
-                    p = chances[c]
-                    logs = np.bincount(np.cumsum(steps), np.log(shard.chances(a, b, c, p) if shard else p))
+                    p = chances[known.numbers(b, c)]
+                    logs = np.bincount(_risen(b, steps), np.log(shard.chances(a, b, c, p) if shard else p))
                 yield pa.RecordBatch.from_arrays([pa.array([logs.tobytes()], pa.binary()), *(batch.column(k).slice(i, 1) for k in range(3, 7))],
                                                  ["logs", "block", "ids", "langs", "words"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The row with a slice's identifiers comes first."""
+        release_memory()
         names, logs = None, None
 
         def summed() -> pa.RecordBatch:
             ids, langs, words = names
-            return pa.RecordBatch.from_arrays([ids, langs, pa.array(logs), pa.array(words.astype(np.int64))], ["id", "lang", "logs", "words"])
+            return pa.RecordBatch.from_arrays([ids, langs, pa.array(logs), pa.array(words)], ["id", "lang", "logs", "words"])
 
         for batch in batches:
             for i, (data, words) in enumerate(zip(batch.column("logs").to_pylist(), batch.column("words").to_pylist())):
                 if words is not None:
                     if names:
                         yield summed()
-                    names = (*(batch.column(k)[i].values for k in ("ids", "langs")), np.frombuffer(words, np.int32))
-                    logs = np.zeros(len(names[2]))
+                    count, logs = np.frombuffer(words).reshape(2, -1).copy()
+                    names = (*(batch.column(k)[i].values for k in ("ids", "langs")), count.astype(np.int64))
                 part = np.frombuffer(data)
                 logs[:len(part)] += part
         if names:

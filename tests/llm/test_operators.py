@@ -230,6 +230,26 @@ def test_a_packed_table_of_one_row_is_unpacked():
         assert quality._unpacked(quality._packed(*columns), 4, rows).tolist() == [c.tolist() for c in columns]
 
 
+def test_frequent_trigrams_stay_where_they_are_and_keep_their_probabilities(spark):
+    rng = random.Random(9)
+    words = ["ab", "cd", "ef", "gh", "ij"]
+    docs = table(spark, [" ".join(rng.choices(words, k=30)) for _ in range(40)]).withColumnRenamed("doc_id", "id")
+    model = quality.train(docs)
+    slots = model.frequent.b >= 0
+    held, logs = model.frequent.find(*(x[slots] for x in model.frequent[:3]))
+    assert held.all() and len(logs) > 60 and (logs < 0).all()
+    none = quality.Frequent.of(*(np.zeros(0, np.int32) for _ in range(4)), np.zeros(0))
+    found = [{r["id"]: r["perplexity"] for r in quality.perplexities(docs, m).collect()} for m in (model, model._replace(frequent=none))]
+    assert len(found[0]) == 40 and found[0] == pytest.approx(found[1])
+
+
+def test_steps_within_middle_words_are_never_negative():
+    """Negative steps would fill the upper bytes of a packed column."""
+    middle, text = np.array([3, 3, 3, 7, 9, 9]), np.array([4, 4, 8, 1, 0, 5])
+    steps = quality._steps(middle, text)
+    assert steps.tolist() == [4, 0, 4, 1, 0, 5] and quality._risen(middle, steps).tolist() == text.tolist()
+
+
 def test_written_tables_hand_packed_rows_to_python_in_small_batches(spark):
     """A thousand long rows at once would take many times the memory of a task's own tables."""
     def largest(batches):
