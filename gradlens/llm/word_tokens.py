@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_WORDS = 800_000  # words a task remembers (about 350 MB); beyond that it starts afresh
+LINE_WORDS = 1_000   # new words that are encoded as one line: longer lines leave the processor's cache
+MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"  # not those that special tokens end with
 
 
 class WordMemory:
@@ -71,8 +74,8 @@ class WordTokens(WordMemory):
         # ends with a token that closes a word. If the count of those differs, all go one by one.
         plain = [w for w in words if w.isalpha() and max(w) < "\u0250"]
         apart = set(words).difference(plain)
-        for i in range(0, len(plain), 20_000):
-            line = plain[i:i + 20_000]
+        for i in range(0, len(plain), LINE_WORDS):
+            line = plain[i:i + LINE_WORDS]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(line)], add_special_tokens=False)[0].ids, np.int64)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(line):
@@ -85,18 +88,19 @@ class WordTokens(WordMemory):
             self._add(list(apart), np.fromiter((i for ids in each for i in ids), np.int64, sizes.sum()), sizes)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words. "word." is "word" and ".": marks after a letter are words of their own."""
-        marked = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
-        bare = [w[:-1] for w in marked]
+        """Encode new words. "word?!" is "word" and "?!": marks after a letter are a word of their own."""
+        marked = [w for w in words if w[-1] in MARKS and w.rstrip(MARKS)[-1:].isalpha()]
+        bare = [w.rstrip(MARKS) for w in marked]
+        marks = [w[len(b):] for w, b in zip(marked, bare)]
         new = dict.fromkeys(bare)
         new.update(dict.fromkeys(words if not marked else set(words).difference(marked)))
-        new.update({".": None, ",": None})
+        new.update(dict.fromkeys(marks))
         if new := [w for w in new if w not in self.known]:
             self._encode_new(new)
         if marked:
             pairs = np.empty(2 * len(marked), np.int64)
             pairs[0::2] = [self.known[w] for w in bare]
-            pairs[1::2] = [self.known[w[-1]] for w in marked]
+            pairs[1::2] = [self.known[w] for w in marks]
             ids, stops = self._ids_of(pairs)
             self._add(marked, ids, np.diff(stops[1::2], prepend=0))
 
@@ -108,13 +112,15 @@ class WordTokens(WordMemory):
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = pieces.flatten()
         coded = words.dictionary_encode()
-        names = coded.dictionary.to_pylist()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist()
         if len(self.known) + len(names) > MAX_WORDS:
             self._forget()
-        if new := [w for w in names if w not in self.known]:
+        numbers = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        if len(at := np.flatnonzero(numbers < 0)):
+            new = [names[i] for i in at.tolist()]
             self._learn(new)
-        numbers = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
-        return numbers, pieces.offsets.to_numpy()[1:], words
+            numbers[at] = [self.known[w] for w in new]
+        return numbers[coded.indices.to_numpy()], pieces.offsets.to_numpy()[1:], words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and each text's end in it."""

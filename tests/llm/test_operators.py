@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gradlens.llm import exact_dedup, near_dedup, neighbours, packing, pieces, quality, shards, tables, token_counts, token_files, toxicity
+from gradlens.llm import exact_dedup, near_dedup, neighbours, packing, pieces, quality, shards, tables, token_counts, token_files, toxicity, word_tokens
 
 DOCS = "doc_id long, text string, lang string, source string, _extra string"
 ODD = [None, "", " ", "It's <|endoftext|>, x.", "ÀB ab", "àB ab", "tab\tand\r\nline", "a  b\n\nc.", "日本語 テスト。", "word " * 30_000,
@@ -123,6 +123,16 @@ def test_token_files_and_counts_and_packing_agree_with_the_library(spark, texts,
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and (ends[-1] == 64 or number == max(sequences))
 
 
+def test_words_with_marks_behind_them_are_encoded_once(monkeypatch):
+    words, marks = [f"{a}{b}" for a in "abcdefgh" for b in "xyz"], ["", ".", "!!", ",***", "'", "?).", "$$$"]
+    texts = [" ".join(w + m for w in words) for m in marks] + ["a<|endoftext|> b<|endoftext|>. c<|endoftext|"]
+    tokens, seen = word_tokens.WordTokens(tokenizer().to_str()), []
+    monkeypatch.setattr(tokens, "_encode_new", lambda new, encode=tokens._encode_new: seen.extend(new) or encode(new))
+    ids, ends = tokens.encode(pa.array(texts))
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [library_ids(t) for t in texts]
+    assert len(seen) < len(words) + len(marks) + 5
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, texts):
     library = SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
     encoded = pieces.encode_pieces(table(spark, texts))
