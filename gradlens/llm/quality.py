@@ -26,11 +26,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gradlens.llm.darts import mixed
-from gradlens.llm.tables import documents, release_memory, stored, text_or_empty
+from gradlens.llm.tables import documents, frugal, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
@@ -67,11 +67,12 @@ class Vocabulary(NamedTuple):
 
 class Frequent(NamedTuple):
     """A hash table of trigrams with the logarithms of their probabilities. Each trigram has one slot, and
-    the most frequent one keeps it."""
+    the most frequent one keeps it. Slots are many, so they only hold the place of their trigram."""
     a: np.ndarray
-    b: np.ndarray  # -1: an empty slot
+    b: np.ndarray       # -1: no trigram, at place 0
     c: np.ndarray
     logs: np.ndarray
+    places: np.ndarray  # for each slot; 0: empty
 
     @staticmethod
     def slots(a: np.ndarray, b: np.ndarray, c: np.ndarray, size: int) -> np.ndarray:
@@ -80,24 +81,25 @@ class Frequent(NamedTuple):
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray, c: np.ndarray, n: np.ndarray, logs: np.ndarray) -> Frequent:
         size = 1 << (2 * len(a)).bit_length()
-        rows = np.argsort(n, kind="stable")
-        table = cls(*(np.full(size, -1, np.int32) for _ in range(3)), np.zeros(size))
-        for column, values in zip(table, (a, b, c, logs)):
-            column[cls.slots(a, b, c, size)[rows]] = values[rows]
-        return table
+        order, rows = np.argsort(n, kind="stable"), np.full(size, -1)
+        rows[cls.slots(a, b, c, size)[order]] = order
+        filled, places = rows >= 0, np.zeros(size, np.int32)
+        rows = rows[filled]
+        places[filled] = np.arange(1, len(rows) + 1)
+        return cls(*(np.insert(x[rows].astype(np.int32), 0, -1) for x in (a, b, c)), np.insert(logs[rows], 0, 0.0), places)
 
     def find(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which trigrams are held, and the logarithms of those."""
-        at = self.slots(a, b, c, len(self.b))
+        at = self.places[self.slots(a, b, c, len(self.places))]
         held = (self.b[at] == b) & (self.a[at] == a) & (self.c[at] == c)
         return held, self.logs[at[held]]
 
 
 class Model(NamedTuple):
-    vocabulary: Vocabulary
-    chances: np.ndarray  # for each word's number: its probability without context
-    cuts: np.ndarray     # what smoothing takes from a count of 1, 2, 3 and more, for bigrams and trigrams of each language
-    trigrams: DataFrame  # size, grams: packed b, a, c, n; all trigrams of a middle word are in one row
+    vocabulary: Broadcast  # a Vocabulary; tasks have it since training
+    chances: Broadcast     # for each word's number its probability without context; and what smoothing takes from
+                           # a count of 1, 2, 3 and more, for bigrams and trigrams of each language
+    trigrams: DataFrame    # size, grams: packed b, a, c, n; all trigrams of a middle word are in one row
     frequent: Frequent
 
 
@@ -202,6 +204,7 @@ def _parts(number: np.ndarray, order: np.ndarray, parts: int) -> Iterator[tuple[
         yield i, rows[cuts[i]:cuts[i + 1]]
 
 
+@frugal
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, max_bytes=8 << 20):
@@ -250,6 +253,7 @@ def train(trusted: DataFrame) -> Model:
     groups = max(1, -(-(counted.agg(F.sum("n")).first()[0] or 0) // (SHARD_TRIGRAMS // 4)))
     sent = trusted.sparkSession.sparkContext.broadcast(known)
 
+    @frugal
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, max_bytes=8 << 20):
@@ -261,6 +265,7 @@ def train(trusted: DataFrame) -> Model:
     three = stored(trusted.select("text", "lang").mapInArrow(count_grams, "group long, size long, grams binary")
                    .groupBy("group").applyInArrow(_merged, "size long, grams binary"), "quality-trigrams")
 
+    @frugal
     def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each word the number of different words before it; below 0, how many bigrams and trigrams of
         each language have a count of 1, 2, 3 and 4."""
@@ -287,6 +292,7 @@ def train(trusted: DataFrame) -> Model:
     chances[word] = chance
     sent_chances = trusted.sparkSession.sparkContext.broadcast((chances, cuts))
 
+    @frugal
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of each group of middle words an equal number of trigrams."""
         (chances, cuts), known = sent_chances.value, sent.value
@@ -298,7 +304,7 @@ def train(trusted: DataFrame) -> Model:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, c, n, np.log(p))], ["a", "b", "c", "n", "logs"])
 
     rows = three.mapInArrow(most_frequent, "a int, b int, c int, n int, logs double").toArrow()
-    return Model(known, chances, cuts, three, Frequent.of(*(c.to_numpy() for c in rows.columns)))
+    return Model(sent, sent_chances, three, Frequent.of(*(c.to_numpy() for c in rows.columns)))
 
 
 class Shard:
@@ -340,7 +346,7 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
     # Where the texts are many and the model is small, several tasks hold the same shard.
     copies = max(1, docs.rdd.getNumPartitions() // (4 * shards))
     kind = docs.schema["id"].dataType.simpleString()
-    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.chances, model.cuts, model.frequent))
+    vocabulary, sent_chances, frequent = model.vocabulary, model.chances, docs.sparkSession.sparkContext.broadcast(model.frequent)
     # block -1: counts of the model. Else trigrams of a slice of the texts; one row of each slice also has its identifiers,
     # and for each text the number of its words and the sum over its frequent trigrams.
     sums = f"block long, ids array<{kind}>, langs array<string>, words binary"
@@ -354,6 +360,7 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
             [pa.array([place], pa.int32()), pa.array([size], pa.int64()), pa.array([grams], pa.binary()), pa.array([block], pa.int64()), *lists,
              pa.array([words], pa.binary())], ["place", "size", "grams", "block", "ids", "langs", "words"])
 
+    @frugal
     def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
@@ -363,13 +370,13 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
                     for copy in range(copies):
                         yield batch_of(shard * copies + copy, len(rows), grams, -1)
 
+    @frugal
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         block = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in slices(whole, max_bytes=8 << 20):
-                a, b, c, text = _trigrams(batch, sent.value[0])
-                held, logs = sent.value[3].find(a, b, c)
+                a, b, c, text = _trigrams(batch, vocabulary.value)
+                held, logs = frequent.value.find(a, b, c)
                 words = [np.bincount(text, minlength=len(batch)), np.bincount(text[held], logs, minlength=len(batch))]
                 names = (batch.column("id"), batch.column("lang"), np.array(words, np.float64).tobytes())
                 a, b, c, text = (x[~held] for x in (a, b, c, text))
@@ -382,9 +389,9 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
                     yield batch_of(block % copies, 0, b"", block, *names)
                 block += 1
 
+    @frugal
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
-        known, chances, cuts, _ = sent.value
+        known, (chances, cuts) = vocabulary.value, sent_chances.value
         place, parts, shard = None, [], None
         for batch in batches:
             for i in range(len(batch)):
@@ -404,9 +411,9 @@ def perplexities(docs: DataFrame, model: Model, shard_trigrams: int = SHARD_TRIG
                 yield pa.RecordBatch.from_arrays([pa.array([logs.tobytes()], pa.binary()), *(batch.column(k).slice(i, 1) for k in range(3, 7))],
                                                  ["logs", "block", "ids", "langs", "words"])
 
+    @frugal
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The row with a slice's identifiers comes first."""
-        release_memory()
         names, logs = None, None
 
         def summed() -> pa.RecordBatch:

@@ -253,6 +253,27 @@ def test_frequent_trigrams_stay_where_they_are_and_keep_their_probabilities(spar
     assert len(found[0]) == 40 and found[0] == pytest.approx(found[1])
 
 
+def test_what_every_task_knows_of_frequent_trigrams_is_small():
+    """Each executor keeps a copy on disk and each of its processes one in memory."""
+    a, b, c = np.random.default_rng(3).integers(0, 1 << 20, (3, 1 << 14)).astype(np.int32)
+    known = quality.Frequent.of(a, b, c, np.arange(len(a)), -np.arange(1.0, len(a) + 1))
+    held, logs = known.find(a, b, c)
+    assert held.mean() > 0.8 and (logs == -1.0 - np.flatnonzero(held)).all() and not known.find(a, b, c + 1)[0].any()
+    assert sum(column.nbytes for column in known) <= 40 * len(a)
+
+
+def test_quality_sends_the_vocabulary_to_the_tasks_once(spark, monkeypatch):
+    sent = []
+    context = type(spark.sparkContext)
+    monkeypatch.setattr(context, "broadcast", lambda self, value, send=context.broadcast: sent.append(value) or send(self, value))
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    assert quality.judge_quality(table(spark, ["ab cd ef"] * 30), labels).count() == 30
+
+    def holds(value):
+        return isinstance(value, quality.Vocabulary) or type(value) is tuple and any(map(holds, value))
+    assert sum(map(holds, sent)) == 1
+
+
 def test_steps_within_middle_words_are_never_negative():
     """Negative steps would fill the upper bytes of a packed column."""
     middle, text = np.array([3, 3, 3, 7, 9, 9]), np.array([4, 4, 8, 1, 0, 5])
