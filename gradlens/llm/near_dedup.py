@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gradlens.llm.darts import mixed, signatures
-from gradlens.llm.tables import documents, stored, text_or_empty
+from gradlens.llm.tables import documents, frugal, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.operators.similarity import connected_components
 from gradlens.session import scratch_dir
@@ -38,15 +38,17 @@ SIMILARITY = 0.8
 RUN = 5             # words
 BANDS, ROWS = 48, 8  # a band is 8 coordinates of one byte
 LIKELY = 0.70       # share of equal coordinates from which a pair is checked: 5 deviations below 0.8
+SIGNING = 8 << 10   # bytes of text that take as much memory as a signature does while it is made
 BLOCK = 2048        # texts of a bucket that are compared at once
 BLOCK_BYTES = 64 << 20  # and what their runs take at most, on average
 
 
+@frugal
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """id, text -> id, words (128-bit hash of the word sequence), signature."""
     length = BANDS * ROWS
     for whole in batches:
-        for batch in slices(whole, max_bytes=2 << 20):
+        for batch in slices(whole, max_bytes=1 << 20, row_bytes=SIGNING):
             lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(batch.column("text"), "")))
             coded = lists.flatten().dictionary_encode()
             names = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
@@ -72,6 +74,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([row.tobytes() for row in signed], pa.binary())], ["id", "words", "filled", "signature"])
 
 
+@frugal
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose signatures agree in the share LIKELY of their coordinates."""
     for batch in batches:
@@ -84,6 +87,7 @@ def runs_of(text: str) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + RUN]) for i in range(max(1, len(words) - RUN + 1))}
 
 
+@frugal
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose texts are similar enough. Rows come sorted by ``a``."""
     last, of_a = None, set()
@@ -110,12 +114,14 @@ def hashed_runs(text: str) -> np.ndarray:
     return np.unique(runs)
 
 
+@frugal
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = [hashed_runs(t).tobytes() for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("words"), pa.array(runs, pa.binary())], ["words", "runs"])
 
 
+@frugal
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts of a bucket's block that aren't connected yet; gives links between their
     components. Rows come sorted by block; a block pair holds two blocks (``side`` 0 and 1), or one

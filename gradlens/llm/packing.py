@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from gradlens.llm.tables import documents, small_table, stored
+from gradlens.llm.tables import documents, frugal, small_table, stored
 from gradlens.llm.word_tokens import slices, tokenizer_definition, with_end, word_tokens
 
 SEQUENCE = 4096       # tokens
@@ -33,6 +33,7 @@ def _queued(docs: DataFrame, id_col: str, text_col: str, queue_col: str, definit
     """Encoded documents with the position of their last token in their partition's queue."""
     kind = docs.schema[id_col].dataType.simpleString()
 
+    @frugal
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, queues = word_tokens(definition), TaskContext.get().partitionId(), {}
         for whole in batches:
@@ -90,6 +91,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", queue_
     blocks = small_table(docs.sparkSession, [(b, n) for (b, _), n in zip(sizes, before)], "block long, first long",
                          "packing-blocks")
 
+    @frugal
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_tokens.cache_clear()  # all texts are encoded: the words this process remembers only take memory
         block, at = None, 0

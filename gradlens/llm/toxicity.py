@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gradlens.llm.tables import documents, release_memory, stored, text_or_empty
+from gradlens.llm.tables import documents, frugal, stored, text_or_empty
 from gradlens.llm.word_tokens import slices
 from gradlens.sources.tables import read_table
 
@@ -74,8 +74,8 @@ def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
         flags = found >= 0.9, 0 < found < 0.9, plain, low in SECOND_PERSON, len(bare) > 1 and bare.isupper()
         return sum(flag << i for i, flag in enumerate(flags))
 
+    @frugal
     def per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         known: dict[str, int] = {}
         for whole in batches:
             for batch in slices(whole, max_bytes=1 << 20):  # the sums below take many times the memory of the text

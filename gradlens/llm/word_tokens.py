@@ -147,10 +147,11 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``max_bytes`` of text, but one row at least."""
+def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``max_bytes`` of text, but one row at least. Every row
+    counts ``row_bytes`` more than its text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // max_bytes
+    part = np.cumsum(sizes + row_bytes, dtype=np.int64) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:

@@ -83,6 +83,15 @@ def test_pairs_five_deviations_below_the_similarity_are_checked():
     assert [len(x) for x in near_dedup._alike([pair])] == [1]
 
 
+def test_short_texts_are_signed_a_few_at_a_time(monkeypatch):
+    """A signature takes the same memory however short its text is."""
+    counts = []
+    monkeypatch.setattr(near_dedup, "signatures", lambda s, e, w, count, length, sign=near_dedup.signatures:
+                        counts.append(count) or sign(s, e, w, count, length))
+    batch = pa.RecordBatch.from_pydict({"id": range(600), "text": [f"short text {i}" for i in range(600)]})
+    assert sum(map(len, near_dedup._sign(iter([batch])))) == sum(counts) == 600 and max(counts) <= 128
+
+
 def test_a_block_of_similar_texts_gives_no_more_links_than_it_has_texts():
     """Made-up texts with equal signatures: 30 that are linked, and 30 that only look it."""
     body = [f"w{i}" for i in range(100)]
