answers_by_load: parse the exports of a load once

Symptom: Loading exports took far more CPU time than reading them should; most of it went into parsing JSON.
Evidence: In Spark's event log (10 times sf0.1, 6 threads) two stages parsed every element: one for the urls that are looked up in the table (43 s), one for the records themselves (73 s, with a pushed-down filter that parsed again).
Fix: The typed elements are written once, and the lookup and the first-record-wins step both read them from there, as the batch load does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 682 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.61 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 3549 -> 2129 s, shuffle 2.90 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.68 GB, longest task 91 -> 58 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 929 -> 520 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.61 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -121,7 +121,10 @@ def answers_by_load(spark: SparkSession, data_dir: str, root: str | None = None)
         if load not in added.load_names():
             # Copies of an element are equal, so the first one wins without a shuffle of the bodies.
             raw = exports.join(of_load.withColumnRenamed("source_file", "_file"), _same("source_file", "_file"), "left_semi")
-            records = typed_elements(parse_elements(spread(raw, scan=exports))).filter("element_type = 'object'")
+            # Stored, as the load asks for the records twice: for their urls, and for what is new.
+            elements = f"{scratch_dir(spark, 'answers-by-load-elements')}/typed"
+            typed_elements(parse_elements(spread(raw, scan=exports))).write.parquet(elements)
+            records = spark.read.parquet(elements).filter("element_type = 'object'")
             added.append(table.absent(first_wins(records, "url", ORDER, keep=RECORD_NAMES)), load)
         rows = added.read_load(load)
         table.append(rows.drop("source_file"), load, key="p_id")

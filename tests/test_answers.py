@@ -96,3 +96,11 @@ def test_heavy_hitters_error_bound(spark):
     assert found.keys() == exact.keys()
     assert all(abs(found[v] - exact[v]) <= 0.0005 * total for v in exact)
     assert heavy_hitters(rows.limit(0), "v", 0.0075, 0.0005).count() == 0
+
+
+def test_a_load_parses_its_exports_once(spark, tmp_path, monkeypatch):
+    """Both uses of the records, their urls and the new ones, read what was parsed and stored."""
+    monkeypatch.setattr(A, "scratch_dir", lambda _, job: str(tmp_path / job))
+    assert A.answers_by_load(spark, data_dir("odd")).count() > 0
+    stored = spark.read.parquet(str(tmp_path / "answers-by-load-elements" / "typed"))
+    assert stored.count() == spark.read.parquet(f"{data_dir('odd')}/applicant_json.parquet").count()
