crawl_quality_report: leave out records before they are shuffled

Symptom: The crawl job shuffled several times what it read.
Evidence: In Spark's event log (10 times sf0.1, 6 threads) all records moved three times: to drop copies (29 MB), to be joined with one row per crawl (27 MB), and to find the first of each key (28 MB).
Fix: The cut of each crawl is stored first, so its size is known and Spark can choose a join that leaves the records where they are. Pages behind the cut and copies go before the text fields are read, so the shuffle carries six cell texts instead of fifteen fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 616 s, shuffle 0.84 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 480 -> 472 MB; at 6 GB of input CPU 2886 -> 2385 s, shuffle 5.07 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.55 GB, longest task 96 -> 66 s, peak JVM execution memory of a task 590 -> 474 MB; with hot keys, at 1 GB of input CPU 734 -> 654 s, shuffle 0.84 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 480 -> 472 MB.

@@ -130,8 +130,10 @@ def records_before_cuts(spark: SparkSession, data_dir: str, out: str) -> DataFra
     if not path_exists(spark, f"{kept_path}/_SUCCESS"):
         if not path_exists(spark, f"{summary_path}/_SUCCESS"):
             summaries(spark, data_dir).write.mode("overwrite").parquet(summary_path)
-        cuts = cut_pages(spark.read.parquet(summary_path), f"{out}/cuts")
-        kept = kept_records(_once(P.page_records(result_pages(spark, data_dir))), cuts)
+        # One row a crawl. Stored, its size is known before the join, which then need not move the records.
+        cut_pages(spark.read.parquet(summary_path), f"{out}/cuts").write.mode("overwrite").parquet(f"{out}/cut_pages")
+        cuts = spark.read.parquet(f"{out}/cut_pages")
+        kept = P.page_records(result_pages(spark, data_dir), lambda rows: _once(kept_records(rows, cuts)))
         kept.withColumn("record_key", record_key()).write.mode("overwrite").parquet(kept_path)
     return spark.read.parquet(kept_path)
 

@@ -8,6 +8,8 @@ page-level logic never needs to re-read or shuffle the HTML.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +66,14 @@ def pick_cells(rows: DataFrame) -> DataFrame:
         F.when(href != "", F.concat(F.lit(RESULT_SITE), href)).otherwise(F.lit("")).alias("overview_url"))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """crawl_id, page_no, row_no, the fourteen text fields and start_term_full (season and year) of every listing row."""
-    picked = pick_cells(page_rows(pages))
+def page_records(pages: DataFrame, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """crawl_id, page_no, row_no, the fourteen text fields and start_term_full (season and year) of every listing row.
+
+    ``choose`` may leave out rows, by their crawl_id, page_no and row_no, before the fields are read from their cells."""
+    picked = choose(pick_cells(page_rows(pages)).select("crawl_id", "page_no", "row_no", "program", "university", "overview_url",
+                                                        "date_cell", "status_cell", "comments_cell"))
     blob = F.concat(F.col("program"), F.lit(" "), F.col("comments_cell"), F.lit(" "), F.col("status_cell"))
-    staged = picked.select("crawl_id", "page_no", "row_no", "program", "university", "overview_url",
-                           "date_cell", "status_cell", "comments_cell", blob.alias("blob"))
+    staged = picked.select("*", blob.alias("blob"))
     gre = X.extract_gre(F.col("blob"))
     out = staged.select(
         "crawl_id", "page_no", "row_no", "program", "university",

@@ -149,3 +149,21 @@ def test_ordinal_spreads_a_dominant_group(spark, tmp_path):
     for c in (1, 2, 3):
         pages = sorted(p for cc, p in rows if cc == c)
         assert [out[(c, p)] for p in pages] == list(range(len(pages)))
+
+
+def test_copies_and_cut_pages_go_before_the_fields_are_read(spark):
+    from gradlens.sources import pages as P
+    # Made-up pages: one comes twice, one was not fetched, one has no number, one lies behind its crawl's cut.
+    row = "<tr><td>U<td>Physics (PhD)<td>1 May 2026<td>Accepted on 5 Mar<td>Fall 2026 GPA 3.9 {} <a href='/result/{}'>x</a></tr>"
+    pages = spark.createDataFrame([(1, 1, row.format("a", 1) * 2), (1, 1, row.format("a", 1) * 2), (1, 2, None), (1, None, row.format("b", 2)),
+                                   (2, 7, row.format("c", 3)), (2, 8, row.format("d", 4))], "crawl_id long, page_no int, html string")
+    cuts, seen = spark.createDataFrame([(1, None), (2, 8)], "crawl_id long, cut_page int"), []
+
+    def choose(rows):
+        seen.extend(rows.columns)
+        return C._once(C.kept_records(rows, cuts))
+
+    found = P.page_records(pages, choose)
+    want = C.kept_records(C._once(P.page_records(pages)), cuts).select(*found.columns)
+    assert_same(found, [tuple(r) for r in want.collect()])
+    assert found.count() == 4 and "start_term" not in seen
