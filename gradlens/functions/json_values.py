@@ -47,7 +47,10 @@ def parse_element(body) -> Column:
 def variant_type(v: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null for SQL null."""
     names = F.create_map(*[F.lit(x) for kv in _JSON_TYPES.items() for x in kv])
-    return F.try_element_at(names, F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
+    # The schema of an object spells out all that it holds, so objects are told without it.
+    is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
+    return F.when(is_object, F.lit("object")).otherwise(
+        F.try_element_at(names, F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)))
 
 
 def get_key(obj: Column, key: str) -> Column:
@@ -56,6 +59,12 @@ def get_key(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f'$["{escaped}"]', "variant")
 
 
+def get_keys(obj: Column, keys: list[str]) -> Column:
+    """Struct of the top-level ``keys`` as :func:`get_key` gives them, from one pass over the object."""
+    fields = ", ".join(f"`{k.replace('`', '``')}`: variant" for k in keys)
+    return F.try_variant_get(obj, "$", f"struct<{fields}>")
+
+
 def is_truthy(v: Column) -> Column:
     """Truthiness of a JSON value: absent, null, '', 0, false, [] and {} are falsy.
 

@@ -88,7 +88,8 @@ def pick_values(recs: DataFrame, chains: dict[str, list[str]], keep: list[str])
     keys = sorted({k for ks in chains.values() for k in ks})
     names = {k: f"_k{i}" for i, k in enumerate(keys)}
     _key_col = names.__getitem__
-    values = recs.select(*keep, *[J.get_key(F.col("rec"), k).alias(_key_col(k)) for k in keys])
+    values = recs.select(*keep, J.get_keys(F.col("rec"), keys).alias("_v")).select(
+        *keep, *[F.col("_v").getField(k).alias(_key_col(k)) for k in keys])
     flags = values.select("*", *[J.is_truthy(F.col(_key_col(k))).alias("t" + _key_col(k)) for k in keys])
 
     def pick(ks):
